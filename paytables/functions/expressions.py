@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Expiry text: month and day of one or two ASCII digits and a two-digit year,
-# joined by '/', with nothing around them.
-MDY_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
+# joined by '/', with nothing around them (\z: a final newline does not
+# match either).
+MDY_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z"
 # Two-digit years from this value up are read as 19YY, below it as 20YY.
 CENTURY_PIVOT = 70
 
@@ -43,18 +44,18 @@ def user_id_to_int(text: Column) -> Column:
 
     Leading zeros are allowed; values beyond the int range give NULL.
     """
-    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast(T.IntegerType()))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast(T.IntegerType()))
 
 
 def digits_value(text: Column) -> Column:
     """The numeric value of an all-digit text as a bigint, NULL otherwise."""
     stripped = F.regexp_replace(text, r"^0+(?=[0-9])", "")
-    return F.when(text.rlike(r"^[0-9]+$"), stripped.try_cast(T.LongType()))
+    return F.when(text.rlike(r"^[0-9]+\z"), stripped.try_cast(T.LongType()))
 
 
 def cvv_to_int(text: Column) -> Column:
     """One to nine ASCII digits and nothing else as an int; leading zeros drop."""
-    return F.when(text.rlike(r"^[0-9]{1,9}$"), text.cast(T.IntegerType()))
+    return F.when(text.rlike(r"^[0-9]{1,9}\z"), text.cast(T.IntegerType()))
 
 
 def rounded_mean(total: str, count: str, places: int = 3) -> Column:

@@ -1,6 +1,14 @@
 """Reading the raw tables and writing job outputs."""
 
-from paytables.sources.tables import read_table, read_tables, stream_table
 from paytables.sources.store import TableStore, WriteRefused
+from paytables.sources.tables import adopt_tables, read_table, read_tables, stream_table, table_path
 
-__all__ = ["read_table", "read_tables", "stream_table", "TableStore", "WriteRefused"]
+__all__ = [
+    "TableStore",
+    "WriteRefused",
+    "adopt_tables",
+    "read_table",
+    "read_tables",
+    "stream_table",
+    "table_path",
+]

@@ -1,19 +1,27 @@
 """Job outputs as versioned Parquet folders.
 
 Parquet cannot be changed in place, so every rewrite of a table goes to a
-fresh folder and readers are pointed at it; appends add files to the current
-folder.  Old folders stay readable, so a refused or failed write never
-damages the previous state.  The store keeps, per session, which folder is
-current and registers each table as a temporary view under its name.
+fresh folder and readers are pointed at it.  An append adds a new folder to
+the table's list of segments instead of rewriting what is there, so adding a
+batch to a very large table costs the size of the batch.  A table may also
+adopt an existing folder or file (such as a raw feed) as its first segment
+without copying it.  Old folders stay readable, so a refused or failed write
+never damages the previous state.
+
+The store keeps, per run, which segments make up each table, registers every
+table as a temporary view under its name, and re-registers the views that
+depend on a table whenever that table changes.
 """
 
 from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass, field
+from typing import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paytables.session import store_root
 
@@ -28,11 +36,20 @@ class WriteRefused(RuntimeError):
         self.violations = violations
 
 
+@dataclass
+class _View:
+    name: str
+    tables: tuple[str, ...]
+    build: Callable[..., DataFrame]
+
+
 @dataclass
 class TableStore:
     spark: SparkSession
     root: str
-    current: dict[str, str] = field(default_factory=dict)
+    segments: dict[str, list[str]] = field(default_factory=dict)
+    schemas: dict[str, T.StructType] = field(default_factory=dict)
+    views: dict[str, _View] = field(default_factory=dict)
 
     @classmethod
     def for_session(cls, spark: SparkSession, run_name: str | None = None) -> "TableStore":
@@ -40,37 +57,75 @@ class TableStore:
         run = run_name or f"run-{uuid.uuid4().hex[:12]}"
         return cls(spark, f"{store_root(spark)}/{run}")
 
-    def _new_version(self, name: str) -> str:
+    def _new_folder(self, name: str) -> str:
         return f"{self.root}/{name}/v-{uuid.uuid4().hex[:12]}"
 
-    def overwrite(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
+    def _published(self, name: str) -> None:
+        self.read(name).createOrReplaceTempView(name)
+        for view in self.views.values():
+            if name in view.tables and all(self.has(t) for t in view.tables):
+                self._register(view)
+
+    def _register(self, view: _View) -> None:
+        view.build(*(self.read(t) for t in view.tables)).createOrReplaceTempView(view.name)
+
+    def adopt(self, name: str, path: str, schema: T.StructType) -> None:
+        """Make an existing Parquet file or folder the table's only segment."""
+        self.segments[name] = [path]
+        self.schemas[name] = schema
+        self._published(name)
+
+    def overwrite(
+        self, name: str, df: DataFrame, partition_by: list[str] | None = None
+    ) -> int:
         """Write df as the new state of table name; returns rows written."""
-        path = self._new_version(name)
-        observed = Observation(f"write_{name}_{uuid.uuid4().hex[:6]}")
-        writer = df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        path = self._new_folder(name)
+        observed = Observation(f"write_{name}_{uuid.uuid4().hex[:8]}")
+        writer = df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode(
+            "errorifexists"
+        )
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self.current[name] = path
-        self.read(name).createOrReplaceTempView(name)
+        self.segments[name] = [path]
+        self.schemas[name] = df.schema
+        self._published(name)
         return int(observed.get["rows"])
 
     def append(self, name: str, df: DataFrame) -> int:
-        """Add rows to the current state of table name as new files."""
-        if name not in self.current:
+        """Add rows to table name as a new segment; returns rows written."""
+        if name not in self.segments:
             return self.overwrite(name, df)
-        observed = Observation(f"append_{name}_{uuid.uuid4().hex[:6]}")
-        df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(
-            self.current[name]
-        )
-        self.read(name).createOrReplaceTempView(name)
+        schema = self.schemas[name]
+        rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        path = self._new_folder(name)
+        observed = Observation(f"append_{name}_{uuid.uuid4().hex[:8]}")
+        rows.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode(
+            "errorifexists"
+        ).parquet(path)
+        self.segments[name].append(path)
+        self._published(name)
         return int(observed.get["rows"])
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.current[name])
+        return self.spark.read.schema(self.schemas[name]).parquet(*self.segments[name])
 
-    def path(self, name: str) -> str:
-        return self.current[name]
+    def paths(self, name: str) -> list[str]:
+        return list(self.segments[name])
 
     def has(self, name: str) -> bool:
-        return name in self.current
+        return name in self.segments
+
+    def define_view(
+        self, name: str, tables: tuple[str, ...], build: Callable[..., DataFrame]
+    ) -> None:
+        """Register view name over the store's tables and keep it current.
+
+        build receives the tables' current DataFrames in the order given.
+        A view registered from a DataFrame keeps its old plan, so the store
+        rebuilds it each time one of its tables is rewritten or appended to.
+        """
+        view = _View(name, tuple(tables), build)
+        self.views[name] = view
+        if all(self.has(t) for t in view.tables):
+            self._register(view)

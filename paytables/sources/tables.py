@@ -49,3 +49,9 @@ def stream_table(
         folder = path.rsplit("/", 1)[0]
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
     return reader.parquet(path)
+
+
+def adopt_tables(store, root: str, *names: str) -> None:
+    """Point a table store at raw tables of a folder, without copying them."""
+    for name in names:
+        store.adopt(name, table_path(root, name), CONTRACTS[name].schema)
