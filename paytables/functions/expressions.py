@@ -36,7 +36,7 @@ def parse_mdy(text: Column) -> Column:
     yy = F.regexp_extract(text, MDY_PATTERN, 3).try_cast("int")
     year = F.when(yy >= CENTURY_PIVOT, yy + 1900).otherwise(yy + 2000)
     iso = F.format_string("%04d-%02d-%02d", year, month, day)
-    return F.when(ok, F.try_to_date(iso, F.lit("yyyy-MM-dd")))
+    return F.when(ok, F.try_to_date(iso, "yyyy-MM-dd"))
 
 
 def user_id_to_int(text: Column) -> Column:

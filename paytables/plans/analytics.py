@@ -318,7 +318,7 @@ FROM payment p JOIN company c ON p.company_id = c.id GROUP BY c.country
 # Expiry parsed in SQL from its parts: M/D/YY, 70-99 as 19YY, the date must exist.
 PARSED_CARD_SQL = """
 SELECT id, CASE WHEN regexp_full_match(expiring_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}')
-  THEN try_cast(strptime(
+  THEN CAST(try_strptime(
     printf('%04d-%02d-%02d',
       CASE WHEN CAST(split_part(expiring_date, '/', 3) AS INT) >= 70
            THEN 1900 ELSE 2000 END + CAST(split_part(expiring_date, '/', 3) AS INT),

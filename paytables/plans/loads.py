@@ -207,7 +207,7 @@ USER_LOAD_SQL = "SELECT * FROM card_user"
 
 CARD_ONBOARDING_SQL = """
 SELECT id, iban, pan, pin, cvv, CASE WHEN regexp_full_match(expiring_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}')
-  THEN try_cast(strptime(printf('%04d-%02d-%02d',
+  THEN CAST(try_strptime(printf('%04d-%02d-%02d',
       CASE WHEN CAST(split_part(expiring_date, '/', 3) AS INT) >= 70 THEN 1900 ELSE 2000 END
         + CAST(split_part(expiring_date, '/', 3) AS INT),
       CAST(split_part(expiring_date, '/', 1) AS INT),

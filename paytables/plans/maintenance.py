@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paytables.contracts import DATA_USER_SCHEMA, PAYMENT_COLUMNS, TOTAL
 from paytables.functions import user_id_to_int
@@ -244,6 +245,11 @@ def payment_by_day_export(
     written, so rerunning for some days (``days``) leaves the other folders
     alone.  NULL times share the default-partition folder.  Returns the
     table read back and its folder.
+
+    No shuffle: payments arrive roughly in time order, so each task holds
+    few days; sorting within the task by day lets it write one file per day
+    it holds, however large a day is, instead of funnelling a whole day into
+    one task.
     """
     spark = store.spark
     payment = store.read(table).withColumn("day", F.to_date("timestamp"))
@@ -253,10 +259,12 @@ def payment_by_day_export(
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        payment.repartition("day").write.mode("overwrite").partitionBy("day").parquet(target)
+        payment.sortWithinPartitions("day").write.mode("overwrite").partitionBy("day").parquet(
+            target
+        )
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    schema = store.schemas[table].add("day", "date")
+    schema = T.StructType([*store.schemas[table].fields, T.StructField("day", T.DateType())])
     return spark.read.schema(schema).parquet(target), target
 
 

@@ -72,7 +72,7 @@ class TableStore:
     def adopt(self, name: str, path: str, schema: T.StructType) -> None:
         """Make an existing Parquet file or folder the table's only segment."""
         self.segments[name] = [path]
-        self.schemas[name] = schema
+        self.schemas[name] = T.StructType(list(schema.fields))
         self._published(name)
 
     def overwrite(
