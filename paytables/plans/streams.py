@@ -25,7 +25,7 @@ def new_run(spark: SparkSession, name: str) -> StreamRun:
     return StreamRun(f"{checkpoint_dir(spark)}/streams/{tag}", f"{store_root(spark)}/streams/{tag}")
 
 
-def run_with_restart(spark: SparkSession, root: str, start, run: StreamRun, **kwargs) -> None:
+def drive_with_restart(spark: SparkSession, root: str, start, run: StreamRun, **kwargs) -> None:
     for _ in range(2):
         query = start(stream_table(spark, root, "payment"), run, **kwargs)
         query.awaitTermination()
@@ -35,25 +35,25 @@ def run_with_restart(spark: SparkSession, root: str, start, run: StreamRun, **kw
 
 def run_daily_sales_stream(spark: SparkSession, root: str) -> DataFrame:
     run = new_run(spark, "daily_sales")
-    run_with_restart(spark, root, feeds.daily_sales_stream, run)
+    drive_with_restart(spark, root, feeds.daily_sales_stream, run)
     return feeds.daily_sales_log(run).read(spark)
 
 
 def run_company_sales_stream(spark: SparkSession, root: str) -> DataFrame:
     run = new_run(spark, "company_sales")
-    run_with_restart(spark, root, feeds.company_sales_stream, run)
+    drive_with_restart(spark, root, feeds.company_sales_stream, run)
     return feeds.company_sales_log(run).read(spark)
 
 
 def run_decline_alert_stream(spark: SparkSession, root: str) -> DataFrame:
     run = new_run(spark, "decline_alerts")
-    run_with_restart(spark, root, feeds.decline_alert_stream, run)
+    drive_with_restart(spark, root, feeds.decline_alert_stream, run)
     return feeds.decline_alert_log(run).read(spark)
 
 
 def run_payment_ingest_restart(spark: SparkSession, root: str) -> DataFrame:
     run = new_run(spark, "payment_ingest")
-    run_with_restart(spark, root, feeds.payment_ingest, run)
+    drive_with_restart(spark, root, feeds.payment_ingest, run)
     return feeds.read_ingested(spark, run, PAYMENT_SCHEMA)
 
 
