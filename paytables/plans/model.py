@@ -24,8 +24,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paytables.functions import parse_mdy
@@ -126,16 +125,27 @@ def train_decline_model(
         ]
     )
     model = pipeline.fit(train)
-    scored = model.transform(test).select(
-        "id",
-        "company_id",
-        "timestamp",
-        "declined",
-        vector_to_array(F.col("probability"))[1].alias("decline_probability"),
+    scored = test.select(
+        "id", "company_id", "timestamp", "declined", score_column(model).alias("decline_probability")
     )
     return model, scored
 
 
+def score_column(model: PipelineModel) -> Column:
+    """The fitted model's decline probability as a built-in expression.
+
+    The scaling and the logistic function are written out from the fitted
+    coefficients, so scoring runs inside whole-stage code generation with no
+    vector conversion or model object shipped to the executors.
+    """
+    scaler, regression = model.stages[1], model.stages[2]
+    linear = F.lit(float(regression.intercept))
+    for name, std, weight in zip(FEATURES, scaler.std.toArray(), regression.coefficients.toArray()):
+        if std > 0:
+            linear = linear + F.col(name) * F.lit(float(weight / std))
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-linear))
+
+
 def held_out_auc(scored: DataFrame) -> float:
     """Area under the ROC curve of the held-out scores."""
     evaluator = BinaryClassificationEvaluator(
