@@ -246,24 +246,28 @@ def payment_by_day_export(
     alone.  NULL times share the default-partition folder.  Returns the
     table read back and its folder.
 
-    No shuffle: payments arrive roughly in time order, so each task holds
-    few days; sorting within the task by day lets it write one file per day
-    it holds, however large a day is, instead of funnelling a whole day into
-    one task.
+    The rows are range-partitioned on (day, id): every task receives a
+    contiguous, evenly sized slice of days, so it writes a file for each of
+    few days, and a day too large for one task is split across several by
+    id instead of funnelling into one writer.  The slice count is fixed
+    (the larger of the cluster's cores and the shuffle partitions) so that
+    adaptive coalescing cannot fold small inputs into a single writer.
     """
     spark = store.spark
     payment = store.read(table).withColumn("day", F.to_date("timestamp"))
     if days is not None:
         payment = payment.where(F.col("day").isin(*days))
     target = path or f"{store.root}/payment_by_day"
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        payment.sortWithinPartitions("day").write.mode("overwrite").partitionBy("day").parquet(
-            target
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    # A full export replaces the whole folder; only a rerun for some days
+    # needs dynamic overwrite, which stages every day folder and renames it.
+    slices = max(
+        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    )
+    ranged = payment.repartitionByRange(slices, "day", "id")
+    writer = ranged.write.mode("overwrite").partitionBy("day")
+    if days is not None:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(target)
     schema = T.StructType([*store.schemas[table].fields, T.StructField("day", T.DateType())])
     return spark.read.schema(schema).parquet(target), target
 
