@@ -341,3 +341,13 @@ CARDS_WITHOUT_PAYMENTS_SQL = """
 SELECT c.* FROM credit_card c
 WHERE NOT EXISTS (SELECT 1 FROM payment p WHERE p.credit_card_id = c.id)
 """
+
+COUNTRY_NAME_VARIANTS_SQL = """
+WITH s AS (
+  SELECT lower(trim(country, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)))
+           AS normalized_country, country
+  FROM company WHERE country IS NOT NULL)
+SELECT normalized_country, list_sort(list(DISTINCT country)) AS variants,
+       count(*) AS company_count
+FROM s GROUP BY normalized_country HAVING count(DISTINCT country) > 1
+"""

@@ -18,6 +18,7 @@ from paytables.contracts import DATA_USER_SCHEMA, PAYMENT_COLUMNS, TOTAL
 from paytables.functions import user_id_to_int
 from paytables.operators import changes, integrity, migrate
 from paytables.plans import checks
+from paytables.plans.analytics import PARSED_CARD_SQL
 from paytables.sources import TableStore, WriteRefused, adopt_tables
 
 DEFAULT_CARD_ID = "CcU-1042"
@@ -483,3 +484,11 @@ FROM payment
 WHERE user_id IS NOT NULL AND user_id BETWEEN -2147483648 AND 2147483647
   AND user_id NOT IN (SELECT id FROM u)
 """
+
+CARD_MIGRATION_SQL = f"""
+WITH k AS ({PARSED_CARD_SQL})
+SELECT c.id, c.iban, c.pin,
+       CASE WHEN regexp_full_match(c.cvv, '[0-9]{{1,9}}') THEN CAST(c.cvv AS INT) END AS cvv,
+       strftime(k.expiry, '%Y-%m-%d') AS expiring_date, CAST(NULL AS DATE) AS fecha_actual
+FROM credit_card c JOIN k ON c.id = k.id
+"""
