@@ -8,6 +8,7 @@ rejected rows or unmatched requests are returned as DataFrames.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -187,18 +188,22 @@ def payment_upsert(store: TableStore, batch: str = "payment_batch", table: str =
     """
     base, base_conflicts = changes.split_conflicts(store.read(table).select(*PAYMENT_COLUMNS), "id")
     new, new_conflicts = _batch_split(store.read(batch))
-    merged = changes.upsert(base, new, "id")
-    updated = Observation("upsert_updated")
-    matched = new.join(base.select("id"), "id", "left_semi")
-    matched = matched.observe(updated, F.count(F.lit(1)).alias("n"))
-    matched.write.format("noop").mode("overwrite").save()
-    total_new = new.count()
+    # Counted during the one write: rows of the base, and base rows the
+    # batch does not replace.  Updated = base - kept; inserted = batch - updated.
+    base_seen = Observation(f"upsert_base_{uuid.uuid4().hex[:8]}")
+    kept_seen = Observation(f"upsert_kept_{uuid.uuid4().hex[:8]}")
+    counted = base.observe(base_seen, F.count(F.lit(1)).alias("n"))
+    kept = counted.join(new.select("id"), "id", "left_anti").observe(
+        kept_seen, F.count(F.lit(1)).alias("n")
+    )
+    merged = new.select(*PAYMENT_COLUMNS).unionByName(kept)
     written = store.overwrite(table, merged)
-    n_updated = int(updated.get["n"])
+    n_base, n_kept = int(base_seen.get["n"]), int(kept_seen.get["n"])
+    n_updated = n_base - n_kept
     return ChangeResult(
         store.read(table),
         {"base_conflicts": base_conflicts, "batch_conflicts": new_conflicts},
-        {"written": written, "updated": n_updated, "inserted": total_new - n_updated},
+        {"written": written, "updated": n_updated, "inserted": written - n_kept - n_updated},
     )
 
 
