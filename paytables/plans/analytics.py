@@ -264,7 +264,7 @@ def run_top_companies_by_country(spark: SparkSession, root: str) -> DataFrame:
     return top_companies_by_country(*read_tables(spark, root, "payment", "company"))
 
 
-# ---- reference SQL (DuckDB, tables registered as views by name) -------------
+# ---- SQL stating each result (DuckDB, tables registered as views by name) -------------
 
 COMPANY_FIRST_LAST_SALE_SQL = """
 SELECT company_id, min(timestamp) AS first_ts, max(timestamp) AS last_ts,

@@ -242,7 +242,7 @@ def run_cards_without_payments(spark: SparkSession, root: str) -> DataFrame:
     return cards_without_payments(*read_tables(spark, root, "credit_card", "payment"))
 
 
-# ---- reference SQL (DuckDB, tables registered as views by name) -------------
+# ---- SQL stating each result (DuckDB, tables registered as views by name) -------------
 
 # A user id converts when it is ASCII digits that fit a 32-bit int.
 CONVERTED_USERS_SQL = """

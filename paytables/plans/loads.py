@@ -186,7 +186,7 @@ def run_full_refresh(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, REFRESH_SCHEMA)
 
 
-# ---- reference SQL (DuckDB, tables registered as views by name) -------------
+# ---- SQL stating each result (DuckDB, tables registered as views by name) -------------
 
 # Ids whose rows are all equal in every column (NULLs equal) count once.
 _AGREEING_IDS_SQL = """

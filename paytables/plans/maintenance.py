@@ -411,7 +411,7 @@ def run_user_backfill(spark: SparkSession, root: str) -> DataFrame:
     return user_backfill(store).table
 
 
-# ---- reference SQL (DuckDB, tables registered as views by name) -------------
+# ---- SQL stating each result (DuckDB, tables registered as views by name) -------------
 
 CARD_LOOKUP_SQL = "SELECT * FROM credit_card WHERE id = 'CcU-1042'"
 

@@ -123,7 +123,7 @@ def run_profile_relationships(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# ---- reference SQL (DuckDB, tables registered as views by name) -------------
+# ---- SQL stating each result (DuckDB, tables registered as views by name) -------------
 
 PROFILE_TABLES_SQL = """
 SELECT 'company' AS table_name, 5 AS column_count, count(*) AS row_count FROM company

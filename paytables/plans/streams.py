@@ -57,7 +57,7 @@ def run_payment_ingest_restart(spark: SparkSession, root: str) -> DataFrame:
     return feeds.read_ingested(spark, run, PAYMENT_SCHEMA)
 
 
-# ---- reference SQL (DuckDB, tables registered as views by name) -------------
+# ---- SQL stating each result (DuckDB, tables registered as views by name) -------------
 
 DAILY_SALES_STREAM_SQL = """
 SELECT CAST(timestamp AS DATE) AS day, count(*) AS tx_count,

@@ -113,7 +113,7 @@ def run_technical_report_view(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(TECHNICAL_REPORT_VIEW)
 
 
-# ---- reference SQL (DuckDB, tables registered as views by name) -------------
+# ---- SQL stating each result (DuckDB, tables registered as views by name) -------------
 
 _MEAN_SQL = (
     "CASE WHEN n = 0 THEN NULL ELSE CAST(sign(cents) * ((20 * abs(cents) + n) "

@@ -1,4 +1,4 @@
-"""Each job with reference SQL beside it matches DuckDB over the same tables.
+"""Each job with SQL stating its result beside it matches DuckDB over the same tables.
 
 The jobs are found by convention: a runner ``run_<name>`` and a constant
 ``<NAME>_SQL`` in the same module.  Rows compare as multisets; order is
