@@ -19,6 +19,7 @@ from paytables.contracts import CONTRACTS, PAYMENT_COLUMNS
 from paytables.functions import parse_mdy
 from paytables.operators import changes, integrity
 from paytables.plans import checks
+from paytables.session import checkpoint_dir
 from paytables.sources import TableStore, WriteRefused, adopt_tables
 
 
@@ -90,9 +91,14 @@ def load_payments(store: TableStore, feed: DataFrame) -> LoadResult:
 
     Exact repeats collapse; every row of an id whose rows differ goes to the
     ``payment_quarantine`` table and none of them is loaded.  One
-    aggregation keyed by id finds both (see ``changes.key_agreement``).
+    aggregation keyed by id finds both (see ``changes.key_agreement``); its
+    result is checkpointed to the shared folder so that both writes read it
+    instead of shuffling the whole feed twice.
     """
-    clean, conflicting = changes.split_conflicts(feed.select(*PAYMENT_COLUMNS), "id")
+    checkpoint_dir(store.spark)
+    agreement = changes.key_agreement(feed.select(*PAYMENT_COLUMNS), "id").checkpoint()
+    clean = agreement.where(F.col("agrees")).select("row.*")
+    conflicting = agreement.where(~F.col("agrees")).select("id")
     written = store.overwrite("transaction", clean)
     set_aside = store.overwrite("payment_quarantine", changes.rows_of_keys(feed, conflicting, "id"))
     return LoadResult("transaction", written, set_aside)
