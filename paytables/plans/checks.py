@@ -18,6 +18,10 @@ from paytables.operators import integrity, migrate
 from paytables.plans.analytics import PARSED_CARD_SQL
 from paytables.sources import read_tables
 
+# Characters trimmed around texts compared loosely: space, tab, newline,
+# carriage return, form feed and vertical tab.
+OUTER_SPACE = " \t\n\r\f\u000b"
+
 
 def converted_user_ids(card_user: DataFrame) -> DataFrame:
     """The user ids that convert to a 32-bit int, as bigint column ``id``."""
@@ -152,7 +156,7 @@ def country_name_variants(company: DataFrame) -> DataFrame:
     The distinct spellings are few; they are collected per normalised name
     after the companies have been counted per spelling.
     """
-    normalized = F.lower(F.trim(F.col("country"), F.lit(" \t\n\r\f\u000b")))
+    normalized = F.lower(F.trim(F.col("country"), F.lit(OUTER_SPACE)))
     spellings = (
         company.where(F.col("country").isNotNull())
         .groupBy(normalized.alias("normalized_country"), "country")
@@ -177,6 +181,40 @@ def cards_without_payments(credit_card: DataFrame, payment: DataFrame) -> DataFr
     return credit_card.join(used, "id", "left_anti")
 
 
+def shared_user_emails(card_user: DataFrame) -> DataFrame:
+    """Emails held by two or more users once case and outer space are ignored.
+
+    The user load accepts them, but a mailing keyed by address would merge
+    those users.
+    """
+    normalized = F.lower(F.trim(F.col("email"), F.lit(OUTER_SPACE)))
+    keyed = card_user.where(F.col("email").isNotNull()).select(
+        normalized.alias("normalized_email"), "id"
+    )
+    return _holders(keyed, "normalized_email", "id", "user_count", "user_ids")
+
+
+def unmatched_cancel_requests(payment: DataFrame, payment_cancel: DataFrame) -> DataFrame:
+    """Deletion requests whose non-NULL id names no payment, repeats kept.
+
+    The request ids are few: the payments are reduced to the requested ids
+    they hold (a semi join against the small request set) before the
+    requests are compared with them.
+    """
+    requested = payment_cancel.where(F.col("transaction_id").isNotNull())
+    ids = requested.select(F.col("transaction_id").alias("id")).distinct()
+    found = payment.select("id").join(ids, "id", "left_semi").distinct()
+    return requested.join(
+        found.select(F.col("id").alias("transaction_id")), "transaction_id", "left_anti"
+    )
+
+
+def unknown_card_corrections(credit_card: DataFrame, card_fix: DataFrame) -> DataFrame:
+    """IBAN corrections whose card id names no card, repeats kept."""
+    missing = integrity.orphan_keys(card_fix, "card_id", credit_card, "id")
+    return card_fix.join(missing.select(F.col("key").alias("card_id")), "card_id", "left_semi")
+
+
 # ---- runners: (spark, root) -> DataFrame -------------------------------------
 
 
@@ -242,6 +280,18 @@ def run_cards_without_payments(spark: SparkSession, root: str) -> DataFrame:
     return cards_without_payments(*read_tables(spark, root, "credit_card", "payment"))
 
 
+def run_shared_user_emails(spark: SparkSession, root: str) -> DataFrame:
+    return shared_user_emails(*read_tables(spark, root, "card_user"))
+
+
+def run_unmatched_cancel_requests(spark: SparkSession, root: str) -> DataFrame:
+    return unmatched_cancel_requests(*read_tables(spark, root, "payment", "payment_cancel"))
+
+
+def run_unknown_card_corrections(spark: SparkSession, root: str) -> DataFrame:
+    return unknown_card_corrections(*read_tables(spark, root, "credit_card", "card_fix"))
+
+
 # ---- SQL stating each result (DuckDB, tables registered as views by name) -------------
 
 # A user id converts when it is ASCII digits that fit a 32-bit int.
@@ -351,3 +401,22 @@ SELECT normalized_country, list_sort(list(DISTINCT country)) AS variants,
        count(*) AS company_count
 FROM s GROUP BY normalized_country HAVING count(DISTINCT country) > 1
 """
+
+SHARED_USER_EMAILS_SQL = """
+SELECT lower(trim(email, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)))
+         AS normalized_email,
+       count(*) AS user_count, list_sort(list(id)) AS user_ids
+FROM card_user WHERE email IS NOT NULL GROUP BY 1 HAVING count(*) > 1
+"""
+
+UNMATCHED_CANCEL_REQUESTS_SQL = """
+SELECT * FROM payment_cancel r
+WHERE r.transaction_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM payment p WHERE p.id = r.transaction_id)
+"""
+
+UNKNOWN_CARD_CORRECTIONS_SQL = """
+SELECT * FROM card_fix f
+WHERE f.card_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM credit_card c WHERE c.id = f.card_id)
+"""
