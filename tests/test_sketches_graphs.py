@@ -6,15 +6,16 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
-from pyspark.sql import functions as F
+import pytest
 
 from paytables.plans import graphs, sketches
 from paytables.sources import read_tables
 from tests.conftest import duck_connect, sf_dir
 
 
-def test_distinct_users_within_five_percent(spark):
-    folder = sf_dir("sf0.01")
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_distinct_users_within_five_percent(spark, sf):
+    folder = sf_dir(sf)
     (payment,) = read_tables(spark, folder, "payment")
     got = {r.company_id: r.approx_user_count for r in sketches.approx_users_per_company(payment).collect()}
     exact = dict(
@@ -27,8 +28,9 @@ def test_distinct_users_within_five_percent(spark):
         assert abs(got[key] - n) <= 0.05 * n, (key, got[key], n)
 
 
-def test_quantiles_are_amounts_of_the_right_rank(spark):
-    folder = sf_dir("sf0.01")
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_quantiles_are_amounts_of_the_right_rank(spark, sf):
+    folder = sf_dir(sf)
     payment, company = read_tables(spark, folder, "payment", "company")
     result = sketches.approx_amount_quantiles_by_country(payment, company).collect()
     con = duck_connect(folder)
@@ -47,8 +49,9 @@ def test_quantiles_are_amounts_of_the_right_rank(spark):
             assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
 
 
-def test_heavy_companies_hold_every_company_over_the_share(spark):
-    folder = sf_dir("sf0.01")
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_heavy_companies_hold_every_company_over_the_share(spark, sf):
+    folder = sf_dir(sf)
     (payment,) = read_tables(spark, folder, "payment")
     s = 0.01
     got = {r.company_id: r.share for r in sketches.approx_heavy_companies(payment, s).collect()}
