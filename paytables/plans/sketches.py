@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from paytables.sources import read_tables
 
 # Relative standard deviation of the distinct-user estimate.  0.01 gives
-# 2^14 registers per company (at most 12 KiB, far less while sparse) and keeps
-# every estimate well inside a 5% error band.
+# 2^14 registers per company (about 13 KiB of aggregation buffer; Spark falls
+# back to sort-based aggregation when a task holds too many companies) and
+# keeps every estimate more than six deviations inside a 5% error band.
 USER_COUNT_RSD = 0.01
-# Rank accuracy of the quantile sketch: ranks are off by at most n / accuracy.
-QUANTILE_ACCURACY = 10_000
+# Rank accuracy of the quantile sketch: ranks are off by at most n / accuracy,
+# a tenth of the 1% band allowed, while keeping each sketch a few KiB.
+QUANTILE_ACCURACY = 1_000
 DEFAULT_SHARE = 0.01
 
 
