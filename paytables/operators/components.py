@@ -44,10 +44,11 @@ def _large_star(edges: DataFrame) -> DataFrame:
     d = _both_ways(edges)
     m = d.groupBy("u").agg(F.min("v").alias("m"))
     larger = d.where(F.col("v") > F.col("u"))
-    out = larger.join(m, "u").select(
+    # Repeated edges are left for the small star, which removes them in its
+    # own final pass, saving one shuffle per round.
+    return larger.join(m, "u").select(
         F.col("v").alias("a"), F.least(F.col("u"), F.col("m")).alias("b")
-    )
-    return _normalise(out)
+    ).where(F.col("a") != F.col("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
