@@ -43,3 +43,20 @@ def test_deletion_keeps_plus_removes_every_row(spark, tmp_path):
     assert result.table.join(
         requested.select(F.col("transaction_id").alias("id")), "id", "left_semi"
     ).isEmpty()
+
+
+def test_case_and_accent_blind_country_match_equals_a_python_fold(spark):
+    from collections import Counter
+
+    from paytables.functions import fold_text_py
+
+    for sf in ("sf0.01", "odd"):
+        payment, company = read_tables(spark, sf_dir(sf), "payment", "company")
+        ids = {
+            r.id
+            for r in company.select("id", "country").collect()
+            if r.country is not None and fold_text_py(r.country) == fold_text_py("germany")
+        }
+        want = Counter(r.id for r in payment.select("id", "company_id").collect() if r.company_id in ids)
+        got = Counter(r.id for r in reports.country_transactions_ci(payment, company, "germany").collect())
+        assert got == want and sum(got.values()) > 0
