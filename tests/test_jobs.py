@@ -153,3 +153,25 @@ def test_pan_drop_fails_without_the_column(spark, tmp_path):
     store.overwrite("credit_card", spark.createDataFrame([("CcU-1", "ES")], "id string, iban string"))
     with pytest.raises(KeyError):
         maintenance.card_pan_drop(store)
+
+
+def test_day_export_reads_one_day_and_reruns_only_some_days(spark, tmp_path):
+    d1, d2 = dt.datetime(2020, 5, 1, 8), dt.datetime(2020, 5, 2, 9)
+    store = TableStore(spark, str(tmp_path / "store"))
+    store.overwrite(
+        "payment",
+        _payments(
+            spark,
+            [("t1", "c1", "b-1", 1, d1, "1.00", 0), ("t2", "c1", "b-1", 1, d2, "2.00", 0),
+             ("t3", "c1", "b-1", 1, None, "3.00", 0)],
+        ),
+    )
+    target = str(tmp_path / "by_day")
+    table, _ = maintenance.payment_by_day_export(store, path=target)
+    assert table.count() == 3
+    day1 = spark.read.parquet(f"{target}/day=2020-05-01")
+    assert [r.id for r in day1.collect()] == ["t1"]
+    store.overwrite("payment", _payments(spark, [("t9", "c1", "b-1", 1, d2, "9.00", 0)]))
+    table, _ = maintenance.payment_by_day_export(store, days=[d2.date()], path=target)
+    got = sorted((r.id, r.day) for r in table.collect())
+    assert got == [("t1", d1.date()), ("t3", None), ("t9", d2.date())]
