@@ -109,9 +109,13 @@ def payment_delete_requests(
     unmatched = req.where(F.col("transaction_id").isNotNull()).join(
         matched.select(F.col("id").alias("transaction_id")), "transaction_id", "left_anti"
     )
-    remaining = changes.delete_by_keys(payment, "id", ids, "id")
-    before = payment.count()
+    # Rows read are counted during the one rewrite instead of by a scan of
+    # their own.
+    seen = Observation(f"delete_read_{uuid.uuid4().hex[:8]}")
+    counted = payment.observe(seen, F.count(F.lit(1)).alias("n"))
+    remaining = changes.delete_by_keys(counted, "id", ids, "id")
     written = store.overwrite(table, remaining)
+    before = int(seen.get["n"])
     return ChangeResult(
         store.read(table),
         {"unmatched_requests": unmatched},
