@@ -51,9 +51,12 @@ def card_migration(store: TableStore, table: str = "credit_card") -> ChangeResul
     steps = checks.card_upgrade_steps()
     violations = migrate.migration_violations(cards, "id", steps, table)
     migrated = migrate.migrate(cards, steps, table)
-    if not violations.isEmpty():
-        return ChangeResult(migrated, {"violations": violations}, {"written": 0})
-    written = store.overwrite(table, migrated)
+    # The violation tests run on the stored values while the new rows are
+    # written; the new folder is published only if none fails.
+    flagged = migrate.migrate(cards.withColumn("__blocked", migrate.blocked_flag(steps)), steps, table)
+    written, blocked = store.overwrite_unless(table, flagged, "__blocked")
+    if blocked:
+        return ChangeResult(migrated, {"violations": violations}, {"written": 0, "blocked": blocked})
     return ChangeResult(store.read(table), {"violations": violations}, {"written": written})
 
 

@@ -92,6 +92,38 @@ class TableStore:
         self._published(name)
         return int(observed.get["rows"])
 
+    def overwrite_unless(self, name: str, df: DataFrame, blocked: str) -> tuple[int, int]:
+        """Write df as the new state of name unless a row is blocked.
+
+        ``blocked`` names a boolean column of df that marks rows that must
+        stop the write; it is counted while the rows are written (one pass)
+        and is not stored.  The new folder is published only when no row is
+        blocked; otherwise it is removed and the table keeps its old state.
+        Returns (rows written, rows blocked).
+        """
+        path = self._new_folder(name)
+        observed = Observation(f"checked_{name}_{uuid.uuid4().hex[:8]}")
+        counted = df.observe(
+            observed,
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.coalesce(F.col(blocked), F.lit(False))).alias("blocked"),
+        ).drop(blocked)
+        counted.write.mode("errorifexists").parquet(path)
+        rows, stopped = int(observed.get["rows"]), int(observed.get["blocked"])
+        if stopped:
+            self._remove_own_folder(path)
+            return 0, stopped
+        self.segments[name] = [path]
+        self.schemas[name] = counted.schema
+        self._published(name)
+        return rows, 0
+
+    def _remove_own_folder(self, path: str) -> None:
+        """Delete a folder this store created in this run and never published."""
+        sc = self.spark.sparkContext
+        hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
+        hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
     def append(self, name: str, df: DataFrame) -> int:
         """Add rows to table name as a new segment; returns rows written."""
         if name not in self.segments:
