@@ -102,8 +102,10 @@ def payment_delete_requests(
 ) -> ChangeResult:
     """Delete the payments named by non-NULL request ids (exact text).
 
-    The requests are reduced to distinct ids and the payments streamed past
-    them, so only the request ids cross a shuffle when they are small.
+    The requests are reduced to distinct ids.  Only the segments of the
+    table holding a requested id are rewritten (without those rows); the
+    others are kept as they are, so a small batch of requests against a
+    table built from many appended segments rewrites a few of them.
     """
     payment = store.read(table)
     req = store.read(requests)
@@ -112,17 +114,14 @@ def payment_delete_requests(
     unmatched = req.where(F.col("transaction_id").isNotNull()).join(
         matched.select(F.col("id").alias("transaction_id")), "transaction_id", "left_anti"
     )
-    # Rows read are counted during the one rewrite instead of by a scan of
-    # their own.
-    seen = Observation(f"delete_read_{uuid.uuid4().hex[:8]}")
-    counted = payment.observe(seen, F.count(F.lit(1)).alias("n"))
-    remaining = changes.delete_by_keys(counted, "id", ids, "id")
-    written = store.overwrite(table, remaining)
-    before = int(seen.get["n"])
+    touched = store.segments_holding(table, "id", ids)
+    read, written = store.rewrite_segments(
+        table, touched, lambda rows: changes.delete_by_keys(rows, "id", ids, "id")
+    )
     return ChangeResult(
         store.read(table),
         {"unmatched_requests": unmatched},
-        {"read": before, "written": written, "removed": before - written},
+        {"segments_rewritten": len(touched), "read": read, "written": written, "removed": read - written},
     )
 
 

@@ -124,6 +124,58 @@ class TableStore:
         hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
         hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(hadoop_path, True)
 
+    def segments_holding(self, name: str, key: str, keys: DataFrame) -> list[str]:
+        """The segments of table name that hold a row whose key is in keys.
+
+        Only the key column and the file names are read; just the names of
+        the files holding a match reach the driver, at most one per file.
+        """
+        matches = (
+            self.read(name)
+            .select(F.col(key), F.col("_metadata.file_path").alias("file_path"))
+            .join(keys.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_semi")
+            .select("file_path")
+            .distinct()
+        )
+        uri = self.spark.sparkContext._jvm.java.net.URI
+        files = {str(uri(r.file_path).getPath()) for r in matches.collect()}
+        touched = []
+        for segment in self.segments[name]:
+            root = self._local_path(segment).rstrip("/")
+            if any(f == root or f.startswith(root + "/") for f in files):
+                touched.append(segment)
+        return touched
+
+    def _local_path(self, path: str) -> str:
+        sc = self.spark.sparkContext
+        hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration())
+        return str(fs.makeQualified(hadoop_path).toUri().getPath())
+
+    def rewrite_segments(
+        self, name: str, touched: list[str], change: Callable[[DataFrame], DataFrame]
+    ) -> tuple[int, int]:
+        """Replace the touched segments of name by change(their rows).
+
+        The other segments are kept as they are, so a change that hits few
+        segments costs their size, not the table's.  Returns (rows read from
+        the touched segments, rows written in their place).
+        """
+        if not touched:
+            return 0, 0
+        read_seen = Observation(f"segments_read_{uuid.uuid4().hex[:8]}")
+        written_seen = Observation(f"segments_written_{uuid.uuid4().hex[:8]}")
+        rows = self.spark.read.schema(self.schemas[name]).parquet(*touched)
+        counted = rows.observe(read_seen, F.count(F.lit(1)).alias("rows"))
+        out = change(counted).select(*[f.name for f in self.schemas[name].fields])
+        path = self._new_folder(name)
+        out.observe(written_seen, F.count(F.lit(1)).alias("rows")).write.mode(
+            "errorifexists"
+        ).parquet(path)
+        self.segments[name] = [s for s in self.segments[name] if s not in touched] + [path]
+        self._published(name)
+        return int(read_seen.get["rows"]), int(written_seen.get["rows"])
+
     def append(self, name: str, df: DataFrame) -> int:
         """Add rows to table name as a new segment; returns rows written."""
         if name not in self.segments:

@@ -36,9 +36,9 @@ def test_deletion_keeps_plus_removes_every_row(spark, tmp_path):
     adopt_tables(store, sf_dir("odd"), "payment", "payment_cancel")
     before = store.read("payment").count()
     result = maintenance.payment_delete_requests(store)
+    assert result.counts["segments_rewritten"] == 1
     assert result.counts["read"] == before
-    assert result.counts["written"] + result.counts["removed"] == before
-    assert result.table.count() == result.counts["written"]
+    assert result.table.count() + result.counts["removed"] == before
     requested = store.read("payment_cancel").where(F.col("transaction_id").isNotNull())
     assert result.table.join(
         requested.select(F.col("transaction_id").alias("id")), "id", "left_semi"
@@ -60,3 +60,25 @@ def test_case_and_accent_blind_country_match_equals_a_python_fold(spark):
         want = Counter(r.id for r in payment.select("id", "company_id").collect() if r.company_id in ids)
         got = Counter(r.id for r in reports.country_transactions_ci(payment, company, "germany").collect())
         assert got == want and sum(got.values()) > 0
+
+
+def test_deletion_rewrites_only_the_segments_holding_requested_ids(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    adopt_tables(store, sf_dir("odd"), "payment")
+    payment = store.read("payment")
+    # Split the table into segments by company, then delete ids of one company.
+    store.overwrite("ledger", payment.where(F.col("company_id") == "b-1007"))
+    store.append("ledger", payment.where(F.col("company_id") != "b-1007"))
+    store.append("ledger", payment.where(F.col("company_id").isNull()))
+    kept = store.paths("ledger")[1:]
+    hot_ids = sorted(r.id for r in payment.where(F.col("company_id") == "b-1007").select("id").collect())
+    requests = spark.createDataFrame(
+        [(i, None) for i in hot_ids[:3]], "transaction_id string, requested_at timestamp_ntz"
+    )
+    store.overwrite("doomed", requests)
+    result = maintenance.payment_delete_requests(store, requests="doomed", table="ledger")
+    assert result.counts["segments_rewritten"] == 1
+    assert store.paths("ledger")[:2] == kept
+    ids = {r.transaction_id for r in store.read("doomed").collect()}
+    want = sorted(r.id for r in payment.collect() if r.id not in ids)
+    assert sorted(r.id for r in result.table.collect()) == want
