@@ -89,9 +89,15 @@ def card_iban_correction(store: TableStore, fixes: str = "card_fix", table: str
     fix = store.read(fixes)
     latest = latest_corrections(fix)
     unknown = fix.join(cards.select(F.col("id").alias("card_id")), "card_id", "left_anti")
-    corrected = changes.update_by_key(cards, latest, "id", "card_id", {"iban": "iban"})
-    written = store.overwrite(table, corrected)
-    return ChangeResult(store.read(table), {"unknown_cards": unknown}, {"written": written})
+    # Only the segments holding a corrected card are rewritten.
+    touched = store.segments_holding(table, "id", latest.select(F.col("card_id").alias("id")))
+    read, written = store.rewrite_segments(
+        table,
+        touched,
+        lambda rows: changes.update_by_key(rows, latest, "id", "card_id", {"iban": "iban"}),
+    )
+    counts = {"segments_rewritten": len(touched), "read": read, "written": written}
+    return ChangeResult(store.read(table), {"unknown_cards": unknown}, counts)
 
 
 # ---- payments -----------------------------------------------------------------
