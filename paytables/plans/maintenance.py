@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paytables.contracts import DATA_USER_SCHEMA, PAYMENT_COLUMNS, TOTAL
+from paytables.contracts import CARD_WIDTHS, DATA_USER_SCHEMA, PAYMENT_COLUMNS, TOTAL
 from paytables.functions import user_id_to_int
 from paytables.operators import changes, integrity, migrate
 from paytables.plans import checks
@@ -352,7 +352,13 @@ def schema_upgrade(store: TableStore) -> ChangeResult:
         store.overwrite("company", migrate.drop_column(company, "website", "company"))
     cards = card_migration(store)
     backfill = user_backfill(store)
+    # The payments' card key is declared 20 characters wide, like card ids;
+    # listed (lazily) rather than enforced, as the payment table is not rewritten.
+    card_key_width = migrate.migration_violations(
+        store.read("payment"), "id", [migrate.resize("credit_card_id", CARD_WIDTHS["id"])], "payment"
+    )
     side = {
+        "payment_card_key_width": card_key_width,
         "user_id_violations": checks.user_id_retype_violations(card_user),
         "card_violations": cards.side["violations"],
         "user_link": backfill.side["user_link"],
