@@ -10,8 +10,9 @@ leaves the previous table state untouched.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,23 +34,40 @@ class LoadResult:
     side: dict[str, DataFrame] = field(default_factory=dict)
 
 
-def _refuse_on_key(df: DataFrame, table: str, key: str, required: tuple[str, ...]) -> None:
-    """Raise WriteRefused on a NULL or repeated key or a NULL required value."""
-    bad_keys = integrity.primary_key_violations(df, key)
+def _checked_write(
+    store: TableStore,
+    table: str,
+    feed: DataFrame,
+    key: str,
+    required: tuple[str, ...],
+    columns: list[Column] | None = None,
+) -> int:
+    """Write the feed (projected to columns) as table after its checks pass.
+
+    A NULL or repeated key refuses the write before anything is written (one
+    aggregation by key).  NULLs in the other required columns of the feed are
+    counted while the rows are written, and the new table is published only
+    when there are none.  Raises WriteRefused with the violations.
+    """
+    bad_keys = integrity.primary_key_violations(feed, key)
     if not bad_keys.isEmpty():
         raise WriteRefused(table, f"NULL or repeated {key}", bad_keys)
     others = [c for c in required if c != key]
-    if others:
-        nulls = integrity.null_counts(df, table, others).where(F.col("null_count") > 0)
-        if not nulls.isEmpty():
-            raise WriteRefused(table, "NULL in a required column", nulls)
+    blocked = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in others], F.lit(False))
+    out = columns if columns is not None else [F.col(c) for c in feed.columns]
+    flagged = feed.select(*out, blocked.alias("__blocked"))
+    written, stopped = store.overwrite_unless(table, flagged, "__blocked")
+    if stopped:
+        nulls = integrity.null_counts(feed, table, others).where(F.col("null_count") > 0)
+        raise WriteRefused(table, "NULL in a required column", nulls)
+    return written
 
 
 def load_keyed(store: TableStore, table: str, feed: DataFrame, source: str) -> LoadResult:
     """Load a feed whose rows are written as given once its key checks pass."""
     contract = CONTRACTS[source]
-    _refuse_on_key(feed, table, contract.key, contract.required)
-    written = store.overwrite(table, feed.select(*contract.columns))
+    columns = [F.col(c) for c in contract.columns]
+    written = _checked_write(store, table, feed, contract.key, contract.required, columns)
     return LoadResult(table, written)
 
 
@@ -70,11 +88,10 @@ def onboard_cards(store: TableStore, feed: DataFrame, payment: DataFrame | None
     whose non-NULL card id has no card are listed as well.
     """
     contract = CONTRACTS["credit_card"]
-    _refuse_on_key(feed, "credit_card", contract.key, contract.required)
-    typed = feed.select(
-        "id", "iban", "pan", "pin", "cvv", parse_mdy(F.col("expiring_date")).alias("expiring_date")
-    )
-    written = store.overwrite("credit_card", typed)
+    typed = [F.col(c) for c in ("id", "iban", "pan", "pin", "cvv")] + [
+        parse_mdy(F.col("expiring_date")).alias("expiring_date")
+    ]
+    written = _checked_write(store, "credit_card", feed, contract.key, contract.required, typed)
     side = {
         "unparseable_expiry": feed.where(parse_mdy(F.col("expiring_date")).isNull()).select(
             "id", "expiring_date"

@@ -107,3 +107,18 @@ def test_schema_upgrade_refuses_users_that_convert_to_the_same_id(spark, tmp_pat
     with pytest.raises(WriteRefused):
         maintenance.schema_upgrade(store)
     assert not store.has("data_user")
+
+
+def test_card_onboarding_refuses_a_null_required_value_and_keeps_nothing(spark, tmp_path):
+    feed = _cards(
+        spark,
+        [("c1", "ES", "1", "1234", "123", "1/2/22"), ("c2", "ES", None, "1234", "123", "02/30/22")],
+    )
+    store = _store(spark, tmp_path)
+    with pytest.raises(WriteRefused) as refused:
+        loads.onboard_cards(store, feed)
+    assert [(r.column_name, r.null_count) for r in refused.value.violations.collect()] == [("pan", 1)]
+    assert not store.has("credit_card")
+    ok = loads.onboard_cards(store, feed.fillna({"pan": "2"}))
+    assert ok.rows_written == 2
+    assert [r.id for r in ok.side["unparseable_expiry"].collect()] == ["c2"]
