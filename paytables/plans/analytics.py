@@ -44,16 +44,26 @@ def amount_outliers_by_company(payment: DataFrame, z: float = 3.0) -> DataFrame:
     company, which AQE broadcasts when small and otherwise splits where
     one company is hot.
     """
-    stats = (
+    sums = (
         payment.where(F.col("amount").isNotNull())
         .groupBy("company_id")
         .agg(
             F.count("amount").alias("n"),
-            F.avg("amount").cast("double").alias("company_mean"),
+            F.sum("amount").alias("total"),
             F.stddev_pop(F.col("amount").cast("double")).alias("company_stddev"),
         )
         .where(F.col("n") >= 2)
     )
+    # The mean as the double nearest the exact mean: the exact sum in cents
+    # (an integer, exact as a double) divided once.  avg() on decimals would
+    # first round to six places.
+    cents = (F.col("total") * 100).cast("long").cast("double")
+    stats = sums.select(
+        "company_id",
+        "n",
+        (cents / (F.col("n").cast("double") * 100.0)).alias("company_mean"),
+        "company_stddev",
+    )
     rows = payment.select("id", "company_id", "amount").where(F.col("amount").isNotNull())
     joined = rows.join(stats, "company_id")
     return joined.where(
@@ -274,7 +284,8 @@ FROM payment GROUP BY company_id
 
 AMOUNT_OUTLIERS_BY_COMPANY_SQL = """
 WITH s AS (
-  SELECT company_id, avg(CAST(amount AS DOUBLE)) AS company_mean,
+  SELECT company_id,
+         CAST(sum(CAST(amount * 100 AS BIGINT)) AS DOUBLE) / (100.0 * count(amount)) AS company_mean,
          stddev_pop(CAST(amount AS DOUBLE)) AS company_stddev, count(amount) AS n
   FROM payment GROUP BY company_id)
 SELECT p.id, p.company_id, p.amount, s.company_mean, s.company_stddev
