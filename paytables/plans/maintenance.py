@@ -191,13 +191,23 @@ def record_transactions(
     return ChangeResult(accepted, side, counts)
 
 
-def payment_upsert(store: TableStore, batch: str = "payment_batch", table: str = "payment") -> ChangeResult:
+def payment_upsert(
+    store: TableStore, batch: str = "payment_batch", table: str = "payment", keyed: bool = False
+) -> ChangeResult:
     """Merge a batch into the payments by id, the batch winning whole rows.
 
     Within each table exact repeats count once and ids with differing rows
     are set aside from that table only.  Merging the same batch again gives
     the same table.
+
+    With keyed=True the table is known to hold one row per id (as the
+    payment load writes it), so it needs no conflict pass: only the segments
+    holding a batch id are rewritten without those ids, and the batch is
+    appended as a new segment.  The cost is then that of the batch and the
+    segments it touches, not of the whole table.
     """
+    if keyed:
+        return _keyed_upsert(store, batch, table)
     base, base_conflicts = changes.split_conflicts(store.read(table).select(*PAYMENT_COLUMNS), "id")
     new, new_conflicts = _batch_split(store.read(batch))
     # Counted during the one write: rows of the base, and base rows the
@@ -219,6 +229,22 @@ def payment_upsert(store: TableStore, batch: str = "payment_batch", table: str =
     )
 
 
+def _keyed_upsert(store: TableStore, batch: str, table: str) -> ChangeResult:
+    new, new_conflicts = _batch_split(store.read(batch))
+    new = new.checkpoint()
+    touched = store.segments_holding(table, "id", new.select("id"))
+    read, kept = store.rewrite_segments(
+        table, touched, lambda rows: rows.join(new.select("id"), "id", "left_anti")
+    )
+    appended = store.append(table, new.select(*PAYMENT_COLUMNS))
+    updated = read - kept
+    return ChangeResult(
+        store.read(table),
+        {"batch_conflicts": new_conflicts},
+        {"segments_rewritten": len(touched), "updated": updated, "inserted": appended - updated},
+    )
+
+
 def daily_totals(payment: DataFrame) -> DataFrame:
     """Payments and exact total per calendar day; NULL times left out."""
     return (

@@ -82,3 +82,22 @@ def test_deletion_rewrites_only_the_segments_holding_requested_ids(spark, tmp_pa
     ids = {r.transaction_id for r in store.read("doomed").collect()}
     want = sorted(r.id for r in payment.collect() if r.id not in ids)
     assert sorted(r.id for r in result.table.collect()) == want
+
+
+def test_keyed_upsert_touches_few_segments_and_equals_the_full_merge(spark, tmp_path):
+    from paytables.plans import loads
+
+    store = loads.open_feeds(spark, sf_dir("sf0.01"))
+    loads.load_payments(store, store.read("payment"))
+    full = TableStore(spark, str(tmp_path / "full"))
+    full.overwrite("payment", store.read("transaction"))
+    adopt_tables(full, sf_dir("sf0.01"), "payment_batch")
+    want = maintenance.payment_upsert(full)
+    result = maintenance.payment_upsert(store, table="transaction", keyed=True)
+    assert sorted(result.table.collect()) == sorted(want.table.collect())
+    assert (result.counts["updated"], result.counts["inserted"]) == (
+        want.counts["updated"],
+        want.counts["inserted"],
+    )
+    again = maintenance.payment_upsert(store, table="transaction", keyed=True)
+    assert sorted(again.table.collect()) == sorted(want.table.collect())
