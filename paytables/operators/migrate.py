@@ -102,7 +102,9 @@ def _check_steps(df: DataFrame, steps: Sequence[Step], table: str) -> None:
             raise ValueError(f"column {s.column} already exists in {table}")
 
 
-def migration_violations(df: DataFrame, key: str, steps: Sequence[Step], table: str = "table") -> DataFrame:
+def migration_violations(
+    df: DataFrame, key: str, steps: Sequence[Step], table: str = "table"
+) -> DataFrame:
     """One row per row and blocked column: key, column_name, value (as text).
 
     A single pass over the table, with no shuffle.
@@ -129,7 +131,11 @@ def migration_violations(df: DataFrame, key: str, steps: Sequence[Step], table:
 
 def blocked_flag(steps: Sequence[Step]) -> Column:
     """True for a row that any step's violation test rejects."""
-    tests = [F.coalesce(s.violation(F.col(s.column)), F.lit(False)) for s in steps if s.violation is not None]
+    tests = [
+        F.coalesce(s.violation(F.col(s.column)), F.lit(False))
+        for s in steps
+        if s.violation is not None
+    ]
     return reduce(lambda a, b: a | b, tests, F.lit(False))
 
 

@@ -83,7 +83,9 @@ def card_correction_diff(credit_card: DataFrame, card_fix: DataFrame) -> DataFra
     return joined.where(~F.col("old_iban").eqNullSafe(F.col("new_iban")))
 
 
-def card_iban_correction(store: TableStore, fixes: str = "card_fix", table: str = "credit_card") -> ChangeResult:
+def card_iban_correction(
+    store: TableStore, fixes: str = "card_fix", table: str = "credit_card"
+) -> ChangeResult:
     """Apply IBAN corrections by card id; list those naming unknown cards."""
     cards = store.read(table)
     fix = store.read(fixes)
@@ -127,7 +129,12 @@ def payment_delete_requests(
     return ChangeResult(
         store.read(table),
         {"unmatched_requests": unmatched},
-        {"segments_rewritten": len(touched), "read": read, "written": written, "removed": read - written},
+        {
+            "segments_rewritten": len(touched),
+            "read": read,
+            "written": written,
+            "removed": read - written,
+        },
     )
 
 

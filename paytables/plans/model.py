@@ -86,7 +86,9 @@ def payment_features(
     )
 
 
-def _with_rates(rows: DataFrame, company_rate: DataFrame, country_rate: DataFrame, prior: float) -> DataFrame:
+def _with_rates(
+    rows: DataFrame, company_rate: DataFrame, country_rate: DataFrame, prior: float
+) -> DataFrame:
     overall = F.lit(prior)
     return (
         rows.join(company_rate, "company_id", "left")

@@ -117,7 +117,8 @@ def decline_alert_log(run: StreamRun) -> KeyedChangeLog:
 
 def daily_sales_stream(feed: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:
     """Keep the daily table current as payments arrive."""
-    return _run_keyed(daily_totals_updates(feed), daily_sales_log(run), run, "daily_sales", available_now)
+    updates = daily_totals_updates(feed)
+    return _run_keyed(updates, daily_sales_log(run), run, "daily_sales", available_now)
 
 
 def company_sales_stream(feed: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:

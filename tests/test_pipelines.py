@@ -68,10 +68,12 @@ def test_record_transactions_rejects_with_reasons_and_adds_parents_first(spark,
     )
     result = maintenance.record_transactions(store)
     assert [r.id for r in result.table.collect()] == ["new"]
-    reasons = sorted((r.id, r.reason) for r in result.side["rejected"].select("id", "reason").distinct().collect())
+    rejected = result.side["rejected"].select("id", "reason").distinct().collect()
+    reasons = sorted((r.id, r.reason) for r in rejected)
     assert reasons == [("lost", "unknown card"), ("old", "id exists"), ("twin", "id has differing rows")]
     assert sorted(r.id for r in store.read("credit_card").collect()) == ["c1", "c2"]
-    assert sorted((r.id, r.company_name) for r in store.read("company").collect()) == [("b-1", "A"), ("b-9", None)]
+    companies = sorted((r.id, r.company_name) for r in store.read("company").collect())
+    assert companies == [("b-1", "A"), ("b-9", None)]
     assert result.side["card_link"].isEmpty() and result.side["company_link"].isEmpty()
     assert result.counts == {"cards": 1, "companies": 1, "transactions": 1}
 

@@ -17,7 +17,8 @@ from tests.conftest import duck_connect, sf_dir
 def test_distinct_users_within_five_percent(spark, sf):
     folder = sf_dir(sf)
     (payment,) = read_tables(spark, folder, "payment")
-    got = {r.company_id: r.approx_user_count for r in sketches.approx_users_per_company(payment).collect()}
+    estimates = sketches.approx_users_per_company(payment).collect()
+    got = {r.company_id: r.approx_user_count for r in estimates}
     exact = dict(
         duck_connect(folder)
         .execute("SELECT company_id, count(DISTINCT user_id) FROM payment GROUP BY 1")
@@ -107,8 +108,9 @@ def _brute_force_groups(cards, payments):
 def test_linked_card_groups_match_union_find_on_real_tables(spark):
     credit_card, payment = read_tables(spark, sf_dir("sf0.01"), "credit_card", "payment")
     cards = [(r.id, r.iban) for r in credit_card.select("id", "iban").collect()]
-    pays = [(r.id, r.credit_card_id, r.user_id) for r in payment.select("id", "credit_card_id", "user_id").collect()]
-    got = {r.credit_card_id: (r.group_id, r.group_size) for r in graphs.linked_card_groups(credit_card, payment).collect()}
+    pays = [tuple(r) for r in payment.select("id", "credit_card_id", "user_id").collect()]
+    groups = graphs.linked_card_groups(credit_card, payment).collect()
+    got = {r.credit_card_id: (r.group_id, r.group_size) for r in groups}
     assert got == _brute_force_groups(cards, pays)
 
 

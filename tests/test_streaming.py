@@ -63,15 +63,18 @@ def _run_twice(spark, tmp_path, start, **kwargs):
 def test_daily_sales_survive_restarts(spark, tmp_path):
     run, everything = _run_twice(spark, tmp_path, feeds.daily_sales_stream)
     got = sorted(tuple(r) for r in feeds.daily_sales_log(run).read(spark).collect())
-    want = sorted(tuple(r) for r in analytics.company_daily_sales(everything)
-                  .groupBy("day").agg(F.sum("tx_count"), F.sum("total_amount").cast("decimal(20,2)")).collect())
+    per_day = analytics.company_daily_sales(everything).groupBy("day").agg(
+        F.sum("tx_count"), F.sum("total_amount").cast("decimal(20,2)")
+    )
+    want = sorted(tuple(r) for r in per_day.collect())
     assert got == want
     assert (dt.date(2016, 6, 1), 1, Decimal("4.00")) in got
 
 
 def test_company_sales_survive_restarts(spark, tmp_path):
     run, _ = _run_twice(spark, tmp_path, feeds.company_sales_stream)
-    got = {r.company_id: (r.tx_count, r.approved_amount, r.last_ts) for r in feeds.company_sales_log(run).read(spark).collect()}
+    rows = feeds.company_sales_log(run).read(spark).collect()
+    got = {r.company_id: (r.tx_count, r.approved_amount, r.last_ts) for r in rows}
     assert got == {
         "b-1": (5, Decimal("16.00"), DAY2),
         "b-2": (2, Decimal("3.00"), DAY2),
