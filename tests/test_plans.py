@@ -74,6 +74,12 @@ def test_reports_come_out_in_their_order(spark):
     assert band == sorted(band, reverse=True)
     volume = [r.Transactions_Num for r in reports.run_volume_category(spark, folder).collect()]
     assert volume == sorted(volume, reverse=True)
+    marketing = [r.Average for r in views.run_marketing_view(spark, folder).collect()]
+    known = [a for a in marketing if a is not None]
+    assert known == sorted(known, reverse=True)
+    assert marketing[: len(known)] == known
+    days = [r.Total_Sales for r in reports.run_top_days(spark, folder).collect()]
+    assert len(days) == 5 and days == sorted(days, reverse=True)
     ids = [r.Transaction_ID for r in views.technical_report(
         *read_tables(spark, folder, "payment"),
         *read_tables(spark, folder, "card_user"),
