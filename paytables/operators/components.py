@@ -16,7 +16,9 @@ order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from paytables.session import checkpoint_dir
@@ -60,6 +62,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _normalise(out)
 
 
+def _checkpointed(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint the edges, counting them while they are written."""
+    seen = Observation(f"edges_{uuid.uuid4().hex[:8]}")
+    saved = edges.observe(seen, F.count(F.lit(1)).alias("n")).checkpoint()
+    return saved, int(seen.get["n"])
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """(node, component) for every node that appears in an edge.
 
@@ -68,12 +77,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
-    current = _normalise(edges.select(F.col("a").cast("string"), F.col("b").cast("string")))
-    current = current.checkpoint()
-    size = current.count()
+    start = _normalise(edges.select(F.col("a").cast("string"), F.col("b").cast("string")))
+    current, size = _checkpointed(start)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        nxt_size = nxt.count()
+        nxt, nxt_size = _checkpointed(_small_star(_large_star(current)))
         # Both edge lists are sets, so equal sizes and one-sided inclusion
         # mean no change.
         same = nxt_size == size and nxt.join(current, ["a", "b"], "left_anti").isEmpty()
