@@ -96,3 +96,19 @@ def test_ingest_keeps_each_distinct_row_once(spark, tmp_path):
     got = feeds.read_ingested(spark, run, PAYMENT_SCHEMA)
     assert sorted(got.collect()) == sorted(everything.distinct().collect())
     assert got.count() == 7
+
+
+def test_change_log_replay_overwrites_its_batch_and_latest_batch_wins(spark, tmp_path):
+    from paytables.streaming import KeyedChangeLog
+
+    log = KeyedChangeLog.create(str(tmp_path / "log"), ["k"], ["k", "v"])
+
+    def rows(data):
+        return spark.createDataFrame(data, "k string, v bigint")
+
+    log.write_batch(rows([("a", 1), ("b", 1)]), 0)
+    log.write_batch(rows([("a", 2)]), 1)
+    log.write_batch(rows([("a", 2)]), 1)  # the same batch replayed after a restart
+    assert sorted(tuple(r) for r in log.read(spark).collect()) == [("a", 2), ("b", 1)]
+    log.write_batch(rows([("b", 5)]), 10)
+    assert sorted(tuple(r) for r in log.read(spark).collect()) == [("a", 2), ("b", 5)]
