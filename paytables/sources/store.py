@@ -8,13 +8,17 @@ adopt an existing folder or file (such as a raw feed) as its first segment
 without copying it.  Old folders stay readable, so a refused or failed write
 never damages the previous state.
 
-The store keeps, per run, which segments make up each table, registers every
-table as a temporary view under its name, and re-registers the views that
-depend on a table whenever that table changes.
+The store keeps which segments make up each table, writes that list (with
+the schema) to a small manifest file each time a table changes so that a
+later run can reopen the store (``TableStore.open``), registers every table
+as a temporary view under its name, and re-registers the views that depend
+on a table whenever that table changes.
 """
 
 from __future__ import annotations
 
+import json
+import time
 import uuid
 from dataclasses import dataclass, field
 from typing import Callable
@@ -26,6 +30,9 @@ from pyspark.sql import types as T
 from paytables.session import store_root
 
 
+MANIFESTS = "_manifests"
+
+
 class WriteRefused(RuntimeError):
     """A checked write found violations and wrote nothing."""
 
@@ -60,7 +67,64 @@ class TableStore:
     def _new_folder(self, name: str) -> str:
         return f"{self.root}/{name}/v-{uuid.uuid4().hex[:12]}"
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> "TableStore":
+        """Reopen a store from the manifests its earlier runs wrote.
+
+        Every publication of a table writes a small manifest (its segments
+        and schema) under ``<root>/_manifests``; the latest one per table
+        wins.  Views are not persisted and must be defined again.
+        """
+        store = cls(spark, root.rstrip("/"))
+        folder = f"{store.root}/{MANIFESTS}"
+        fs, path = store._fs(folder)
+        if not fs.exists(path):
+            return store
+        latest: dict[str, str] = {}
+        for status in fs.listStatus(path):
+            file_name = str(status.getPath().getName())
+            if file_name.endswith(".json"):
+                table = file_name.rsplit("-", 1)[0]
+                if file_name > latest.get(table, ""):
+                    latest[table] = file_name
+        for table, file_name in sorted(latest.items()):
+            manifest = json.loads(store._read_text(f"{folder}/{file_name}"))
+            store.segments[table] = list(manifest["segments"])
+            store.schemas[table] = T.StructType.fromJson(manifest["schema"])
+            store.read(table).createOrReplaceTempView(table)
+        return store
+
+    def _fs(self, path: str):
+        sc = self.spark.sparkContext
+        hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()), hadoop_path
+
+    def _read_text(self, path: str) -> str:
+        fs, hadoop_path = self._fs(path)
+        stream = fs.open(hadoop_path)
+        try:
+            data = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
+        finally:
+            stream.close()
+        return bytes(data).decode("utf-8")
+
+    def _write_manifest(self, name: str) -> None:
+        """Record the table's current segments and schema for later runs.
+
+        Manifests are named by table and a time-ordered sequence and never
+        rewritten, so a reader sees either the old or the new state.
+        """
+        sequence = f"{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
+        fs, path = self._fs(f"{self.root}/{MANIFESTS}/{name}-{sequence}.json")
+        body = json.dumps({"segments": self.segments[name], "schema": self.schemas[name].jsonValue()})
+        out = fs.create(path, False)
+        try:
+            out.write(bytearray(body.encode("utf-8")))
+        finally:
+            out.close()
+
     def _published(self, name: str) -> None:
+        self._write_manifest(name)
         self.read(name).createOrReplaceTempView(name)
         for view in self.views.values():
             if name in view.tables and all(self.has(t) for t in view.tables):
