@@ -5,9 +5,10 @@ landing in it arrive as micro-batches.  Running totals are stateful
 aggregations kept in Spark's checkpointed state store and emitted in update
 mode into a keyed change log (see ``changelog``).  No watermark is set: a
 payment counts whatever its timestamp and however late it lands, so the
-state holds one entry per key (day, company, or company and day).  On a
-cluster, use the RocksDB state store provider so that state lives on local
-disk and in the checkpoint rather than on the executor heap.
+state holds one entry per key (day, company, or company and day).  The
+recommended session settings (``paytables.session``) select the RocksDB state
+store, so state lives on local disk and in the checkpoint rather than on the
+executor heap.
 
 Every job takes a checkpoint folder.  Restarting with the same folder
 resumes after the last committed micro-batch: the state and the source
