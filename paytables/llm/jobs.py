@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytables.llm import merge_dropout, packing, simhash, token_counts, token_files
+from paytables.llm import merge_dropout, packing, simhash, substring_dedup, token_counts, token_files
 from paytables.session import checkpoint_dir
 
 
@@ -90,3 +90,12 @@ def run_merge_dropout(spark: SparkSession, folder: str) -> DataFrame:
         F.crc32("ids").alias("ids_crc32"),
         F.crc32(F.col("text").cast("binary")).alias("decoded_crc32"),
     )
+
+
+def run_substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without passages repeated from earlier ones."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text", "n_chars")
+    cleaned = substring_dedup.remove_repeats(documents)
+    return cleaned.select(
+        "doc_id", "text", (F.col("n_chars") - F.length("text")).alias("removed_chars")
+    )
