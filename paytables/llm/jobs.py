@@ -12,7 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytables.llm import merge_dropout, packing, simhash, substring_dedup, token_counts, token_files
+from paytables.llm import merge_dropout, packing, perplexity, simhash, substring_dedup, token_counts
+from paytables.llm import token_files
 from paytables.session import checkpoint_dir
 
 
@@ -99,3 +100,9 @@ def run_substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select(
         "doc_id", "text", (F.col("n_chars") - F.length("text")).alias("removed_chars")
     )
+
+
+def run_quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document and whether it is kept."""
+    judged = perplexity.classify(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return judged.drop("version")
