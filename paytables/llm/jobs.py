@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytables.llm import merge_dropout, packing, perplexity, simhash, substring_dedup, token_counts
-from paytables.llm import token_files
+from paytables.llm import sharding, token_files
 from paytables.session import checkpoint_dir
 
 
@@ -106,3 +106,12 @@ def run_quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of every document and whether it is kept."""
     judged = perplexity.classify(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
     return judged.drop("version")
+
+
+def run_sharding(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in one of 24 shards of near-equal bytes."""
+    placed = sharding.assign_shards(_table(spark, folder, "documents"), shards=24)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
