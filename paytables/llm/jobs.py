@@ -12,8 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytables.llm import merge_dropout, packing, perplexity, simhash, substring_dedup, token_counts
-from paytables.llm import sharding, token_files
+from paytables.llm import embedding_dedup, merge_dropout, nearest, packing, perplexity, simhash
+from paytables.llm import sharding, substring_dedup, token_counts, token_files
 from paytables.session import checkpoint_dir
 
 
@@ -115,3 +115,14 @@ def run_sharding(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def run_embedding_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings with equal labels."""
+    return embedding_dedup.near_duplicates(_table(spark, folder, "embeddings"), cosine=0.93)
+
+
+def run_nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth embedding."""
+    embeddings = _table(spark, folder, "embeddings")
+    return nearest.nearest(embeddings, embeddings.where("vec_id % 20 = 0"), wanted=20)
