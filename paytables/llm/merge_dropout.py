@@ -28,6 +28,7 @@ from paytables.llm.tokens import ID_TYPE
 
 SPACE = "▁"
 CACHE_SIZE = 700_000  # distinct words that a worker keeps, over all variants
+WORD_LENGTH = 64
 _MIX, _WORD = 0x9E3779B97F4A7C15, 2**64 - 1  # multiplicative hashing, 64 bits
 _CHUNKS = re.compile(rf" *[^ {SPACE}\n]+| +|{SPACE}|\n")
 
@@ -40,7 +41,8 @@ class MergeDropout:
 
         processor = SentencePieceProcessor(model_proto=model)
         self._limit, self._seed = int(dropout * 2**64), seed
-        self._pieces: dict[str, tuple[float, int]] = {}  # piece: (-score, id)
+        self._costs: dict[str, float] = {}  # a merge's turn, the least first
+        self._ids: dict[str, int] = {}
         self._bytes: list[int] = [0] * 256
         self._texts: list[bytes] = []
         for i in range(processor.get_piece_size()):
@@ -50,43 +52,69 @@ class MergeDropout:
                 self._bytes[content[0]] = i
             elif not (processor.is_control(i) or processor.is_unknown(i)):
                 content = piece.replace(SPACE, " ").encode()
-                self._pieces[piece] = (-processor.get_score(i), i)
+                self._costs[piece], self._ids[piece] = -processor.get_score(i), i
             self._texts.append(content)
         self._words: dict[int, dict[str, bytes]] = {}
 
+    def _skips(self, key: int, left: int, right: int, stop: int) -> bool:
+        """Whether dropout skips the merge of chunk[left:right] and chunk[right:stop]."""
+        place = (key ^ (left << 40 | right << 20 | stop)) * _MIX & _WORD
+        return (place ^ place >> 32) * _MIX & _WORD < self._limit
+
     def _merge(self, chunk: str, variant: int) -> list[str]:
         """Segment one chunk by an agenda of merges, best score first."""
-        scores, pieces = self._pieces, list(chunk)
-        end = len(pieces)
         key = xxhash.xxh64_intdigest(chunk, self._seed ^ variant) if self._limit else 0
+        merge = self._merge_word if len(chunk) <= WORD_LENGTH else self._merge_long
+        return merge(chunk, key)
+
+    def _merge_word(self, chunk: str, key: int) -> list[str]:
+        """The agenda as a plain list, which is faster for few characters."""
+        cost, never = self._costs.get, float("inf")
+        starts = list(range(len(chunk) + 1))
+        agenda = [cost(chunk[i : i + 2], never) for i in range(len(chunk) - 1)]
+        while agenda and (best := min(agenda)) < never:
+            i = agenda.index(best)
+            left, right, stop = starts[i : i + 3]
+            if self._limit and self._skips(key, left, right, stop):
+                agenda[i] = never
+                continue
+            del starts[i + 1], agenda[i]
+            if i:
+                agenda[i - 1] = cost(chunk[starts[i - 1] : stop], never)
+            if i < len(agenda):
+                agenda[i] = cost(chunk[left : starts[i + 2]], never)
+        return [chunk[low:high] for low, high in zip(starts, starts[1:])]
+
+    def _merge_long(self, chunk: str, key: int) -> list[str]:
+        """The agenda as a heap, for text without spaces."""
+        cost, pieces = self._costs.get, list(chunk)
+        end = len(pieces)
         before, after = list(range(-1, end - 1)), list(range(1, end + 1))
         agenda = []
         for i in range(end - 1):
-            found = scores.get(chunk[i : i + 2])
-            if found:
-                agenda.append((found[0], i, i + 1, i + 2))
+            found = cost(chunk[i : i + 2])
+            if found is not None:
+                agenda.append((found, i, i + 1, i + 2))
         heapq.heapify(agenda)
         while agenda:
             _, left, right, stop = heapq.heappop(agenda)
             # A candidate is stale once either of its pieces has changed.
             if not pieces[left] or after[left] != right or not pieces[right] or after[right] != stop:
                 continue
-            if self._limit:
-                place = (key ^ (left << 40 | right << 20 | stop)) * _MIX & _WORD
-                if (place ^ place >> 32) * _MIX & _WORD < self._limit:
-                    continue
+            if self._limit and self._skips(key, left, right, stop):
+                continue
             pieces[left], pieces[right] = chunk[left:stop], ""
             after[left] = stop
             if stop < end:
                 before[stop] = left
-                found = scores.get(chunk[left : after[stop]])
-                if found:
-                    heapq.heappush(agenda, (found[0], left, stop, after[stop]))
+                found = cost(chunk[left : after[stop]])
+                if found is not None:
+                    heapq.heappush(agenda, (found, left, stop, after[stop]))
             previous = before[left]
             if previous >= 0:
-                found = scores.get(chunk[previous:stop])
-                if found:
-                    heapq.heappush(agenda, (found[0], previous, left, stop))
+                found = cost(chunk[previous:stop])
+                if found is not None:
+                    heapq.heappush(agenda, (found, previous, left, stop))
         return [piece for piece in pieces if piece]
 
     def _encode_word(self, word: str, variant: int) -> bytes:
@@ -95,23 +123,23 @@ class MergeDropout:
         return b"".join([self._encode_chunk(chunk, variant) for chunk in chunks])
 
     def _encode_chunk(self, chunk: str, variant: int) -> bytes:
-        ids: list[int] = []
         # A space mark that the text itself holds is written as bytes, else it
         # would decode to a space.
+        known = {} if chunk == SPACE else self._ids
         merged = [SPACE] if chunk == SPACE else self._merge(chunk.replace(" ", SPACE), variant)
+        ids: list[int] = []
         for piece in merged:
-            found = None if chunk == SPACE else self._pieces.get(piece)
-            if found:
-                ids.append(found[1])
+            if piece in known:
+                ids.append(known[piece])
             else:
                 ids.extend(self._bytes[b] for b in piece.encode())
-        return np.array(ids, dtype=ID_TYPE).tobytes()
+        return b"".join([i.to_bytes(4, "little") for i in ids])
 
     def encode(self, text: str | None, variant: int = 0) -> bytes:
         """Little-endian unsigned 32-bit ids; a null or empty text has none."""
         if not text:
             return b""
-        if SPACE in text or text[0] == "\n" or text[-1] == " " or "  " in text or " \n" in text:
+        if text[0] in " \n" or text[-1] == " " or any(x in text for x in (SPACE, "  ", " \n")):
             chunks = _CHUNKS.findall(" " + text)
             return b"".join([self._encode_chunk(chunk, variant) for chunk in chunks])
         known = self._words.setdefault(variant, {})
@@ -144,7 +172,7 @@ def _codec(model: bytes, dropout: float, seed: int) -> MergeDropout:
 
 
 def encode_documents(
-    documents: DataFrame, model: bytes, dropout: float = 0.1, seed: int = 0, variants: int = 4
+    documents: DataFrame, model: bytes, dropout: float = 0.1, seed: int = 0, variants: int = 2
 ) -> DataFrame:
     """doc_id and ids (little-endian unsigned 32-bit) of every row.
 
