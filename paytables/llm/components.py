@@ -2,57 +2,67 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytables.session import checkpoint_dir
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """rows written to the shared folder and read back.
+
+    This cuts lineage as a checkpoint does.  Spark also learns the true size,
+    where a checkpoint passes on an estimate that grows with every join.
+    """
+    spark = rows.sparkSession
+    path = f"{checkpoint_dir(spark)}/components-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """node and component (its smallest node) for every node of a link.
 
-    links has bigint columns a and b.  In each round every node points at its
-    smallest neighbour and the links are redrawn between the nodes pointed at,
-    until none is left; at least half of the linked nodes drop out each time.
+    links has bigint columns a and b.  In each round every node points at the
+    first of itself and its neighbours, in an order by hash, and the links are
+    redrawn between the nodes pointed at, until none is left.  The order keeps
+    chains of pointers short, so a good part of the nodes drops out each time.
 
-    A node with very many links fills one key of the joins.  The pointers are
-    read back from a checkpoint, so that Spark sees two plain inputs and can
-    split such a key over several tasks.
+    A node with very many links fills one key of the joins.  Both inputs are
+    tables read back, so Spark can split such a key over several tasks.
     """
-    checkpoint_dir(links.sparkSession)
-    links = links.where(F.col("a") != F.col("b")).select("a", "b").distinct().checkpoint()
+    links = stored(links.where(F.col("a") != F.col("b")).select("a", "b").distinct())
     rounds = []
     while not links.isEmpty():
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        pointers = (
-            both.groupBy(F.col("a").alias("node"))
-            .agg(F.min("b").alias("smallest"))
-            .select("node", F.least("node", "smallest").alias("component"))
-            .checkpoint()
+        first = F.least(
+            F.min(F.struct(F.xxhash64("b"), "b")), F.first(F.struct(F.xxhash64("a"), F.col("a").alias("b")))
+        )
+        pointers = stored(
+            both.groupBy("a").agg(first["b"].alias("goal")).select(F.col("a").alias("node"), "goal")
         )
         rounds.append(pointers)
         for end in ("a", "b"):
-            pointed = pointers.select(
-                F.col("node").alias(end), F.col("component").alias(f"new_{end}")
-            )
+            pointed = pointers.select(F.col("node").alias(end), F.col("goal").alias(f"new_{end}"))
             links = links.join(pointed, end)
-        links = (
+        links = stored(
             links.select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
             .where(F.col("a") != F.col("b"))
             .distinct()
-            .checkpoint()
         )
     if not rounds:
         return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     found, *later = rounds
     for pointers in later:
-        onward = pointers.select(
-            F.col("node").alias("component"), F.col("component").alias("onward")
-        )
-        found = found.join(onward, "component", "left").select(
-            "node", F.coalesce("onward", "component").alias("component")
+        onward = pointers.select(F.col("node").alias("goal"), F.col("goal").alias("onward"))
+        found = found.join(onward, "goal", "left").select(
+            "node", F.coalesce("onward", "goal").alias("goal")
         )
-    return found
+    found = stored(found)
+    smallest = stored(found.groupBy("goal").agg(F.min("node").alias("component")))
+    return found.join(smallest, "goal").select("node", "component")
 
 
 def split_large_groups(rows: DataFrame, keys: list[str], row_id: str, limit: int) -> DataFrame:

@@ -210,15 +210,17 @@ class _Frequent:
 
 def _frequent(model: Model) -> _Frequent:
     """The table of the most frequent sequences, at most MAX_FREQUENT."""
-    size = F.floor(F.log2("n")).alias("size")
-    sizes = model.counts.groupBy(size).count().orderBy(F.desc("size")).collect()  # at most 64
-    room, least = MAX_FREQUENT, 63
+    size = F.floor(F.log2("n") * 16)
+    sizes = (
+        model.counts.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect()
+    )  # at most 1,024
+    room, least = MAX_FREQUENT, 1_024
     for row in sizes:
         room -= row["count"]
         if room < 0:
             break
         least = row["size"]
-    found = model.score(model.counts.where(F.col("n") >= 2**least).select("sequence")).toArrow()
+    found = model.score(model.counts.where(size >= least).select("sequence")).toArrow()
     return _Frequent(found.column("sequence").to_numpy(), found.column("score").to_numpy())
 
 
@@ -232,7 +234,8 @@ def _scored_by_table(documents: DataFrame, frequent: _Frequent) -> DataFrame:
             texts = [(text.as_py() or "").encode() for text in batch.column("text")]
             sizes = np.array([len(text) for text in texts], dtype=np.int64)
             sums = np.zeros(len(texts))
-            left: list[np.ndarray] = [np.empty(0, dtype=np.int64)] * len(texts)
+            nothing = np.empty(0, dtype=np.int64)
+            left, times = [nothing] * len(texts), [nothing] * len(texts)
             low = 0
             while low < len(texts):
                 high, held = low, 0
@@ -247,22 +250,23 @@ def _scored_by_table(documents: DataFrame, frequent: _Frequent) -> DataFrame:
                     sums[low + i] = scores[starts[i] : ends[i]].sum()
                 for i in np.unique(np.searchsorted(starts, other, side="right") - 1):
                     mine = other[np.searchsorted(other, starts[i]) : np.searchsorted(other, ends[i])]
-                    left[low + i] = keys[mine]
+                    left[low + i], times[low + i] = np.unique(keys[mine], return_counts=True)
                 low = high
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(row + np.arange(len(texts))),
                     *[batch.column(c) for c in ("doc_id", "lang", "version")],
-                    pa.array(sizes), pa.array(sums), pa.array(left, pa.list_(pa.int64())),
+                    pa.array(sizes), pa.array(sums),
+                    *[pa.array(lists, pa.list_(pa.int64())) for lists in (left, times)],
                 ],
-                names=["row", "doc_id", "lang", "version", "size", "score", "left"],
+                names=["row", "doc_id", "lang", "version", "size", "score", "left", "times"],
             )
             row += len(texts)
 
     return documents.select("doc_id", "lang", "text", text_version().alias("version")).mapInArrow(
         scored,
         "row bigint, doc_id bigint, lang string, version bigint, size bigint, score double, "
-        "left array<bigint>",
+        "left array<bigint>, times array<bigint>",
     )
 
 
@@ -275,8 +279,9 @@ def perplexities(documents: DataFrame, model: Model) -> DataFrame:
     """doc_id, lang, version and perplexity of every row; null without text."""
     # Numbers its rows, so it must not be computed twice.
     rows = _scored_by_table(documents, _frequent(model)).checkpoint()
-    left = rows.select("row", F.explode("left").alias("sequence"))
-    left = left.groupBy("row", "sequence").agg(F.count(F.lit(1)).alias("times"))
+    left = rows.select("row", F.explode(F.arrays_zip("left", "times")).alias("pair")).select(
+        "row", F.col("pair.left").alias("sequence"), F.col("pair.times").alias("times")
+    )
     scores = model.score(left.select("sequence").distinct()).checkpoint()
     joined = (
         left.join(scores, "sequence").groupBy("row")

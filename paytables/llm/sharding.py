@@ -54,13 +54,14 @@ def assign_shards(documents: DataFrame, shards: int) -> DataFrame:
         F.crc32("text").alias("text_crc32"),
         F.xxhash64("text").alias("group"),
     ).checkpoint()
-    part_rows = CELL_ROWS // shards // 8
+    count = rows.count()
+    cells = -(-count // CELL_ROWS) or 1
+    part_rows = max(1, count // cells // shards // 8)
     frequent = (
         rows.groupBy("group").count().where(F.col("count") > part_rows)
         .select("group", F.ceil(F.col("count") / part_rows).alias("parts"))
         .checkpoint()
     )
-    cells = -(-rows.count() // CELL_ROWS) or 1
     part = F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1))).alias("part")
     dealt = rows.join(frequent, "group", "left").select(*rows.columns, part)
     dealt = dealt.withColumn("cell", F.pmod(F.xxhash64("group", "part"), F.lit(cells)))

@@ -114,6 +114,8 @@ def without_repeats(text: str, repeated: np.ndarray, min_bytes: int) -> str:
             last = stretch.rsplit(None, 1)
             if len(last) == 2 and not stretch[-1:].isspace():
                 high -= len(last[1])
+        if low and high < len(content) and not content[high : high + 1].isspace():
+            low += not content[low - 1 : low].isspace()  # keep the words apart
         if high > low:
             kept.append(content[at:low])
             at = high
