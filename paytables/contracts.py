@@ -140,6 +140,8 @@ CARD_BATCH = TableContract(
     widths=CARD_WIDTHS,
 )
 
+COMPANY_BATCH = TableContract(name="company_batch", schema=COMPANY.schema, key="id", required=("id",))
+
 # The user table after the schema upgrade: renamed, integer key, renamed email.
 DATA_USER_SCHEMA = T.StructType(
     [
@@ -162,6 +164,7 @@ CONTRACTS: Mapping[str, TableContract] = MappingProxyType(
             PAYMENT_CANCEL,
             PAYMENT_BATCH,
             CARD_BATCH,
+            COMPANY_BATCH,
         )
     }
 )

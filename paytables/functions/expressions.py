@@ -102,7 +102,7 @@ def fold_text_py(text: str | None) -> str | None:
     if text is None:
         return None
     decomposed = unicodedata.normalize("NFD", text)
-    stripped = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+    stripped = "".join(ch for ch in decomposed if not unicodedata.category(ch).startswith("M"))
     return stripped.casefold()
 
 
@@ -110,3 +110,7 @@ def fold_text_py(text: str | None) -> str | None:
 def fold_text(texts: pd.Series) -> pd.Series:
     """Vectorised fold_text_py; Spark has no built-in full case folding."""
     return texts.map(fold_text_py, na_action="ignore")
+
+
+# Spark moves no such function past a distinct() or to the other side of a join.
+fold_text = fold_text.asNondeterministic()

@@ -32,11 +32,22 @@ def key_agreement(df: DataFrame, key: str) -> DataFrame:
     )
 
 
+def repeated_keys(df: DataFrame, key: str) -> DataFrame:
+    """Keys held by two or more rows; only the keys are shuffled to find them."""
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(key)
+
+
 def split_conflicts(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """(clean, conflicting keys): one row per key whose rows agree, and the keys
-    whose rows differ (column ``key``'s name kept)."""
-    agreement = key_agreement(df, key)
-    clean = agreement.where(F.col("agrees")).select("row.*")
+    whose rows differ (column ``key``'s name kept).
+
+    Rows are compared only for the few keys that repeat; the rest pass through.
+    Rows without a key pass through as well: they identify nothing to compare.
+    """
+    repeated = repeated_keys(df, key)
+    agreement = key_agreement(df.join(repeated, key, "left_semi"), key)
+    agreeing = agreement.where(F.col("agrees")).select("row.*")
+    clean = df.join(repeated, key, "left_anti").unionByName(agreeing)
     conflicting = agreement.where(~F.col("agrees")).select(key)
     return clean, conflicting
 

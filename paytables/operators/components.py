@@ -6,7 +6,8 @@ aggregation and one join over the edge list, and the number of rounds grows
 with the logarithm of the component size rather than its diameter.  A hub
 joined to a third of all nodes is handled by partial aggregation (the
 minimum neighbour of each node) and by AQE's split of skewed join
-partitions; no node's neighbour list is ever collected.
+partitions, for which the minima are read back from a checkpoint; no node's
+neighbour list is ever collected.
 
 Each round's edges are checkpointed to the session's checkpoint folder, so
 lineage stays short and a lost executor recomputes one round, not all.
@@ -44,7 +45,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every larger neighbour of u to the smallest node around u."""
     d = _both_ways(edges)
-    m = d.groupBy("u").agg(F.min("v").alias("m"))
+    m = d.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
     larger = d.where(F.col("v") > F.col("u"))
     # Repeated edges are left for the small star, which removes them in its
     # own final pass, saving one shuffle per round.
@@ -56,7 +57,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect u and its smaller neighbours to the smallest of them."""
     smaller = _both_ways(edges).where(F.col("v") < F.col("u"))
-    m = smaller.groupBy("u").agg(F.min("v").alias("m"))
+    m = smaller.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
     out = smaller.join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
     out = out.unionByName(m.select(F.col("u").alias("a"), F.col("m").alias("b")))
     return _normalise(out)

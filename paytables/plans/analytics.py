@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from paytables.contracts import TOTAL
 from paytables.functions import parse_mdy
 from paytables.operators.rollups import company_totals, recombine, with_company
+from paytables.session import checkpoint_dir
 from paytables.sources import read_tables
 
 
@@ -39,11 +40,12 @@ def company_first_last_sale(payment: DataFrame) -> DataFrame:
 def amount_outliers_by_company(payment: DataFrame, z: float = 3.0) -> DataFrame:
     """Payments whose amount exceeds their company's mean by z deviations.
 
-    The statistics are one aggregate row per company; the payments are then
-    joined to them.  That join streams the payments past one row per
-    company, which AQE broadcasts when small and otherwise splits where
-    one company is hot.
+    The statistics are one aggregate row per company, payments without a
+    company being one group.  They are read back from a checkpoint: Spark can
+    split a hot company in a join of two plain inputs, but not in one with an
+    aggregate.
     """
+    checkpoint_dir(payment.sparkSession)
     sums = (
         payment.where(F.col("amount").isNotNull())
         .groupBy("company_id")
@@ -63,9 +65,9 @@ def amount_outliers_by_company(payment: DataFrame, z: float = 3.0) -> DataFrame:
         "n",
         (cents / (F.col("n").cast("double") * 100.0)).alias("company_mean"),
         "company_stddev",
-    )
+    ).withColumnRenamed("company_id", "stats_company_id").checkpoint()
     rows = payment.select("id", "company_id", "amount").where(F.col("amount").isNotNull())
-    joined = rows.join(stats, "company_id")
+    joined = rows.join(stats, F.col("company_id").eqNullSafe(F.col("stats_company_id")))
     return joined.where(
         F.col("amount").cast("double") > F.col("company_mean") + F.lit(z) * F.col("company_stddev")
     ).select("id", "company_id", "amount", "company_mean", "company_stddev")
@@ -289,7 +291,7 @@ WITH s AS (
          stddev_pop(CAST(amount AS DOUBLE)) AS company_stddev, count(amount) AS n
   FROM payment GROUP BY company_id)
 SELECT p.id, p.company_id, p.amount, s.company_mean, s.company_stddev
-FROM payment p JOIN s ON p.company_id = s.company_id
+FROM payment p JOIN s ON p.company_id IS NOT DISTINCT FROM s.company_id
 WHERE s.n >= 2 AND CAST(p.amount AS DOUBLE) > s.company_mean + 3 * s.company_stddev
 """
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from paytables.contracts import CARD_COLUMNS, CARD_WIDTHS, PAYMENT_COLUMNS, UPGRADED_CARD_WIDTHS
 from paytables.functions import cvv_to_int, parse_mdy, user_id_to_int
 from paytables.operators import integrity, migrate
+from paytables.operators.changes import repeated_keys
 from paytables.plans.analytics import PARSED_CARD_SQL
 from paytables.sources import read_tables
 
@@ -45,10 +46,11 @@ def user_fk_violations(payment: DataFrame, card_user: DataFrame) -> DataFrame:
 def payment_duplicate_keys(payment: DataFrame) -> DataFrame:
     """Ids held by two or more rows, with their row and distinct-row counts.
 
-    Exact repeats collapse in the first grouping (on all columns, NULLs
-    equal); the second counts rows and distinct rows per id.
+    Whole rows are compared (NULLs equal) only for the ids that repeat.
     """
-    distinct_rows = payment.groupBy(*PAYMENT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    repeated = repeated_keys(payment, "id")
+    distinct_rows = payment.where(F.col("id").isNotNull()).join(repeated, "id", "left_semi")
+    distinct_rows = distinct_rows.groupBy(*PAYMENT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     per_id = distinct_rows.groupBy("id").agg(
         F.sum("n").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows")
     )
@@ -128,6 +130,26 @@ def coordinate_range_audit(payment: DataFrame) -> DataFrame:
     )
 
 
+# The phone formats that contact data may have; the whole text must match.
+PHONE_FORMATS = (
+    r"0[0-9] [0-9]{3} [0-9]{3} [0-9]{2}",
+    r"\+[0-9]{2} [0-9]{8}",
+    r"0[0-9]{2}-[0-9]{3}-[0-9]{4}",
+)
+
+
+def company_phone_formats(company: DataFrame, company_batch: DataFrame) -> DataFrame:
+    """Companies, loaded or waiting, whose phone is in no accepted format.
+
+    Surrounding space, other dashes or digits and line ends count as errors;
+    a NULL phone is no wrong one.
+    """
+    columns = ("id", "company_name", "phone", "country")
+    accepted = F.col("phone").rlike(rf"\A(?:{'|'.join(PHONE_FORMATS)})\z")
+    rows = company.select(*columns).unionByName(company_batch.select(*columns))
+    return rows.where(F.col("phone").isNotNull() & ~accepted)
+
+
 def _holders(df: DataFrame, value: str, key: str, count_name: str, ids_name: str) -> DataFrame:
     """Values held by two or more rows, with the sorted keys holding them.
 
@@ -182,16 +204,20 @@ def cards_without_payments(credit_card: DataFrame, payment: DataFrame) -> DataFr
 
 
 def shared_user_emails(card_user: DataFrame) -> DataFrame:
-    """Emails held by two or more users once case and outer space are ignored.
+    """Users whose email another user also has, once case and outer space are ignored.
+
+    One row per email and user, so that a placeholder address held by very
+    many users fills no single row.
 
     The user load accepts them, but a mailing keyed by address would merge
     those users.
     """
     normalized = F.lower(F.trim(F.col("email"), F.lit(OUTER_SPACE)))
     keyed = card_user.where(F.col("email").isNotNull()).select(
-        normalized.alias("normalized_email"), "id"
+        normalized.alias("normalized_email"), F.col("id").alias("user_id")
     )
-    return _holders(keyed, "normalized_email", "id", "user_count", "user_ids")
+    shared = repeated_keys(keyed, "normalized_email")
+    return keyed.join(shared, "normalized_email", "left_semi")
 
 
 def unmatched_cancel_requests(payment: DataFrame, payment_cancel: DataFrame) -> DataFrame:
@@ -280,6 +306,10 @@ def run_cards_without_payments(spark: SparkSession, root: str) -> DataFrame:
     return cards_without_payments(*read_tables(spark, root, "credit_card", "payment"))
 
 
+def run_company_phone_formats(spark: SparkSession, root: str) -> DataFrame:
+    return company_phone_formats(*read_tables(spark, root, "company", "company_batch"))
+
+
 def run_shared_user_emails(spark: SparkSession, root: str) -> DataFrame:
     return shared_user_emails(*read_tables(spark, root, "card_user"))
 
@@ -405,8 +435,9 @@ FROM s GROUP BY normalized_country HAVING count(DISTINCT country) > 1
 SHARED_USER_EMAILS_SQL = """
 SELECT lower(trim(email, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)))
          AS normalized_email,
-       count(*) AS user_count, list_sort(list(id)) AS user_ids
-FROM card_user WHERE email IS NOT NULL GROUP BY 1 HAVING count(*) > 1
+       id AS user_id
+FROM card_user WHERE email IS NOT NULL
+QUALIFY count(*) OVER (PARTITION BY normalized_email) > 1
 """
 
 UNMATCHED_CANCEL_REQUESTS_SQL = """

@@ -20,7 +20,6 @@ from paytables.contracts import CONTRACTS, PAYMENT_COLUMNS
 from paytables.functions import parse_mdy
 from paytables.operators import changes, integrity
 from paytables.plans import checks
-from paytables.session import checkpoint_dir
 from paytables.sources import TableStore, WriteRefused, adopt_tables
 
 
@@ -100,22 +99,20 @@ def onboard_cards(store: TableStore, feed: DataFrame, payment: DataFrame | None
     }
     if payment is not None:
         side["payment_card_orphans"] = checks.card_fk_violations(payment, store.read("credit_card"))
-    return LoadResult("credit_card", written, 0, side)
+    return LoadResult("credit_card", written, 0, store.keep_lists("card_onboarding", side))
 
 
 def load_payments(store: TableStore, feed: DataFrame) -> LoadResult:
     """Load the payment feed: one row per id, conflicting ids set aside.
 
     Exact repeats collapse; every row of an id whose rows differ goes to the
-    ``payment_quarantine`` table and none of them is loaded.  One
-    aggregation keyed by id finds both (see ``changes.key_agreement``); its
-    result is checkpointed to the shared folder so that both writes read it
-    instead of shuffling the whole feed twice.
+    ``payment_quarantine`` table and none of them is loaded.  Refused on a
+    NULL id.
     """
-    checkpoint_dir(store.spark)
-    agreement = changes.key_agreement(feed.select(*PAYMENT_COLUMNS), "id").checkpoint()
-    clean = agreement.where(F.col("agrees")).select("row.*")
-    conflicting = agreement.where(~F.col("agrees")).select("id")
+    nulls = integrity.null_counts(feed, "payment", ("id",)).where(F.col("null_count") > 0)
+    if not nulls.isEmpty():
+        raise WriteRefused("transaction", "NULL in a required column", nulls)
+    clean, conflicting = changes.split_conflicts(feed.select(*PAYMENT_COLUMNS), "id")
     written = store.overwrite("transaction", clean)
     set_aside = store.overwrite("payment_quarantine", changes.rows_of_keys(feed, conflicting, "id"))
     return LoadResult("transaction", written, set_aside)
@@ -168,6 +165,7 @@ def full_refresh(store: TableStore) -> tuple[list[LoadResult], dict[str, DataFra
         side["unknown_card"] = checks.card_fk_violations(tx, store.read("credit_card"))
         side["unknown_company"] = checks.company_fk_violations(tx, store.read("company"))
         side["unknown_user"] = checks.user_fk_violations(tx, store.read("user"))
+        side = store.keep_lists("full_refresh", side)
         define_views(store, fact="transaction", users="user")
     return results, side
 

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paytables.contracts import CARD_WIDTHS, DATA_USER_SCHEMA, PAYMENT_COLUMNS, TOTAL
-from paytables.functions import user_id_to_int
+from paytables.functions import calendar_days_filter, user_id_to_int
 from paytables.operators import changes, integrity, migrate
 from paytables.plans import checks
 from paytables.plans.analytics import PARSED_CARD_SQL
+from paytables.session import checkpoint_dir
 from paytables.sources import TableStore, WriteRefused, adopt_tables
 
 DEFAULT_CARD_ID = "CcU-1042"
@@ -55,9 +56,10 @@ def card_migration(store: TableStore, table: str = "credit_card") -> ChangeResul
     # written; the new folder is published only if none fails.
     flagged = migrate.migrate(cards.withColumn("__blocked", migrate.blocked_flag(steps)), steps, table)
     written, blocked = store.overwrite_unless(table, flagged, "__blocked")
+    lists = store.keep_lists("card_migration", {"violations": violations})
     if blocked:
-        return ChangeResult(migrated, {"violations": violations}, {"written": 0, "blocked": blocked})
-    return ChangeResult(store.read(table), {"violations": violations}, {"written": written})
+        return ChangeResult(migrated, lists, {"written": 0, "blocked": blocked})
+    return ChangeResult(store.read(table), lists, {"written": written})
 
 
 def card_pan_drop(store: TableStore, table: str = "credit_card") -> ChangeResult:
@@ -99,7 +101,8 @@ def card_iban_correction(
         lambda rows: changes.update_by_key(rows, latest, "id", "card_id", {"iban": "iban"}),
     )
     counts = {"segments_rewritten": len(touched), "read": read, "written": written}
-    return ChangeResult(store.read(table), {"unknown_cards": unknown}, counts)
+    lists = store.keep_lists("card_iban_correction", {"unknown_cards": unknown})
+    return ChangeResult(store.read(table), lists, counts)
 
 
 # ---- payments -----------------------------------------------------------------
@@ -128,7 +131,7 @@ def payment_delete_requests(
     )
     return ChangeResult(
         store.read(table),
-        {"unmatched_requests": unmatched},
+        store.keep_lists("payment_delete_requests", {"unmatched_requests": unmatched}),
         {
             "segments_rewritten": len(touched),
             "read": read,
@@ -177,6 +180,7 @@ def record_transactions(
     accepted = clean.join(existing, "id", "left_anti").join(
         unknown_card.select("id"), "id", "left_anti"
     )
+    checkpoint_dir(store.spark)
     accepted = accepted.checkpoint()
 
     cards_added = store.append("credit_card", fresh.select(*cards.columns))
@@ -195,7 +199,7 @@ def record_transactions(
         "company_link": checks.company_fk_violations(accepted, store.read("company")),
     }
     counts = {"cards": cards_added, "companies": companies_added, "transactions": tx_added}
-    return ChangeResult(accepted, side, counts)
+    return ChangeResult(accepted, store.keep_lists("record_transactions", side), counts)
 
 
 def payment_upsert(
@@ -215,8 +219,16 @@ def payment_upsert(
     """
     if keyed:
         return _keyed_upsert(store, batch, table)
-    base, base_conflicts = changes.split_conflicts(store.read(table).select(*PAYMENT_COLUMNS), "id")
+    before = store.read(table).select(*PAYMENT_COLUMNS)
+    base, base_conflicts = changes.split_conflicts(before, "id")
     new, new_conflicts = _batch_split(store.read(batch))
+    quarantine = store.keep_lists(
+        "payment_upsert",
+        {
+            "base_conflicts": changes.rows_of_keys(before, base_conflicts, "id"),
+            "batch_conflicts": changes.rows_of_keys(store.read(batch), new_conflicts, "id"),
+        },
+    )
     # Counted during the one write: rows of the base, and base rows the
     # batch does not replace.  Updated = base - kept; inserted = batch - updated.
     base_seen = Observation(f"upsert_base_{uuid.uuid4().hex[:8]}")
@@ -231,13 +243,14 @@ def payment_upsert(
     n_updated = n_base - n_kept
     return ChangeResult(
         store.read(table),
-        {"base_conflicts": base_conflicts, "batch_conflicts": new_conflicts},
+        quarantine,
         {"written": written, "updated": n_updated, "inserted": written - n_kept - n_updated},
     )
 
 
 def _keyed_upsert(store: TableStore, batch: str, table: str) -> ChangeResult:
     new, new_conflicts = _batch_split(store.read(batch))
+    checkpoint_dir(store.spark)
     new = new.checkpoint()
     touched = store.segments_holding(table, "id", new.select("id"))
     read, kept = store.rewrite_segments(
@@ -247,7 +260,10 @@ def _keyed_upsert(store: TableStore, batch: str, table: str) -> ChangeResult:
     updated = read - kept
     return ChangeResult(
         store.read(table),
-        {"batch_conflicts": new_conflicts},
+        store.keep_lists(
+            "payment_upsert",
+            {"batch_conflicts": changes.rows_of_keys(store.read(batch), new_conflicts, "id")},
+        ),
         {"segments_rewritten": len(touched), "updated": updated, "inserted": appended - updated},
     )
 
@@ -292,33 +308,33 @@ def payment_by_day_export(
 ) -> tuple[DataFrame, str]:
     """Write the payments as one folder per calendar day.
 
-    Dynamic partition overwrite replaces only the days present in what is
-    written, so rerunning for some days (``days``) leaves the other folders
-    alone.  NULL times share the default-partition folder.  Returns the
-    table read back and its folder.
-
-    The rows are range-partitioned on (day, id): every task receives a
-    contiguous, evenly sized slice of days, so it writes a file for each of
-    few days, and a day too large for one task is split across several by
-    id instead of funnelling into one writer.  The slice count is fixed
-    (the larger of the cluster's cores and the shuffle partitions) so that
-    adaptive coalescing cannot fold small inputs into a single writer.
+    Rerunning for some days (``days``) reads and replaces only those days; a
+    day whose payments are all gone becomes empty.  NULL times share the
+    default-partition folder, which None among the days stands for.  Returns
+    the table read back and its folder.
+
+    The rows are rebalanced by day: Spark joins small days into one task and
+    splits a large one over several, by the sizes it has measured.
     """
     spark = store.spark
-    payment = store.read(table).withColumn("day", F.to_date("timestamp"))
+    payment = store.read(table)
     if days is not None:
-        payment = payment.where(F.col("day").isin(*days))
+        wanted = calendar_days_filter(F.col("timestamp"), [day for day in days if day is not None])
+        payment = payment.where(wanted | F.col("timestamp").isNull() if None in days else wanted)
+    payment = payment.withColumn("day", F.to_date("timestamp"))
     target = path or f"{store.root}/payment_by_day"
     # A full export replaces the whole folder; only a rerun for some days
     # needs dynamic overwrite, which stages every day folder and renames it.
-    slices = max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
-    ranged = payment.repartitionByRange(slices, "day", "id")
-    writer = ranged.write.mode("overwrite").partitionBy("day")
+    writer = payment.hint("rebalance", "day").write.mode("overwrite").partitionBy("day")
     if days is not None:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(target)
+    if days is not None:
+        # Dynamic overwrite leaves out a day without rows, so it is emptied here.
+        left = {row.day for row in payment.select("day").distinct().collect()}  # at most the days asked for
+        for day in set(days) - left:
+            folder = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
+            payment.drop("day").limit(0).write.mode("overwrite").parquet(f"{target}/day={folder}")
     schema = T.StructType([*store.schemas[table].fields, T.StructField("day", T.DateType())])
     return spark.read.schema(schema).parquet(target), target
 
@@ -359,12 +375,13 @@ def user_backfill(store: TableStore, users: str = "data_user", table: str = "pay
     Running it again on its own result adds nothing.
     """
     payment = store.read(table)
+    checkpoint_dir(store.spark)
     added = user_backfill_rows(payment, store.read(users)).checkpoint()
     n = store.append(users, added)
     link = integrity.foreign_key_violations(
         payment, "user_id", store.read(users).select(F.col("id").cast("bigint")), "id"
     )
-    return ChangeResult(added, {"user_link": link}, {"added": n})
+    return ChangeResult(added, store.keep_lists("user_backfill", {"user_link": link}), {"added": n})
 
 
 def schema_upgrade(store: TableStore) -> ChangeResult:
@@ -390,9 +407,11 @@ def schema_upgrade(store: TableStore) -> ChangeResult:
     card_key_width = migrate.migration_violations(
         store.read("payment"), "id", [migrate.resize("credit_card_id", CARD_WIDTHS["id"])], "payment"
     )
-    side = {
+    lists = {
         "payment_card_key_width": card_key_width,
         "user_id_violations": checks.user_id_retype_violations(card_user),
+    }
+    side = store.keep_lists("schema_upgrade", lists) | {
         "card_violations": cards.side["violations"],
         "user_link": backfill.side["user_link"],
         "backfilled": backfill.table,

@@ -14,24 +14,24 @@ from pyspark.sql import functions as F
 
 from paytables.sources import read_tables
 
-# Relative standard deviation of the distinct-user estimate.  0.01 gives
-# 2^14 registers per company (about 13 KiB of aggregation buffer; Spark falls
-# back to sort-based aggregation when a task holds too many companies) and
-# keeps every estimate more than six deviations inside a 5% error band.
-USER_COUNT_RSD = 0.01
+# 2^14 registers per company at most keep every estimate more than five
+# deviations inside a 5% error band; the sketch of a company with few users
+# starts small.
+USER_SKETCH_LOG_SIZE = 14
 # Rank accuracy of the quantile sketch: ranks are off by at most n / accuracy,
 # a tenth of the 1% band allowed, while keeping each sketch a few KiB.
 QUANTILE_ACCURACY = 1_000
 DEFAULT_SHARE = 0.01
 
 
-def approx_users_per_company(payment: DataFrame, rsd: float = USER_COUNT_RSD) -> DataFrame:
+def approx_users_per_company(payment: DataFrame, log_size: int = USER_SKETCH_LOG_SIZE) -> DataFrame:
     """Estimated distinct non-NULL user ids per company id, as stored.
 
     A company whose user ids are all NULL gets exactly 0.
     """
     return payment.groupBy("company_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_user_count")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_size)), F.lit(0))
+        .cast("double").alias("approx_user_count")
     )
 
 

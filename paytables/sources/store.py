@@ -139,6 +139,12 @@ class TableStore:
         self.schemas[name] = T.StructType(list(schema.fields))
         self._published(name)
 
+    def keep_lists(self, job: str, lists: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Store what a job lists besides its result, as tables <job>_<list>."""
+        for name, rows in lists.items():
+            self.overwrite(f"{job}_{name}", rows)
+        return {name: self.read(f"{job}_{name}") for name in lists}
+
     def overwrite(
         self, name: str, df: DataFrame, partition_by: list[str] | None = None
     ) -> int:

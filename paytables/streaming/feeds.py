@@ -150,7 +150,12 @@ def row_digest(columns: list[str]) -> Column:
     canonical = []
     for c in columns:
         col = F.col(c)
-        canonical.append((col + F.lit(0.0)).alias(c) if c in ("lat", "longitude") else col.alias(c))
+        if c in ("lat", "longitude"):
+            col = col + F.lit(0.0)
+        elif c == "timestamp":
+            # As text it keeps its microseconds; JSON would cut it to milliseconds.
+            col = col.cast("string")
+        canonical.append(col.alias(c))
     return F.unhex(F.sha2(F.to_json(F.struct(*canonical), {"ignoreNullFields": "false"}), 256))
 
 
