@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -186,7 +187,7 @@ class _Frequent:
 
     def __init__(self, keys: np.ndarray, scores: np.ndarray):
         self._keys = np.full(2**SLOT_BITS, -1, dtype=np.int64)
-        self._scores = np.zeros(2**SLOT_BITS)
+        self._scores = np.zeros(2**SLOT_BITS, dtype=np.float32)
         slots = self._slots(keys)
         self._keys[slots], self._scores[slots] = keys, scores
         moved = np.flatnonzero(self._keys[slots] != keys)
@@ -200,7 +201,7 @@ class _Frequent:
     def look(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Scores, 0 where there is none, and the numbers of those without."""
         slots = self._slots(keys)
-        scores = self._scores[slots]
+        scores = self._scores[slots].astype(float)
         other = np.flatnonzero(self._keys[slots] != keys)
         at = np.searchsorted(self._moved, keys[other])
         found = self._moved[at] == keys[other]
@@ -224,34 +225,36 @@ def _frequent(model: Model) -> _Frequent:
     return _Frequent(found.column("sequence").to_numpy(), found.column("score").to_numpy())
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of about SLICE_BYTES of text, to bound a task's memory."""
+    if batch.num_rows:
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy()
+        turns = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES)) + 1
+        for low, high in zip([0, *turns], [*turns, batch.num_rows]):
+            yield batch.slice(low, high - low)
+
+
 def _scored_by_table(documents: DataFrame, frequent: _Frequent) -> DataFrame:
     """One row per document: the table's part of its score, and what is left to join."""
     shared = documents.sparkSession.sparkContext.broadcast(frequent)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
-        for batch in batches:
+        for batch in (part for whole in batches for part in _slices(whole)):
             texts = [(text.as_py() or "").encode() for text in batch.column("text")]
             sizes = np.array([len(text) for text in texts], dtype=np.int64)
-            sums = np.zeros(len(texts))
             nothing = np.empty(0, dtype=np.int64)
             left, times = [nothing] * len(texts), [nothing] * len(texts)
-            low = 0
-            while low < len(texts):
-                high, held = low, 0
-                while high < len(texts) and held < SLICE_BYTES:
-                    held += len(texts[high])
-                    high += 1
-                keys = sequences(b"".join([START + text for text in texts[low:high]]))
-                scores, other = shared.value.look(keys)
-                starts = np.cumsum(sizes[low:high] + len(START)) - sizes[low:high] - len(START)
-                ends = starts + sizes[low:high]
-                for i in np.flatnonzero(ends > starts):
-                    sums[low + i] = scores[starts[i] : ends[i]].sum()
-                for i in np.unique(np.searchsorted(starts, other, side="right") - 1):
-                    mine = other[np.searchsorted(other, starts[i]) : np.searchsorted(other, ends[i])]
-                    left[low + i], times[low + i] = np.unique(keys[mine], return_counts=True)
-                low = high
+            sums = np.zeros(len(texts))
+            keys = sequences(b"".join([START + text for text in texts]))
+            scores, other = shared.value.look(keys)
+            starts = np.cumsum(sizes + len(START)) - sizes - len(START)
+            ends = starts + sizes
+            for i in np.flatnonzero(sizes):
+                sums[i] = scores[starts[i] : ends[i]].sum()
+            for i in np.unique(np.searchsorted(starts, other, side="right") - 1):
+                mine = other[np.searchsorted(other, starts[i]) : np.searchsorted(other, ends[i])]
+                left[i], times[i] = np.unique(keys[mine], return_counts=True)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(row + np.arange(len(texts))),
