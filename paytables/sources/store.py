@@ -5,20 +5,16 @@ fresh folder and readers are pointed at it.  An append adds a new folder to
 the table's list of segments instead of rewriting what is there, so adding a
 batch to a very large table costs the size of the batch.  A table may also
 adopt an existing folder or file (such as a raw feed) as its first segment
-without copying it.  Old folders stay readable, so a refused or failed write
-never damages the previous state.
-
-The store keeps which segments make up each table, writes that list (with
-the schema) to a small manifest file each time a table changes so that a
-later run can reopen the store (``TableStore.open``), registers every table
-as a temporary view under its name, and re-registers the views that depend
-on a table whenever that table changes.
+without copying it.  Old folders stay readable until they are purged, so a
+refused or failed write never damages the previous state.
+
+The store keeps which segments make up each table, refuses changes that break
+a declared link between tables, and registers the views defined over its
+tables again whenever one of them changes.
 """
 
 from __future__ import annotations
 
-import json
-import time
 import uuid
 from dataclasses import dataclass, field
 from typing import Callable
@@ -27,12 +23,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paytables.operators.integrity import foreign_key_violations
 from paytables.session import store_root
 
 
-MANIFESTS = "_manifests"
-
-
 class WriteRefused(RuntimeError):
     """A checked write found violations and wrote nothing."""
 
@@ -50,6 +44,16 @@ class _View:
     build: Callable[..., DataFrame]
 
 
+@dataclass(frozen=True)
+class Link:
+    """Non-NULL values of table.column must be among the ids that keys(parent) gives."""
+
+    table: str
+    column: str
+    parent: str
+    keys: Callable[[DataFrame], DataFrame]
+
+
 @dataclass
 class TableStore:
     spark: SparkSession
@@ -57,6 +61,8 @@ class TableStore:
     segments: dict[str, list[str]] = field(default_factory=dict)
     schemas: dict[str, T.StructType] = field(default_factory=dict)
     views: dict[str, _View] = field(default_factory=dict)
+    links: list[Link] = field(default_factory=list)
+    made: dict[str, list[str]] = field(default_factory=dict)
 
     @classmethod
     def for_session(cls, spark: SparkSession, run_name: str | None = None) -> "TableStore":
@@ -65,79 +71,58 @@ class TableStore:
         return cls(spark, f"{store_root(spark)}/{run}")
 
     def _new_folder(self, name: str) -> str:
-        return f"{self.root}/{name}/v-{uuid.uuid4().hex[:12]}"
-
-    @classmethod
-    def open(cls, spark: SparkSession, root: str) -> "TableStore":
-        """Reopen a store from the manifests its earlier runs wrote.
-
-        Every publication of a table writes a small manifest (its segments
-        and schema) under ``<root>/_manifests``; the latest one per table
-        wins.  Views are not persisted and must be defined again.
-        """
-        store = cls(spark, root.rstrip("/"))
-        folder = f"{store.root}/{MANIFESTS}"
-        fs, path = store._fs(folder)
-        if not fs.exists(path):
-            return store
-        latest: dict[str, str] = {}
-        for status in fs.listStatus(path):
-            file_name = str(status.getPath().getName())
-            if file_name.endswith(".json"):
-                table = file_name.rsplit("-", 1)[0]
-                if file_name > latest.get(table, ""):
-                    latest[table] = file_name
-        for table, file_name in sorted(latest.items()):
-            manifest = json.loads(store._read_text(f"{folder}/{file_name}"))
-            store.segments[table] = list(manifest["segments"])
-            store.schemas[table] = T.StructType.fromJson(manifest["schema"])
-            store.read(table).createOrReplaceTempView(table)
-        return store
-
-    def _fs(self, path: str):
-        sc = self.spark.sparkContext
-        hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
-        return hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()), hadoop_path
-
-    def _read_text(self, path: str) -> str:
-        fs, hadoop_path = self._fs(path)
-        stream = fs.open(hadoop_path)
-        try:
-            data = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
-        finally:
-            stream.close()
-        return bytes(data).decode("utf-8")
-
-    def _write_manifest(self, name: str) -> None:
-        """Record the table's current segments and schema for later runs.
-
-        Manifests are named by table and a time-ordered sequence and never
-        rewritten, so a reader sees either the old or the new state.
-        """
-        sequence = f"{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
-        fs, path = self._fs(f"{self.root}/{MANIFESTS}/{name}-{sequence}.json")
-        body = json.dumps({"segments": self.segments[name], "schema": self.schemas[name].jsonValue()})
-        out = fs.create(path, False)
-        try:
-            out.write(bytearray(body.encode("utf-8")))
-        finally:
-            out.close()
-
-    def _published(self, name: str) -> None:
-        self._write_manifest(name)
-        self.read(name).createOrReplaceTempView(name)
+        path = f"{self.root}/{name}/v-{uuid.uuid4().hex[:12]}"
+        self.made.setdefault(name, []).append(path)
+        return path
+
+    def _publish(self, name: str, segments: list[str], schema: T.StructType) -> None:
+        """Make the segments the table's state, unless that breaks a declared link."""
+        old, old_schema = self.segments.get(name), self.schemas.get(name)
+        self.segments[name], self.schemas[name] = segments, schema
+        added = [path for path in segments if path not in (old or [])]
+        for link in self.links:
+            if name == link.table:
+                rows = self.spark.read.schema(schema).parquet(*added) if added else None
+            elif name == link.parent and not set(old or []) <= set(segments):
+                rows = self.read(link.table)
+            else:
+                continue  # parents were only added
+            if rows is not None and not self.broken_rows(link, rows).isEmpty():
+                del self.segments[name], self.schemas[name]
+                if old is not None:
+                    self.segments[name], self.schemas[name] = old, old_schema
+                self.purge(name, added)
+                raise WriteRefused(name, f"{link.table}.{link.column} would lack rows in {link.parent}")
         for view in self.views.values():
             if name in view.tables and all(self.has(t) for t in view.tables):
                 self._register(view)
 
+    def broken_rows(self, link: Link, rows: DataFrame | None = None) -> DataFrame:
+        """Rows of the link's table (or those given) whose key has no parent."""
+        rows = self.read(link.table) if rows is None else rows
+        return foreign_key_violations(rows, link.column, link.keys(self.read(link.parent)), "id")
+
+    def purge(self, name: str, folders: list[str] | None = None) -> int:
+        """Delete folders of table name that no table uses any more.
+
+        Only folders that this store made itself are deleted, never adopted
+        ones.  DataFrames read before the last change can no longer be used.
+        Returns how many folders were deleted.
+        """
+        used = {path for segments in self.segments.values() for path in segments}
+        mine = self.made.get(name, [])
+        unused = [path for path in mine if path not in used and (folders is None or path in folders)]
+        for path in unused:
+            self._remove_own_folder(path)
+        self.made[name] = [path for path in mine if path not in unused]
+        return len(unused)
+
     def _register(self, view: _View) -> None:
         view.build(*(self.read(t) for t in view.tables)).createOrReplaceTempView(view.name)
 
     def adopt(self, name: str, path: str, schema: T.StructType) -> None:
         """Make an existing Parquet file or folder the table's only segment."""
-        self.segments[name] = [path]
-        self.schemas[name] = T.StructType(list(schema.fields))
-        self._published(name)
+        self._publish(name, [path], T.StructType(list(schema.fields)))
 
     def keep_lists(self, job: str, lists: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Store what a job lists besides its result, as tables <job>_<list>."""
@@ -157,9 +142,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self.segments[name] = [path]
-        self.schemas[name] = df.schema
-        self._published(name)
+        self._publish(name, [path], df.schema)
         return int(observed.get["rows"])
 
     def overwrite_unless(self, name: str, df: DataFrame, blocked: str) -> tuple[int, int]:
@@ -181,11 +164,9 @@ class TableStore:
         counted.write.mode("errorifexists").parquet(path)
         rows, stopped = int(observed.get["rows"]), int(observed.get["blocked"])
         if stopped:
-            self._remove_own_folder(path)
+            self.purge(name, [path])
             return 0, stopped
-        self.segments[name] = [path]
-        self.schemas[name] = counted.schema
-        self._published(name)
+        self._publish(name, [path], counted.schema)
         return rows, 0
 
     def _remove_own_folder(self, path: str) -> None:
@@ -197,30 +178,21 @@ class TableStore:
     def segments_holding(self, name: str, key: str, keys: DataFrame) -> list[str]:
         """The segments of table name that hold a row whose key is in keys.
 
-        Only the key column and the file names are read; just the names of
-        the files holding a match reach the driver, at most one per file.
+        Only the key column and the file names are read; one name for each
+        segment with a match reaches the driver.
         """
-        matches = (
+        # The folder's name, or nothing in an adopted segment, of which there is one at most.
+        folder = F.regexp_extract("_metadata.file_path", r"/(v-[0-9a-f]{12})/[^/]*$", 1)
+        found = (
             self.read(name)
-            .select(F.col(key), F.col("_metadata.file_path").alias("file_path"))
+            .select(F.col(key), folder.alias("folder"))
             .join(keys.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_semi")
-            .select("file_path")
+            .select("folder")
             .distinct()
         )
-        uri = self.spark.sparkContext._jvm.java.net.URI
-        files = {str(uri(r.file_path).getPath()) for r in matches.collect()}
-        touched = []
-        for segment in self.segments[name]:
-            root = self._local_path(segment).rstrip("/")
-            if any(f == root or f.startswith(root + "/") for f in files):
-                touched.append(segment)
-        return touched
-
-    def _local_path(self, path: str) -> str:
-        sc = self.spark.sparkContext
-        hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration())
-        return str(fs.makeQualified(hadoop_path).toUri().getPath())
+        names = {row.folder for row in found.collect()}
+        made = self.made.get(name, [])
+        return [s for s in self.segments[name] if (s.rsplit("/", 1)[1] if s in made else "") in names]
 
     def rewrite_segments(
         self, name: str, touched: list[str], change: Callable[[DataFrame], DataFrame]
@@ -242,8 +214,8 @@ class TableStore:
         out.observe(written_seen, F.count(F.lit(1)).alias("rows")).write.mode(
             "errorifexists"
         ).parquet(path)
-        self.segments[name] = [s for s in self.segments[name] if s not in touched] + [path]
-        self._published(name)
+        kept = [s for s in self.segments[name] if s not in touched]
+        self._publish(name, [*kept, path], self.schemas[name])
         return int(read_seen.get["rows"]), int(written_seen.get["rows"])
 
     def append(self, name: str, df: DataFrame) -> int:
@@ -257,8 +229,7 @@ class TableStore:
         rows.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode(
             "errorifexists"
         ).parquet(path)
-        self.segments[name].append(path)
-        self._published(name)
+        self._publish(name, [*self.segments[name], path], schema)
         return int(observed.get["rows"])
 
     def read(self, name: str) -> DataFrame:

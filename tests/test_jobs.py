@@ -175,17 +175,3 @@ def test_day_export_reads_one_day_and_reruns_only_some_days(spark, tmp_path):
     table, _ = maintenance.payment_by_day_export(store, days=[d2.date()], path=target)
     got = sorted((r.id, r.day) for r in table.collect())
     assert got == [("t1", d1.date()), ("t3", None), ("t9", d2.date())]
-
-
-def test_store_reopens_from_its_manifests(spark, small, tmp_path):
-    payment, company = small
-    root = str(tmp_path / "store")
-    store = TableStore(spark, root)
-    store.overwrite("company", company)
-    store.overwrite("payment", payment)
-    store.append("payment", _payments(spark, [("t9", "c1", "b-1", 1, T0, "1.00", 0)]))
-    reopened = TableStore.open(spark, root)
-    assert reopened.paths("payment") == store.paths("payment")
-    assert sorted(reopened.read("payment").collect()) == sorted(store.read("payment").collect())
-    assert reopened.read("company").schema == company.schema
-    assert not TableStore.open(spark, str(tmp_path / "empty")).has("payment")
