@@ -30,10 +30,6 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def null_keys(df: DataFrame, key: str) -> DataFrame:
-    return df.where(F.col(key).isNull())
-
-
 def primary_key_violations(df: DataFrame, key: str) -> DataFrame:
     """Duplicate keys and the NULL key, one row per key value.
 
