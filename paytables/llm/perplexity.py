@@ -21,7 +21,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +33,7 @@ START = b"\n" * (ORDER - 1)
 MAX_FREQUENT = 2**20
 SLOT_BITS = 21
 SLICE_BYTES = 2**20
+MAX_SENT_IDS = 2**23  # about 250 MB as a broadcast table
 HELD_OUT = 5  # every fifth trusted document sets the thresholds
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -124,45 +124,32 @@ class Model:
 
 
 def _count(documents: DataFrame) -> DataFrame:
-    """How often each sequence occurs in the texts, which come compressed."""
+    """How often each sequence occurs in the texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpack = zstandard.ZstdDecompressor().decompress
-        for batch in batches:
-            texts, held = [], 0
-            for i, packed in enumerate(batch.column("packed"), 1):
-                texts.append(START + unpack(packed.as_py()))
-                held += len(texts[-1])
-                if held > 8 * SLICE_BYTES or i == batch.num_rows:
-                    found, n = np.unique(
-                        np.concatenate([sequences(text) for text in texts]), return_counts=True
-                    )
-                    yield pa.RecordBatch.from_pydict({"sequence": found, "n": n})
-                    texts, held = [], 0
-
-    counted = documents.select("packed").mapInArrow(count, "sequence bigint, n bigint")
-    return counted.groupBy("sequence").agg(F.sum("n").alias("n"))
-
-
-def _packed(documents: DataFrame) -> DataFrame:
-    """doc_id and the compressed text, which is cheaper to shuffle."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compress = zstandard.ZstdCompressor(level=1).compress
-        for batch in batches:
-            packed = [compress(text.as_py().encode()) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(packed, pa.binary())], names=["doc_id", "packed"]
+        for batch in (part for whole in batches for part in _slices(whole, 8 * SLICE_BYTES)):
+            texts = [START + text.as_py().encode() for text in batch.column("text")]
+            found, n = np.unique(
+                np.concatenate([sequences(text) for text in texts]), return_counts=True
             )
+            yield pa.RecordBatch.from_pydict({"sequence": found, "n": n})
 
-    return documents.where("text != ''").select("doc_id", "text").mapInArrow(
-        pack, "doc_id bigint, packed binary"
+    counted = documents.where("text != ''").select("text").mapInArrow(
+        count, "sequence bigint, n bigint"
     )
+    return counted.groupBy("sequence").agg(F.sum("n").alias("n"))
 
 
 def train(documents: DataFrame, trusted: DataFrame) -> Model:
-    """Count the documents whose doc_id is in trusted, and estimate the discounts."""
-    counts = _count(_packed(documents).join(trusted.select("doc_id"), "doc_id", "left_semi")).checkpoint()
+    """Count the documents whose doc_id is in trusted, and estimate the discounts.
+
+    Up to MAX_SENT_IDS ids go to every task, so no text is shuffled to find its
+    label; more ids are joined by a shuffle.
+    """
+    ids = trusted.select("doc_id").checkpoint()
+    if ids.count() <= MAX_SENT_IDS:
+        ids = F.broadcast(ids)
+    counts = _count(documents.select("doc_id", "text").join(ids, "doc_id", "left_semi")).checkpoint()
     level, off = counts, {}
     for order in range(ORDER, SHARED, -1):
         numbers = level.agg(*[F.count_if(F.col("n") == i) for i in range(1, 5)]).first()
@@ -225,11 +212,11 @@ def _frequent(model: Model) -> _Frequent:
     return _Frequent(found.column("sequence").to_numpy(), found.column("score").to_numpy())
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The batch in parts of about SLICE_BYTES of text, to bound a task's memory."""
+def _slices(batch: pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of about size bytes of text, to bound a task's memory."""
     if batch.num_rows:
         sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy()
-        turns = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES)) + 1
+        turns = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // size)) + 1
         for low, high in zip([0, *turns], [*turns, batch.num_rows]):
             yield batch.slice(low, high - low)
 
