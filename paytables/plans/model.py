@@ -5,12 +5,15 @@ when a payment arrives:
 
 - the amount (log scale) and the hour of day;
 - whether the card had expired on the payment's day;
-- how many payments and declines the company had earlier the same day, and
-  whether its previous payment was declined (declines come in bursts), from
+- how many payments and declines the company had earlier the same day, their
+  share, and whether its previous payment was declined (declines come in bursts), from
   a window over one company-day at a time,
   so even the hottest company spreads over its days;
 - the company's and its country's decline rate over the training period
-  only, so the held-out period never leaks into the features.
+  only, so the held-out period never leaks into the features; a training
+  payment's own label is taken out of its rates.
+
+Exact repeats of a payment count once.
 
 Training uses payments before a cutoff date and scoring those from it on.
 The model is Spark ML's logistic regression, trained on the executors.
@@ -38,24 +41,28 @@ FEATURES = (
     "card_expired",
     "prior_tx_today",
     "prior_declines_today",
+    "prior_declined_share",
     "previous_declined",
     "company_rate",
     "country_rate",
 )
 
 
-def _rates(train: DataFrame, key: str, name: str, prior: float, weight: float = 20.0) -> DataFrame:
-    """Decline rate per key, shrunk towards the overall rate for small keys."""
+RATE_WEIGHT = 20.0  # a rate counts as much as this many payments at the overall rate
+
+
+def _tallies(train: DataFrame, key: str, name: str) -> DataFrame:
+    """Declines and payments per key, stored so that Spark can split a join with a hot key."""
     return train.groupBy(key).agg(
-        ((F.sum("label") + F.lit(prior * weight)) / (F.count(F.lit(1)) + F.lit(weight))).alias(name)
-    )
+        F.sum("label").alias(f"{name}_declines"), F.count(F.lit(1)).alias(f"{name}_payments")
+    ).checkpoint()
 
 
 def payment_features(
     payment: DataFrame, company: DataFrame, credit_card: DataFrame
 ) -> DataFrame:
     """Labelled payments with the per-row features (rates added later)."""
-    rows = payment.where(F.col("timestamp").isNotNull()).select(
+    rows = payment.where(F.col("timestamp").isNotNull()).distinct().select(
         "id", "company_id", "credit_card_id", "timestamp", "amount", "declined"
     )
     expiry = credit_card.select(
@@ -65,6 +72,8 @@ def payment_features(
     ordered = Window.partitionBy("company_id", F.to_date("timestamp")).orderBy("timestamp", "id")
     day = ordered.rowsBetween(Window.unboundedPreceding, -1)
     is_decline = F.coalesce((F.col("declined") == 1).cast("double"), F.lit(0.0))
+    prior_tx = F.coalesce(F.count(F.lit(1)).over(day), F.lit(0)).cast("double")
+    prior_declines = F.coalesce(F.sum(is_decline).over(day), F.lit(0.0))
     return (
         rows.join(expiry, "credit_card_id", "left")
         .join(country, "company_id", "left")
@@ -79,23 +88,28 @@ def payment_features(
             F.coalesce((F.to_date("timestamp") > F.col("expiry")).cast("double"), F.lit(0.0)).alias(
                 "card_expired"
             ),
-            F.coalesce(F.count(F.lit(1)).over(day), F.lit(0)).cast("double").alias("prior_tx_today"),
-            F.coalesce(F.sum(is_decline).over(day), F.lit(0.0)).alias("prior_declines_today"),
+            prior_tx.alias("prior_tx_today"),
+            prior_declines.alias("prior_declines_today"),
+            (prior_declines / (prior_tx + 1)).alias("prior_declined_share"),
             F.coalesce(F.lag(is_decline).over(ordered), F.lit(0.0)).alias("previous_declined"),
         )
     )
 
 
-def _with_rates(
-    rows: DataFrame, company_rate: DataFrame, country_rate: DataFrame, prior: float
-) -> DataFrame:
-    overall = F.lit(prior)
-    return (
-        rows.join(company_rate, "company_id", "left")
-        .join(country_rate, "country", "left")
-        .withColumn("company_rate", F.coalesce("company_rate", overall))
-        .withColumn("country_rate", F.coalesce("country_rate", overall))
-    )
+def _with_rates(rows: DataFrame, tallies: dict[str, DataFrame], prior: float, own: bool) -> DataFrame:
+    """Decline rates per key, shrunk towards the overall rate for small keys.
+
+    own says that the rows are among those counted; each then leaves itself out.
+    """
+    for key, counted in tallies.items():
+        name = key.removesuffix("_id")
+        declines, payments = (
+            F.coalesce(f"{name}_{part}", F.lit(0)) - (label if own else F.lit(0))
+            for part, label in (("declines", F.col("label")), ("payments", F.lit(1)))
+        )
+        rate = (declines + F.lit(prior * RATE_WEIGHT)) / (payments + F.lit(RATE_WEIGHT))
+        rows = rows.join(counted, key, "left").withColumn(f"{name}_rate", rate)
+    return rows
 
 
 def train_decline_model(
@@ -123,10 +137,13 @@ def train_decline_model(
     train_rows = features.where(before)
     test_rows = features.where(~before)
     prior = train_rows.agg(F.avg("label")).scalar()
-    company_rate = _rates(train_rows, "company_id", "company_rate", prior)
-    country_rate = _rates(train_rows, "country", "country_rate", prior)
-    train = _with_rates(train_rows, company_rate, country_rate, prior)
-    test = _with_rates(test_rows, company_rate, country_rate, prior)
+    known = train_rows.where(F.col("company_id").isNotNull())
+    tallies = {
+        "company_id": _tallies(known, "company_id", "company"),
+        "country": _tallies(train_rows, "country", "country"),
+    }
+    train = _with_rates(known, tallies, prior, own=True)
+    test = _with_rates(test_rows, tallies, prior, own=False)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features"),
