@@ -1,6 +1,7 @@
 """Column expressions shared by the jobs."""
 
 from paytables.functions.expressions import (
+    WHITE_SPACE,
     calendar_days_filter,
     cvv_to_int,
     digits_value,
@@ -13,6 +14,7 @@ from paytables.functions.expressions import (
 )
 
 __all__ = [
+    "WHITE_SPACE",
     "calendar_days_filter",
     "cvv_to_int",
     "digits_value",

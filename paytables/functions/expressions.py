@@ -97,6 +97,14 @@ def calendar_days_filter(ts: Column, days: Iterable[dt.date]) -> Column:
     return reduce(lambda a, b: a | b, ranges) & F.to_date(ts).isin(*days)
 
 
+# The characters with the Unicode property White_Space.
+WHITE_SPACE = (
+    "\t\n\u000b\f\r \u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def fold_text_py(text: str | None) -> str | None:
     """Canonical decomposition, combining marks removed, full case folding."""
     if text is None:

@@ -13,16 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytables.contracts import CARD_COLUMNS, CARD_WIDTHS, PAYMENT_COLUMNS, UPGRADED_CARD_WIDTHS
-from paytables.functions import cvv_to_int, parse_mdy, user_id_to_int
+from paytables.functions import WHITE_SPACE, cvv_to_int, parse_mdy, user_id_to_int
 from paytables.operators import integrity, migrate
 from paytables.operators.changes import repeated_keys
 from paytables.plans.analytics import PARSED_CARD_SQL
 from paytables.sources import read_tables
 
-# Characters trimmed around texts compared loosely: space, tab, newline,
-# carriage return, form feed and vertical tab.
-OUTER_SPACE = " \t\n\r\f\u000b"
-
 
 def converted_user_ids(card_user: DataFrame) -> DataFrame:
     """The user ids that convert to a 32-bit int, as bigint column ``id``."""
@@ -178,7 +174,7 @@ def country_name_variants(company: DataFrame) -> DataFrame:
     The distinct spellings are few; they are collected per normalised name
     after the companies have been counted per spelling.
     """
-    normalized = F.lower(F.trim(F.col("country"), F.lit(OUTER_SPACE)))
+    normalized = F.lower(F.trim(F.col("country"), F.lit(WHITE_SPACE)))
     spellings = (
         company.where(F.col("country").isNotNull())
         .groupBy(normalized.alias("normalized_country"), "country")
@@ -212,7 +208,7 @@ def shared_user_emails(card_user: DataFrame) -> DataFrame:
     The user load accepts them, but a mailing keyed by address would merge
     those users.
     """
-    normalized = F.lower(F.trim(F.col("email"), F.lit(OUTER_SPACE)))
+    normalized = F.lower(F.trim(F.col("email"), F.lit(WHITE_SPACE)))
     keyed = card_user.where(F.col("email").isNotNull()).select(
         normalized.alias("normalized_email"), F.col("id").alias("user_id")
     )

@@ -31,6 +31,7 @@ class LoadResult:
     rows_written: int
     rows_set_aside: int = 0
     side: dict[str, DataFrame] = field(default_factory=dict)
+    rows_read: int | None = None
 
 
 def _checked_write(
@@ -115,7 +116,7 @@ def load_payments(store: TableStore, feed: DataFrame) -> LoadResult:
     clean, conflicting = changes.split_conflicts(feed.select(*PAYMENT_COLUMNS), "id")
     written = store.overwrite("transaction", clean)
     set_aside = store.overwrite("payment_quarantine", changes.rows_of_keys(feed, conflicting, "id"))
-    return LoadResult("transaction", written, set_aside)
+    return LoadResult("transaction", written, set_aside, rows_read=feed.count())
 
 
 def open_feeds(spark: SparkSession, root: str) -> TableStore:

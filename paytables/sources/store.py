@@ -176,21 +176,20 @@ class TableStore:
         hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(hadoop_path, True)
 
     def segments_holding(self, name: str, key: str, keys: DataFrame) -> list[str]:
-        """The segments of table name that hold a row whose key is in keys.
+        """The segments of table name that hold a row whose key is in keys."""
+        wanted = keys.select(key).where(F.col(key).isNotNull()).distinct()
+        return self.segments_matching(name, lambda rows: rows.join(wanted, key, "left_semi"))
 
-        Only the key column and the file names are read; one name for each
-        segment with a match reaches the driver.
+    def segments_matching(self, name: str, choose: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """The segments of table name of which choose, a filter, keeps a row.
+
+        Only the columns that choose looks at and the file names are read; one
+        name for each segment with a match reaches the driver.
         """
         # The folder's name, or nothing in an adopted segment, of which there is one at most.
         folder = F.regexp_extract("_metadata.file_path", r"/(v-[0-9a-f]{12})/[^/]*$", 1)
-        found = (
-            self.read(name)
-            .select(F.col(key), folder.alias("folder"))
-            .join(keys.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_semi")
-            .select("folder")
-            .distinct()
-        )
-        names = {row.folder for row in found.collect()}
+        found = choose(self.read(name).withColumn("__folder", folder)).select("__folder").distinct()
+        names = {row[0] for row in found.collect()}
         made = self.made.get(name, [])
         return [s for s in self.segments[name] if (s.rsplit("/", 1)[1] if s in made else "") in names]
 

@@ -15,7 +15,7 @@ import pytest
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import duck_connect, sf_dir
 
-MODULES = ["reports", "analytics", "checks", "loads", "maintenance", "profile", "views", "streams", "travel"]
+MODULES = ["reports", "analytics", "checks", "loads", "maintenance", "profile", "views", "streams", "travel", "upkeep"]
 
 
 def _pairs():
