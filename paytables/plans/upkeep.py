@@ -104,8 +104,8 @@ def run_company_table_cleanup(spark: SparkSession, root: str) -> DataFrame:
 
 
 COORDINATE_REPAIR_SQL = """
-SELECT * REPLACE (CASE WHEN bad THEN NULL ELSE lat END AS lat,
-                  CASE WHEN bad THEN NULL ELSE longitude END AS longitude) EXCLUDE (bad)
+SELECT * EXCLUDE (bad) REPLACE (CASE WHEN bad THEN NULL ELSE lat END AS lat,
+                                CASE WHEN bad THEN NULL ELSE longitude END AS longitude)
 FROM (SELECT *, coalesce(abs(lat) > 90, false) OR coalesce(abs(longitude) > 180, false) AS bad FROM payment)
 """
 
