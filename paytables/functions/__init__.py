@@ -7,7 +7,6 @@ from paytables.functions.expressions import (
     digits_value,
     fold_text,
     fold_text_py,
-    null_if_zero_mean,
     parse_mdy,
     rounded_mean,
     user_id_to_int,
@@ -20,7 +19,6 @@ __all__ = [
     "digits_value",
     "fold_text",
     "fold_text_py",
-    "null_if_zero_mean",
     "parse_mdy",
     "rounded_mean",
     "user_id_to_int",

@@ -76,10 +76,6 @@ def rounded_mean(total: str, count: str, places: int = 3) -> Column:
     return F.expr(expr)
 
 
-def null_if_zero_mean(total: Column, count: Column) -> Column:
-    return F.when(count > 0, total.cast("double") / count)
-
-
 def calendar_days_filter(ts: Column, days: Iterable[dt.date]) -> Column:
     """Rows whose timestamp falls on one of the days.
 

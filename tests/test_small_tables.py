@@ -86,7 +86,7 @@ def test_load_sets_conflicts_aside_and_refuses_null_ids(spark):
     store = TableStore.for_session(spark)
     rows = payments(spark, ("1", "a", "5", DAY), ("1", "a", "5", DAY), ("2", "a", "5", DAY), ("2", "a", "6", DAY))
     result = loads.load_payments(store, rows)
-    assert (result.rows_written, result.rows_set_aside) == (1, 2)
+    assert (result.rows_read, result.rows_written, result.rows_set_aside) == (rows.count(), 1, 2)
     with pytest.raises(WriteRefused):
         loads.load_payments(store, rows.withColumn("id", F.lit(None).cast("string")))
 
