@@ -3,7 +3,10 @@
 The model is an interpolated modified Kneser-Ney model (Chen and Goodman,
 1999) over five-byte sequences, counted over all trusted documents but for a
 held-out part.  A document is rejected when its perplexity per byte exceeds
-what nearly all held-out trusted documents of its language stay under.
+what nearly all held-out trusted documents of its language stay under.  Where
+these are few, their greatest perplexity says little about the next clean text,
+so the threshold gets a margin that shrinks with their number; a language with
+next to none is not judged.
 
 The counts are held in shards, by the two bytes that a sequence's histories
 and endings have in common, so each shard estimates its sequences alone.
@@ -17,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +39,7 @@ SLOT_BITS = 21
 SLICE_BYTES = 2**20
 MAX_SENT_IDS = 2**23  # about 250 MB as a broadcast table
 HELD_OUT = 5  # every fifth trusted document sets the thresholds
+LEAST_KNOWN = 5  # held-out texts that a language needs to be judged
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -284,15 +289,46 @@ def perplexities(documents: DataFrame, model: Model) -> DataFrame:
     )
 
 
+def _student(quantile: float, freedom: F.Column) -> F.Column:
+    """Quantile of Student's t distribution, by its expansion around the normal one."""
+    z = NormalDist().inv_cdf(quantile)
+    return (
+        F.lit(z)
+        + (z**3 + z) / 4 / freedom
+        + (5 * z**5 + 16 * z**3 + 3 * z) / 96 / freedom**2
+        + (3 * z**7 + 19 * z**5 + 17 * z**3 - 15 * z) / 384 / freedom**3
+    )
+
+
+def thresholds(known: DataFrame, quantile: float) -> DataFrame:
+    """lang and threshold of each language with enough known clean texts.
+
+    known has lang, version and perplexity; copies of a text count once.  From
+    1 / (1 - quantile) texts on, the threshold is their quantile.  Fewer cannot
+    show it: the threshold is then at least the bound that the next text of a
+    log-normal distribution stays under with that probability.
+    """
+    size, log = F.count(F.lit(1)), F.log("perplexity")
+    freedom = F.greatest(size - 1, F.lit(1))
+    spread = _student(quantile, freedom) * F.stddev(log) * F.sqrt(1 + 1 / size)
+    seen = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000))
+    bound = F.when(size * (1 - quantile) < 1, F.exp(F.avg(log) + spread))
+    return (
+        known.dropDuplicates(["lang", "version"]).groupBy("lang")
+        .agg(F.greatest(seen, bound).alias("threshold"), size.alias("size"))
+        .where(F.col("size") >= LEAST_KNOWN).drop("size")
+    )
+
+
 def classify(documents: DataFrame, labels: DataFrame, quantile: float = 0.995) -> DataFrame:
     """doc_id, lang, version, perplexity, threshold and kept of every row.
 
     documents has doc_id, text and lang; labels has doc_id, quality and toxic;
     other columns are ignored.  Trusted are documents labelled as good and not
-    toxic, under any of their labels.  A language without held-out trusted
-    documents, null included, takes the threshold over all languages.  Texts
-    that are null or empty have no perplexity and are kept, as is everything
-    when nothing is trusted.  Repeated rows are judged each.
+    toxic, under any of their labels.  A language with fewer than LEAST_KNOWN
+    held-out trusted texts has no threshold and is kept whole; null counts as a
+    language.  Texts that are null or empty have no perplexity and are kept.
+    Repeated rows are judged each.
     """
     checkpoint_dir(documents.sparkSession)
     trusted = labels.where("quality = 1 AND toxic = 0").select("doc_id").distinct()
@@ -300,14 +336,11 @@ def classify(documents: DataFrame, labels: DataFrame, quantile: float = 0.995) -
     model = train(documents, trusted.where(~held_out))
     scored = perplexities(documents, model).checkpoint()
     known = scored.join(trusted.where(held_out), "doc_id", "left_semi").where("perplexity IS NOT NULL")
-    limit = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000))
-    by_language = known.where("lang IS NOT NULL").groupBy("lang").agg(limit.alias("own"))
-    overall = known.agg(limit.alias("overall"))  # one row
-    threshold = F.coalesce("own", "overall")
+    limits = thresholds(known, quantile).withColumnRenamed("lang", "known_lang")
     return (
-        scored.join(by_language, "lang", "left").join(F.broadcast(overall))
+        scored.join(F.broadcast(limits), F.col("lang").eqNullSafe(F.col("known_lang")), "left")
         .select(
-            "doc_id", "lang", "version", "perplexity", threshold.alias("threshold"),
-            F.coalesce(F.col("perplexity") <= threshold, F.lit(True)).alias("kept"),
+            "doc_id", "lang", "version", "perplexity", "threshold",
+            F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)).alias("kept"),
         )
     )

@@ -174,6 +174,34 @@ def test_quality_on_held_out_documents(spark, table_folder):
     assert good.kept.mean() > 0.85 and bad.kept.mean() < 0.2
 
 
+def test_clean_texts_of_rare_languages_are_kept(spark):
+    """Made-up languages: one well known, one with few trusted texts, one with none."""
+    source = random.Random(9)
+    rows, good = [], []
+    for lang, letters, count, trusted in (("a", "abcdefgh", 400, 300), ("b", "ijklmnop", 140, 40), ("c", "qrstuvwx", 40, 0)):
+        words = ["".join(source.choices(letters, k=source.randint(2, 9))) for _ in range(300)]
+        for i in range(count):
+            rows.append((len(rows), " ".join(source.choices(words, k=source.randint(40, 200))), lang))
+            good += [(rows[-1][0], 1, 0)] if i < trusted else []
+    clean = len(rows)
+    for lang in "ab" * 10:
+        rows.append((len(rows), "".join(source.choices("!#$%&0123456789", k=300)), lang))
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    labels = spark.createDataFrame(good, "doc_id bigint, quality int, toxic int")
+    found = perplexity.classify(documents, labels).toPandas()
+    unseen = found[(found.doc_id < clean) & ~found.doc_id.isin([i for i, _, _ in good])]
+    kept = unseen.groupby("lang").kept.mean()
+    assert kept["a"] >= 0.97 and kept["b"] >= 0.97 and kept["c"] == 1
+    assert not found[found.doc_id >= clean].kept.any()
+
+
+def test_copies_do_not_narrow_a_threshold(spark):
+    rows = [("a", 1, 4.0)] * 50 + [("a", i, 4.0 + i / 10) for i in range(2, 7)] + [("b", 1, 4.0)] * 50
+    known = spark.createDataFrame(rows, "lang string, version bigint, perplexity double")
+    found = {r.lang: r.threshold for r in perplexity.thresholds(known, 0.995).collect()}
+    assert found.keys() == {"a"} and found["a"] > 5
+
+
 def test_perplexity_is_the_same_without_the_table(spark, table_folder, monkeypatch):
     documents = spark.read.parquet(f"{table_folder}/documents.parquet").where("doc_id < 60")
     model = perplexity.train(documents, documents)
