@@ -1,21 +1,24 @@
 """SentencePiece encoding with seeded merge-dropout, and lossless decoding.
 
 A text is cut into characters, and neighbouring pieces are merged in the order
-of the model's scores.  With dropout, a merge whose turn comes is skipped when
-a keyed hash of its place falls under the dropout rate, so the same text gets
-other, still valid segmentations under another key, and the same one again
-under the same key.  Without dropout the ids are those of the SentencePiece
-library.
+of the model's scores.  With dropout, a merge whose turn comes is skipped at
+the dropout rate.  What is skipped follows from a number between 0 and 1 that is
+drawn for each word by a hash of the seed, the document and the word's place, so
+a word is segmented anew wherever it stands, and the same way again when the
+document is encoded again.  Without dropout the ids are those of the
+SentencePiece library.
 
 Pieces never span a space after other characters, nor a line end, so a text is
-segmented chunk by chunk, and a worker keeps the words it has met.  Documents
-fall into a few variants by their id; each variant has its own key.
+segmented chunk by chunk.  Each segmentation of a word belongs to a range of
+draws.  A worker keeps those it has met with their ranges, and so finds what it
+would compute.
 """
 
 from __future__ import annotations
 
 import heapq
 import re
+from bisect import bisect
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,8 +30,9 @@ from pyspark.sql import DataFrame
 from paytables.llm.tokens import ID_TYPE
 
 SPACE = "▁"
-CACHE_SIZE = 700_000  # distinct words that a worker keeps, over all variants
+CACHE_SIZE = 500_000  # segmentations that a worker keeps
 WORD_LENGTH = 64
+FINEST = 2.0**-30  # a narrower range of draws is not divided further
 _MIX, _WORD = 0x9E3779B97F4A7C15, 2**64 - 1  # multiplicative hashing, 64 bits
 _CHUNKS = re.compile(rf" *[^ {SPACE}\n]+| +|{SPACE}|\n")
 
@@ -40,7 +44,7 @@ class MergeDropout:
         from sentencepiece import SentencePieceProcessor
 
         processor = SentencePieceProcessor(model_proto=model)
-        self._limit, self._seed = int(dropout * 2**64), seed
+        self._dropout, self._limit, self._seed = dropout, int(dropout * 2**64), seed
         self._costs: dict[str, float] = {}  # a merge's turn, the least first
         self._ids: dict[str, int] = {}
         self._bytes: list[int] = [0] * 256
@@ -54,36 +58,62 @@ class MergeDropout:
                 content = piece.replace(SPACE, " ").encode()
                 self._costs[piece], self._ids[piece] = -processor.get_score(i), i
             self._texts.append(content)
-        self._words: dict[int, dict[str, bytes]] = {}
+        # By word: the least draw that skips no merge, and the ids; then the
+        # ranges of other draws, in order, and theirs.
+        self._whole: dict[str, tuple[float, bytes]] = {}
+        self._varied: dict[str, list[tuple[float, float, bytes]]] = {}
+        self._kept = 0
+
+    def _draws(self, document: int | None, count: int) -> list[float]:
+        """A number from 0 to below 1 for each place in a document (SplitMix64)."""
+        key = np.uint64(xxhash.xxh64_intdigest(f"{self._seed},{document}"))
+        mixed = np.arange(1, count + 1, dtype=np.uint64) * np.uint64(_MIX) + key
+        mixed = (mixed ^ mixed >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+        mixed = (mixed ^ mixed >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+        return (((mixed ^ mixed >> np.uint64(31)) >> np.uint64(11)) * 2.0**-53).tolist()
 
     def _skips(self, key: int, left: int, right: int, stop: int) -> bool:
         """Whether dropout skips the merge of chunk[left:right] and chunk[right:stop]."""
         place = (key ^ (left << 40 | right << 20 | stop)) * _MIX & _WORD
         return (place ^ place >> 32) * _MIX & _WORD < self._limit
 
-    def _merge(self, chunk: str, variant: int) -> list[str]:
-        """Segment one chunk by an agenda of merges, best score first."""
-        key = xxhash.xxh64_intdigest(chunk, self._seed ^ variant) if self._limit else 0
-        merge = self._merge_word if len(chunk) <= WORD_LENGTH else self._merge_long
-        return merge(chunk, key)
+    def _merge(self, chunk: str, draw: float) -> tuple[list[str], float, float]:
+        """Segment one chunk by an agenda of merges, best score first.
+
+        Also gives the range of draws with this result, empty if unknown.
+        """
+        if len(chunk) <= WORD_LENGTH:
+            return self._merge_word(chunk, draw)
+        return self._merge_long(chunk, int(draw * 2**53)), draw, draw
 
-    def _merge_word(self, chunk: str, key: int) -> list[str]:
-        """The agenda as a plain list, which is faster for few characters."""
-        cost, never = self._costs.get, float("inf")
+    def _merge_word(self, chunk: str, draw: float) -> tuple[list[str], float, float]:
+        """The agenda as a plain list, which is faster for few characters.
+
+        Each merge divides the range of draws: the lower part skips it.
+        """
+        cost, never, dropout = self._costs.get, float("inf"), self._dropout
+        low, high, known = 0.0, 1.0, True
         starts = list(range(len(chunk) + 1))
         agenda = [cost(chunk[i : i + 2], never) for i in range(len(chunk) - 1)]
         while agenda and (best := min(agenda)) < never:
             i = agenda.index(best)
-            left, right, stop = starts[i : i + 3]
-            if self._limit and self._skips(key, left, right, stop):
-                agenda[i] = never
-                continue
+            if dropout:
+                if high - low < FINEST:  # used up, so a new one is drawn from it
+                    draw = xxhash.xxh64_intdigest(draw.hex()) * 2.0**-64
+                    low, high, known = 0.0, 1.0, False
+                middle = low + (high - low) * dropout
+                if draw < middle:
+                    high, agenda[i] = middle, never
+                    continue
+                low = middle
+            left, stop = starts[i], starts[i + 2]
             del starts[i + 1], agenda[i]
             if i:
                 agenda[i - 1] = cost(chunk[starts[i - 1] : stop], never)
             if i < len(agenda):
                 agenda[i] = cost(chunk[left : starts[i + 2]], never)
-        return [chunk[low:high] for low, high in zip(starts, starts[1:])]
+        pieces = [chunk[start:end] for start, end in zip(starts, starts[1:])]
+        return (pieces, low, high) if known else (pieces, draw, draw)
 
     def _merge_long(self, chunk: str, key: int) -> list[str]:
         """The agenda as a heap, for text without spaces."""
@@ -117,53 +147,67 @@ class MergeDropout:
                     heapq.heappush(agenda, (found, previous, left, stop))
         return [piece for piece in pieces if piece]
 
-    def _encode_word(self, word: str, variant: int) -> bytes:
+    def _encode_word(self, word: str, draw: float) -> bytes:
         """A word after a space, or a line end and the word behind it."""
-        chunks = ["\n", word[1:]] if word.startswith("\n") else [" " + word]
-        return b"".join([self._encode_chunk(chunk, variant) for chunk in chunks])
+        varied = self._varied.get(word, ())
+        at = bisect(varied, (draw, 2.0)) - 1
+        if at >= 0 and draw < varied[at][1]:
+            return varied[at][2]
+        if word.startswith("\n"):
+            ids, low, high = self._encode_chunk(word[1:], draw)
+            ids = self._encode_chunk("\n", draw)[0] + ids
+        else:
+            ids, low, high = self._encode_chunk(" " + word, draw)
+        if low < high:
+            if self._kept >= CACHE_SIZE:
+                self._whole.clear()
+                self._varied.clear()
+                self._kept = 0
+            self._kept += 1
+            if high == 1:
+                self._whole[word] = low, ids
+            else:
+                self._varied.setdefault(word, []).insert(at + 1, (low, high, ids))
+        return ids
 
-    def _encode_chunk(self, chunk: str, variant: int) -> bytes:
+    def _encode_chunk(self, chunk: str, draw: float) -> tuple[bytes, float, float]:
+        """The chunk's ids, and the range of draws that give them."""
         # A space mark that the text itself holds is written as bytes, else it
         # would decode to a space.
         known = {} if chunk == SPACE else self._ids
-        merged = [SPACE] if chunk == SPACE else self._merge(chunk.replace(" ", SPACE), variant)
+        merged, low, high = self._merge(chunk.replace(" ", SPACE), draw)
         ids: list[int] = []
         for piece in merged:
             if piece in known:
                 ids.append(known[piece])
             else:
                 ids.extend(self._bytes[b] for b in piece.encode())
-        return b"".join([i.to_bytes(4, "little") for i in ids])
+        return b"".join([i.to_bytes(4, "little") for i in ids]), low, high
 
-    def encode(self, text: str | None, variant: int = 0) -> bytes:
+    def encode_words(self, words: list[str], document: int | None = 0) -> list[bytes]:
+        """The ids of each word of a document."""
+        whole, other, never = self._whole.get, self._encode_word, (2.0, b"")
+        return [
+            ids if draw >= least else other(word, draw)
+            for word, draw in zip(words, self._draws(document, len(words)))
+            for least, ids in (whole(word, never),)
+        ]
+
+    def encode(self, text: str | None, document: int | None = 0) -> bytes:
         """Little-endian unsigned 32-bit ids; a null or empty text has none."""
         if not text:
             return b""
         if text[0] in " \n" or text[-1] == " " or any(x in text for x in (SPACE, "  ", " \n")):
             chunks = _CHUNKS.findall(" " + text)
-            return b"".join([self._encode_chunk(chunk, variant) for chunk in chunks])
-        known = self._words.setdefault(variant, {})
-        words = text.replace("\n", " \n").split(" ")
-        try:
-            return b"".join([known[word] for word in words])
-        except KeyError:
-            pass
-        if sum(map(len, self._words.values())) > CACHE_SIZE:
-            for cache in self._words.values():
-                cache.clear()
-        for word in set(words).difference(known):
-            known[word] = self._encode_word(word, variant)
-        return b"".join([known[word] for word in words])
+            draws = self._draws(document, len(chunks))
+            return b"".join([self._encode_chunk(*pair)[0] for pair in zip(chunks, draws)])
+        return b"".join(self.encode_words(text.replace("\n", " \n").split(" "), document))
 
     def decode(self, ids: bytes) -> str:
         """The text that was encoded."""
         texts = self._texts
         return b"".join([texts[i] for i in np.frombuffer(ids, ID_TYPE).tolist()])[1:].decode()
 
-    def variant(self, doc_id: int | None, variants: int) -> int:
-        """The variant that a document belongs to under the seed."""
-        return xxhash.xxh64_intdigest(f"{self._seed},{doc_id}") % variants
-
 
 @lru_cache(maxsize=2)
 def _codec(model: bytes, dropout: float, seed: int) -> MergeDropout:
@@ -172,7 +216,7 @@ def _codec(model: bytes, dropout: float, seed: int) -> MergeDropout:
 
 
 def encode_documents(
-    documents: DataFrame, model: bytes, dropout: float = 0.1, seed: int = 0, variants: int = 2
+    documents: DataFrame, model: bytes, dropout: float = 0.1, seed: int = 0
 ) -> DataFrame:
     """doc_id and ids (little-endian unsigned 32-bit) of every row.
 
@@ -186,7 +230,7 @@ def encode_documents(
         for batch in batches:
             doc_ids = batch.column("doc_id").to_pylist()
             ids = [
-                codec.encode(text.as_py(), codec.variant(doc_id, variants))
+                codec.encode(text.as_py(), doc_id)
                 for doc_id, text in zip(doc_ids, batch.column("text"))
             ]
             yield pa.RecordBatch.from_arrays(

@@ -121,6 +121,8 @@ def test_merge_dropout(piece_model, documents):
             assert as_ids(plain.encode(text)) == library.encode(text)
         assert dropped.decode(dropped.encode(text)) == text
     long_text = "the training of language models " * 20
+    words = {dropped.encode(" ".join(["x"] * i + ["training"]))[4 * i :] for i in range(200)}
+    assert len(words) > 5  # within the reach of one document key
     assert dropped.encode(long_text, 0) == dropped.encode(long_text, 0)
     assert len({dropped.encode(long_text, v) for v in range(5)} | {plain.encode(long_text)}) > 3
     encoded = merge_dropout.encode_documents(documents, piece_model)
@@ -130,6 +132,20 @@ def test_merge_dropout(piece_model, documents):
     )
 
 
+def test_kept_segmentations_follow_the_dropout_rate(piece_model):
+    dropped = merge_dropout.MergeDropout(piece_model, 0.1)
+    found = Counter(ids for i in range(20) for ids in dropped.encode_words(["model"] * 1_000, i))
+    source = random.Random(2)
+    wanted = Counter(
+        b"".join(dropped._ids[piece].to_bytes(4, "little") for piece in dropped._merge_long("▁model", source.getrandbits(64)))
+        for _ in range(20_000)
+    )
+    assert len(found) > 5
+    assert all(abs(found[ids] - wanted[ids]) < 400 for ids in found | wanted)
+    fresh = merge_dropout.MergeDropout(piece_model, 0.1)
+    assert fresh.encode("the model " * 50 + "end", 19) == dropped.encode("the model " * 50 + "end", 19)
+
+
 def test_empty_tables(tokenizer, piece_model, no_documents, tmp_path):
     assert packing.pack_documents(no_documents, tokenizer, 1).count() == 0
     assert token_counts.count_tokens(no_documents, ["a"], ["a"]).count() == 0
