@@ -1,20 +1,23 @@
 """Sharding of documents with equal bytes, tokens and rows per shard.
 
-Equal texts form a group and stay together.  Groups are dealt by hash into
-cells of bounded size.  Inside a cell, the largest groups first, each group
-goes to the shard where the dot product of its bytes, tokens and rows with
-what the shard still has room for is highest, so all three fill up together.
-Every cell fills all shards equally, hence so does their sum; the shards'
-order turns from cell to cell, so that small differences cancel out.
-
-A text with very many copies would overfill a shard and a cell.  Such a group
-is split by a hash of doc_id into parts that are placed like groups.
+Equal texts form a group and stay together wherever a shard has room for them.
+Large groups are placed first, by their sums alone, and their rows are spread
+over cells of bounded size.  All other groups are dealt by hash into the same
+cells.  Inside a cell, the largest groups first, each group goes to the shard
+where the dot product of its bytes, tokens and rows with what the shard still
+has room for is highest, so all three fill up together.  Every cell fills all
+shards equally, hence so does their sum; the shards' order turns from cell to
+cell, so that small differences cancel out.
+
+Only a text whose copies exceed a whole shard is split: a hash of doc_id spreads
+them evenly over all shards.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,14 +25,19 @@ from paytables.session import checkpoint_dir
 
 CELL_ROWS = 20_000
 OVERHEAD = 8  # bytes that a stored row takes besides its text
+MAX_LARGE = 200_000  # groups below this part of the whole are never large
+MEASURES = ["size", "tokens", "rows"]
 WEIGHTS = np.array([4.0, 1.0, 1.0])  # bytes matter most
 
 
-def place_groups(sizes: np.ndarray, shards: int) -> np.ndarray:
-    """The shard of each group; sizes has a row of bytes, tokens and rows each."""
-    share = sizes / np.maximum(sizes.sum(axis=0), 1) * shards
+def place_groups(sizes: np.ndarray, shards: int, total: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """The shard of each group; sizes has a row of bytes, tokens and rows each.
+
+    The shards are to hold equal parts of total; used is what each has already.
+    """
+    share = sizes / np.maximum(total, 1) * shards
     weighted = share * WEIGHTS
-    room = np.ones((shards, sizes.shape[1]))
+    room = 1 - used / np.maximum(total, 1) * shards
     chosen = np.empty(len(sizes), dtype=np.int64)
     for i in np.argsort(-weighted.max(axis=1), kind="stable"):
         shard = chosen[i] = int((room @ weighted[i]).argmax())
@@ -37,6 +45,30 @@ def place_groups(sizes: np.ndarray, shards: int) -> np.ndarray:
     return chosen
 
 
+def _place_large(rows: DataFrame, total: np.ndarray, cells: int, shards: int) -> DataFrame:
+    """group and places, the shard of each of its parts, of the large groups.
+
+    Large is what takes over half of a shard's room in a cell; at most
+    3 * MAX_LARGE groups are.
+    """
+    sums = rows.groupBy("group").agg(
+        F.sum("size").alias("size"), F.sum("tokens").alias("tokens"), F.count(F.lit(1)).alias("rows")
+    )
+    share = F.greatest(*[F.col(m) / float(max(t, 1)) for m, t in zip(MEASURES, total)])
+    least = max(1 / (2 * cells * shards), 1 / MAX_LARGE)
+    large = sums.where((F.col("rows") > 1) & (share > least)).toPandas().sort_values("group")
+    sizes = large[MEASURES].to_numpy(dtype=float)
+    filled = (sizes / np.maximum(total, 1)).max(axis=1, initial=0) * shards
+    parts = np.where(filled > 1, shards, 1)
+    each = np.repeat(sizes / parts[:, None], parts, axis=0)
+    chosen = place_groups(each, shards, total, np.zeros((shards, len(MEASURES))))
+    places = pa.ListArray.from_arrays(
+        pa.array(np.append(0, np.cumsum(parts)), pa.int32()), pa.array(chosen, pa.int32())
+    )
+    groups = pa.array(large["group"].to_numpy(dtype=np.int64))
+    return rows.sparkSession.createDataFrame(pa.table({"group": groups, "places": places}))
+
+
 def assign_shards(documents: DataFrame, shards: int) -> DataFrame:
     """doc_id, size, text_crc32, shard and slot of every row.
 
@@ -54,25 +86,32 @@ def assign_shards(documents: DataFrame, shards: int) -> DataFrame:
         F.crc32("text").alias("text_crc32"),
         F.xxhash64("text").alias("group"),
     ).checkpoint()
-    count = rows.count()
-    cells = -(-count // CELL_ROWS) or 1
-    part_rows = max(1, count // cells // shards // 8)
-    frequent = (
-        rows.groupBy("group").count().where(F.col("count") > part_rows)
-        .select("group", F.ceil(F.col("count") / part_rows).alias("parts"))
-        .checkpoint()
+    sums = rows.agg(F.sum("size"), F.sum("tokens"), F.count(F.lit(1))).first()
+    total = np.array([n or 0 for n in sums], dtype=float)
+    cells = -(-int(total[2]) // CELL_ROWS) or 1
+    large = _place_large(rows, total, cells, shards)
+    part = F.pmod(F.xxhash64("doc_id"), F.array_size("places")).cast("int")
+    spread = F.when(F.col("places").isNotNull(), F.col("doc_id"))
+    dealt = rows.join(F.broadcast(large), "group", "left").select(
+        *rows.columns,
+        F.coalesce(F.get("places", part), F.lit(-1)).alias("fixed"),
+        F.pmod(F.xxhash64("group", spread), F.lit(cells)).alias("cell"),
     )
-    part = F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1))).alias("part")
-    dealt = rows.join(frequent, "group", "left").select(*rows.columns, part)
-    dealt = dealt.withColumn("cell", F.pmod(F.xxhash64("group", "part"), F.lit(cells)))
 
     def place(cell: pd.DataFrame) -> pd.DataFrame:
         # In an order of their own, so that a task that is run again agrees.
-        cell = cell.sort_values(["group", "part", "doc_id"], kind="stable", ignore_index=True)
-        keys = ["group", "part"]
-        sizes = cell.assign(rows=1).groupby(keys)[["size", "tokens", "rows"]].sum().to_numpy()
-        chosen = place_groups(sizes.astype(float), shards)[cell.groupby(keys).ngroup()]
-        shard = pd.Series((chosen + int(cell["cell"].iloc[0])) % shards)
+        cell = cell.sort_values(["group", "doc_id"], kind="stable", ignore_index=True)
+        sizes = cell.assign(rows=1)[MEASURES].to_numpy(dtype=float)
+        shard, turn = cell["fixed"].to_numpy(dtype=np.int64, copy=True), int(cell["cell"].iloc[0]) % shards
+        free = shard < 0
+        used = np.zeros((shards, len(MEASURES)))
+        np.add.at(used, shard[~free], sizes[~free])
+        groups, group = np.unique(cell["group"].to_numpy()[free], return_inverse=True)
+        wanted = np.zeros((len(groups), len(MEASURES)))
+        np.add.at(wanted, group, sizes[free])
+        chosen = place_groups(wanted, shards, sizes.sum(axis=0), np.roll(used, -turn, axis=0))
+        shard[free] = (chosen[group] + turn) % shards
+        shard = pd.Series(shard)
         place_in_cell = shard.groupby(shard).cumcount()
         return cell[["doc_id", "size", "text_crc32", "cell"]].assign(shard=shard, place=place_in_cell)
 

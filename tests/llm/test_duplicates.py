@@ -164,6 +164,20 @@ def test_shards_are_equal_and_keep_copies_together(spark, documents):
     assert (shards > 1).sum() == 1
 
 
+def test_copies_that_fit_a_shard_are_not_split(spark, monkeypatch):
+    source = random.Random(10)
+    texts = [made_up_words(source.randrange(20, 60), source) for _ in range(4_000)]
+    few = [(i, texts[i % 190]) for i in range(200)]
+    many = list(enumerate(texts + [t for t in texts[:5] for _ in range(300)]))
+    for rows, cell_rows in ((few, 20_000), (many, 500)):
+        monkeypatch.setattr(sharding, "CELL_ROWS", cell_rows)
+        found = sharding.assign_shards(spark.createDataFrame(rows, "doc_id bigint, text string"), 8).toPandas()
+        assert len(found) == len(rows)
+        assert (found.groupby("text_crc32")["shard"].nunique() == 1).all()
+        sizes = found.groupby("shard")["size"].sum()
+        assert len(sizes) == 8 and sizes.max() / sizes.min() < 1.15
+
+
 def test_quality_on_held_out_documents(spark, table_folder):
     documents = spark.read.parquet(f"{table_folder}/documents.parquet")
     labels = spark.read.parquet(f"{table_folder}/labels.parquet")
