@@ -6,6 +6,10 @@ Tokenization", 2021).  A word is read once, character by character: where the
 trie has no way on, the node's pieces are complete and matching goes on at its
 failure link.  Only their number is kept, so no piece is ever built.
 
+A word whose beginning is no word-initial piece, such as a number, is cut into
+continuation pieces from its first character on.  A character that begins no
+piece counts as one.
+
 Counting needs one document at a time: nothing is shuffled.
 """
 
@@ -28,8 +32,8 @@ class PieceCounter:
     """Counts the pieces into which greedy longest match cuts a word.
 
     initial holds the pieces that may begin a word, continuation those that
-    may go on with it.  A word that cannot be matched to its end is one
-    unknown piece.
+    may go on with it.  The mark that word-initial pieces carry may begin a
+    word alone; it has no text and is not counted.
     """
 
     _INITIAL, _CONTINUATION = 0, 1
@@ -37,7 +41,7 @@ class PieceCounter:
     def __init__(self, initial: Iterable[str], continuation: Iterable[str]):
         self._next: list[dict[str, int]] = [{}, {}]
         self._pops = [0, 0]
-        self._fail: list[int | None] = [None, None]
+        self._fail: list[int | None] = [self._CONTINUATION, None]
         self._lengths: dict[str, int] = {}
         whole = set()
         for root, pieces in ((self._INITIAL, initial), (self._CONTINUATION, continuation)):
@@ -70,7 +74,9 @@ class PieceCounter:
                 pops, back = self._pops[parent], self._fail[parent]
                 while back is not None and character not in self._next[back]:
                     pops, back = pops + self._pops[back], self._fail[back]
-                if back is not None:
+                if back is None:  # no piece is left for the character, which counts alone
+                    self._fail[node], self._pops[node] = self._CONTINUATION, pops + 1
+                else:
                     self._fail[node], self._pops[node] = self._next[back][character], pops
 
     def word(self, word: str) -> int:
@@ -79,16 +85,16 @@ class PieceCounter:
         node, count = self._INITIAL, 0
         for character in word:
             while (child := following[node].get(character)) is None:
+                if node == self._CONTINUATION:
+                    count += 1
+                    break
                 count += pops[node]
                 node = fail[node]
-                if node is None:
-                    return 1
-            node = child
+            else:
+                node = child
         while node != self._CONTINUATION:
             count += pops[node]
             node = fail[node]
-            if node is None:
-                return 1
         return count
 
     def text(self, text: str | None) -> int:

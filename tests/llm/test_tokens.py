@@ -97,16 +97,35 @@ def test_damaged_frame_is_noticed(tmp_path):
         token_files.TokenFile(str(path)).read(0)
 
 
-def test_piece_counts_agree_with_word_pieces(piece_model):
-    from tokenizers.models import WordPiece
+def test_piece_counts_agree_with_greedy_match(piece_model):
+    from sentencepiece import SentencePieceProcessor
 
-    initial, continuation = token_counts.piece_vocabulary(piece_model)
-    vocabulary = {p: i for i, p in enumerate(dict.fromkeys(["[UNK]", *initial, *("##" + c for c in continuation)]))}
-    greedy = WordPiece(vocabulary, unk_token="[UNK]", max_input_chars_per_word=10**6)
-    counter = token_counts.PieceCounter(initial, continuation)
-    for text in random_texts(3_000):
-        words = token_counts._UNITS.findall(text)
-        assert counter.text(text) == sum(len(greedy.tokenize(word)) for word in words)
+    processor = SentencePieceProcessor(model_proto=piece_model)
+    ids = range(processor.get_piece_size())
+    vocabulary = {
+        processor.id_to_piece(i) for i in ids
+        if not (processor.is_control(i) or processor.is_byte(i) or processor.is_unknown(i))
+    }
+
+    def greedy(word: str) -> int:
+        marked, at, count = "▁" + word, 0, 0
+        while at < len(marked):
+            ends = range(len(marked), at, -1)
+            end = next((end for end in ends if marked[at:end] in vocabulary), at + 1)
+            count += marked[at:end] != "▁" or at > 0
+            at = end
+        return count
+
+    counter = token_counts.PieceCounter(*token_counts.piece_vocabulary(piece_model))
+    assert [counter.text(text) for text in ("2023", "123456", "in 2023")] == [4, 6, 5]
+    unspaced = ["東京都は日本の首都です", "中文没有空格" * 20, "𓀀𓀁𓀂", "x𓀀1y"]
+    for text in random_texts(3_000) + unspaced:
+        assert counter.text(text) == sum(greedy(word) for word in token_counts._UNITS.findall(text))
+
+
+def test_pieces_whose_beginnings_are_none():
+    counter = token_counts.PieceCounter(["abc"], ["bcd", "e"])
+    assert [counter.word(word) for word in ("abc", "abd", "bcd", "abcde", "bce", "zz")] == [1, 3, 1, 3, 3, 2]
 
 
 def test_merge_dropout(piece_model, documents):
