@@ -13,6 +13,8 @@ from typing import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paytables.session import checkpoint_dir
+
 
 def key_agreement(df: DataFrame, key: str) -> DataFrame:
     """Per key: whether all its rows are equal in every column, and one of them.
@@ -43,13 +45,15 @@ def split_conflicts(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
 
     Rows are compared only for the few keys that repeat; the rest pass through.
     Rows without a key pass through as well: they identify nothing to compare.
+    The repeated keys are found once, here, and checkpointed, so using both
+    results does not search the table again.
     """
+    checkpoint_dir(df.sparkSession)
     repeated = repeated_keys(df, key)
-    agreement = key_agreement(df.join(repeated, key, "left_semi"), key)
-    agreeing = agreement.where(F.col("agrees")).select("row.*")
-    clean = df.join(repeated, key, "left_anti").unionByName(agreeing)
-    conflicting = agreement.where(~F.col("agrees")).select(key)
-    return clean, conflicting
+    agreement = key_agreement(df.join(repeated, key, "left_semi"), key).checkpoint()
+    agreeing = agreement.where("agrees").select("row.*")
+    clean = df.join(agreement.select(key), key, "left_anti").unionByName(agreeing)
+    return clean, agreement.where(~F.col("agrees")).select(key)
 
 
 def rows_of_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:

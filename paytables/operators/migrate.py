@@ -129,16 +129,6 @@ def migration_violations(
     )
 
 
-def blocked_flag(steps: Sequence[Step]) -> Column:
-    """True for a row that any step's violation test rejects."""
-    tests = [
-        F.coalesce(s.violation(F.col(s.column)), F.lit(False))
-        for s in steps
-        if s.violation is not None
-    ]
-    return reduce(lambda a, b: a | b, tests, F.lit(False))
-
-
 def migrate(df: DataFrame, steps: Sequence[Step], table: str = "table") -> DataFrame:
     """Apply all steps in one projection, keeping the column order."""
     _check_steps(df, steps, table)

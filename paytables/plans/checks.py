@@ -42,15 +42,15 @@ def user_fk_violations(payment: DataFrame, card_user: DataFrame) -> DataFrame:
 def payment_duplicate_keys(payment: DataFrame) -> DataFrame:
     """Ids held by two or more rows, with their row and distinct-row counts.
 
-    Whole rows are compared (NULLs equal) only for the ids that repeat.
+    A NULL id breaks the key as well, so it is listed even if it occurs once.
+    Whole rows are compared (NULLs equal) only for the ids listed.
     """
-    repeated = repeated_keys(payment, "id")
-    distinct_rows = payment.where(F.col("id").isNotNull()).join(repeated, "id", "left_semi")
-    distinct_rows = distinct_rows.groupBy(*PAYMENT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    per_id = distinct_rows.groupBy("id").agg(
+    broken = integrity.primary_key_violations(payment, "id").select(F.col("id").alias("broken_id"))
+    rows = payment.join(broken, payment["id"].eqNullSafe(broken["broken_id"]), "left_semi")
+    distinct_rows = rows.groupBy(*PAYMENT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    return distinct_rows.groupBy("id").agg(
         F.sum("n").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows")
     )
-    return per_id.where(F.col("row_count") > 1)
 
 
 # Columns each table declares as required.
@@ -349,7 +349,7 @@ WITH d AS (SELECT id, count(*) AS n FROM payment
            GROUP BY id, credit_card_id, company_id, user_id, lat, longitude,
                     timestamp, amount, declined)
 SELECT id, CAST(sum(n) AS BIGINT) AS row_count, count(*) AS distinct_rows
-FROM d GROUP BY id HAVING sum(n) > 1
+FROM d GROUP BY id HAVING sum(n) > 1 OR id IS NULL
 """
 
 REQUIRED_NULL_COUNTS_SQL = """

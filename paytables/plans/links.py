@@ -31,6 +31,8 @@ def _add_parents(store: TableStore, link: Link) -> int:
         keys = keys.where(F.col("user_id").between(INT_MIN, INT_MAX))
     parents = store.read(link.parent)
     missing = integrity.orphan_keys(keys, link.column, link.keys(parents), "id")
+    # A parent added before whose id matches no payment, such as "-5", is not added again.
+    missing = integrity.orphan_keys(missing.select(F.col("key").cast("string")), "key", parents, "id")
     columns = [(f.name, f.dataType.simpleString()) for f in parents.schema.fields]
     rows = integrity.key_only_rows(missing.select(F.col("key").alias("id")), "id", columns)
     return store.append(link.parent, rows)

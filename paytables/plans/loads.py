@@ -110,11 +110,12 @@ def load_payments(store: TableStore, feed: DataFrame) -> LoadResult:
     ``payment_quarantine`` table and none of them is loaded.  Refused on a
     NULL id.
     """
-    nulls = integrity.null_counts(feed, "payment", ("id",)).where(F.col("null_count") > 0)
-    if not nulls.isEmpty():
-        raise WriteRefused("transaction", "NULL in a required column", nulls)
     clean, conflicting = changes.split_conflicts(feed.select(*PAYMENT_COLUMNS), "id")
-    written = store.overwrite("transaction", clean)
+    flagged = clean.withColumn("__blocked", F.col("id").isNull())
+    written, stopped = store.overwrite_unless("transaction", flagged, "__blocked")
+    if stopped:
+        nulls = integrity.null_counts(feed, "payment", ("id",))
+        raise WriteRefused("transaction", "NULL in a required column", nulls)
     set_aside = store.overwrite("payment_quarantine", changes.rows_of_keys(feed, conflicting, "id"))
     return LoadResult("transaction", written, set_aside, rows_read=feed.count())
 

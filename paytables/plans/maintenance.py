@@ -50,15 +50,13 @@ def card_migration(store: TableStore, table: str = "credit_card") -> ChangeResul
     """
     cards = store.read(table)
     steps = checks.card_upgrade_steps()
-    violations = migrate.migration_violations(cards, "id", steps, table)
     migrated = migrate.migrate(cards, steps, table)
-    # The violation tests run on the stored values while the new rows are
-    # written; the new folder is published only if none fails.
-    flagged = migrate.migrate(cards.withColumn("__blocked", migrate.blocked_flag(steps)), steps, table)
-    written, blocked = store.overwrite_unless(table, flagged, "__blocked")
+    violations = migrate.migration_violations(cards, "id", steps, table)
     lists = store.keep_lists("card_migration", {"violations": violations})
+    blocked = lists["violations"].count()
     if blocked:
         return ChangeResult(migrated, lists, {"written": 0, "blocked": blocked})
+    written = store.overwrite(table, migrated)
     return ChangeResult(store.read(table), lists, {"written": written})
 
 
@@ -384,24 +382,32 @@ def user_backfill(store: TableStore, users: str = "data_user", table: str = "pay
     return ChangeResult(added, store.keep_lists("user_backfill", {"user_link": link}), {"added": n})
 
 
-def schema_upgrade(store: TableStore) -> ChangeResult:
-    """Upgrade the four tables, backfill missing users, check the user link.
+def upgrade_users(store: TableStore) -> ChangeResult:
+    """Write data_user (integer id, personal_email), then backfill missing users.
 
-    The user table becomes data_user (integer id, personal_email); users
-    whose id does not convert are left out and listed, and two users
-    converting to the same id refuse the write.  Company loses website; the
-    card table is migrated unless its own violations refuse that step.
+    Users whose id does not convert are left out; two users converting to the
+    same id refuse the write.
     """
     card_user = store.read("card_user")
     collisions = checks.user_id_collisions(card_user)
     if not collisions.isEmpty():
         raise WriteRefused("data_user", "two users convert to the same id", collisions)
     store.overwrite("data_user", upgraded_users(card_user))
+    return user_backfill(store)
+
+
+def schema_upgrade(store: TableStore) -> ChangeResult:
+    """Upgrade the four tables, backfill missing users, check the user link.
+
+    The user table becomes data_user (see upgrade_users); users whose id does
+    not convert are listed.  Company loses website; the card table is migrated
+    unless its own violations refuse that step.
+    """
+    backfill = upgrade_users(store)
     company = store.read("company")
     if "website" in company.columns:
         store.overwrite("company", migrate.drop_column(company, "website", "company"))
     cards = card_migration(store)
-    backfill = user_backfill(store)
     # The payments' card key is declared 20 characters wide, like card ids;
     # listed (lazily) rather than enforced, as the payment table is not rewritten.
     card_key_width = migrate.migration_violations(
@@ -409,7 +415,7 @@ def schema_upgrade(store: TableStore) -> ChangeResult:
     )
     lists = {
         "payment_card_key_width": card_key_width,
-        "user_id_violations": checks.user_id_retype_violations(card_user),
+        "user_id_violations": checks.user_id_retype_violations(store.read("card_user")),
     }
     side = store.keep_lists("schema_upgrade", lists) | {
         "card_violations": cards.side["violations"],

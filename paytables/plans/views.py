@@ -104,12 +104,12 @@ def run_marketing_view_country(spark: SparkSession, root: str) -> DataFrame:
 
 def run_technical_report_view(spark: SparkSession, root: str) -> DataFrame:
     """Upgrades the user table (with its backfill), then reads the view."""
-    from paytables.plans.maintenance import schema_upgrade
+    from paytables.plans.maintenance import upgrade_users
 
     store = TableStore.for_session(spark)
     adopt_tables(store, root, "payment", "company", "credit_card", "card_user")
     define_views(store)
-    schema_upgrade(store)
+    upgrade_users(store)
     return spark.table(TECHNICAL_REPORT_VIEW)
 
 
@@ -134,17 +134,3 @@ FROM g ORDER BY Average DESC NULLS LAST
 MARKETING_VIEW_COUNTRY_SQL = f"""
 SELECT * FROM ({MARKETING_VIEW_SQL}) WHERE Country = 'Germany'
 """
-
-TECHNICAL_REPORT_VIEW_SQL = """
-WITH u AS (
-  SELECT TRY_CAST(id AS BIGINT) AS uid, name, surname FROM card_user
-  WHERE regexp_full_match(id, '[0-9]+') AND TRY_CAST(id AS BIGINT) <= 2147483647)
-SELECT p.id AS Transaction_ID, u.name AS First_Name, u.surname AS Given_Name,
-       k.iban AS IBAN, c.company_name AS Company_Name
-FROM payment p
-JOIN credit_card k ON p.credit_card_id = k.id
-JOIN company c ON p.company_id = c.id
-LEFT JOIN u ON u.uid = p.user_id
-WHERE p.user_id IS NOT NULL AND p.user_id BETWEEN -2147483648 AND 2147483647
-ORDER BY Transaction_ID DESC
-"""

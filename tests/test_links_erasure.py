@@ -51,6 +51,16 @@ def test_links_add_parents_and_refuse_orphans(spark, tmp_path):
     assert sum(r.parents_added for r in again) == 0
 
 
+def test_a_negative_user_gets_one_parent_only(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    store.overwrite("payment", _pay(spark, [("t1", "c1", "b-1", -5, 0.0, 0.0, T0)]))
+    store.overwrite("credit_card", _cards(spark, ["c1"]))
+    store.overwrite("card_user", spark.createDataFrame([], CARD_USER.schema))
+    store.overwrite("company", spark.createDataFrame([("b-1", "A", None, None, None)], COMPANY.schema))
+    runs = [{r.column_name: tuple(r)[2:] for r in links.declare_payment_links(store).collect()} for _ in range(2)]
+    assert [run["user_id"] for run in runs] == [(1, 1, False), (0, 1, False)]
+
+
 def test_purge_leaves_no_card_number_and_no_deleted_payment(spark, tmp_path):
     feed = str(tmp_path / "feed")
     _cards(spark, ["c1", "c2"]).write.parquet(feed)

@@ -8,8 +8,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from paytables.contracts import COMPANY, PAYMENT_SCHEMA
-from paytables.plans import analytics, checks, loads, maintenance, reports
+from paytables.contracts import CARD_USER, COMPANY, CREDIT_CARD, PAYMENT_SCHEMA
+from paytables.plans import analytics, checks, loads, maintenance, reports, views
 from paytables.sources import TableStore, WriteRefused
 from paytables.streaming import feeds
 
@@ -98,3 +98,29 @@ def test_upsert_stores_conflicting_rows(spark):
     maintenance.payment_upsert(store)
     assert ids(store.read("payment_upsert_batch_conflicts")) == ["2", "2"]
     assert [r.amount for r in store.read("payment").collect()] == [Decimal(7)]
+
+
+def test_a_missing_id_is_a_broken_key(spark, sales):
+    rows = sales.where("id IN ('1', '8')").unionByName(payments(spark, (None, "a", "1", DAY)))
+    found = {r.id: (r.row_count, r.distinct_rows) for r in checks.payment_duplicate_keys(rows).collect()}
+    assert found == {"8": (2, 1), None: (1, 1)}
+
+
+def test_reports_of_one_country_and_of_days(spark, sales, companies):
+    assert ids(reports.country_transactions(sales, companies, "Spain")) == ["1", "2", "3", "4"]
+    later = payments(spark, ("10", "a", "60", DAY), ("11", "a", "500", DAY)).withColumn(
+        "declined", F.when(F.col("id") == "11", 1).otherwise(0).cast("byte")
+    )
+    days = [tuple(r) for r in reports.top_company_days(sales.unionByName(later), companies).collect()]
+    assert days == [
+        ("Peer", DAY.date(), Decimal("800.01")), ("Named", DAY.date(), Decimal(410)), (None, DAY.date(), Decimal(360)),
+        ("Abroad", DAY.date() + dt.timedelta(days=1), Decimal(355)),
+    ]
+
+
+def test_technical_report_joins_three_parents(spark, sales, companies):
+    users = spark.createDataFrame([("1", "Ada", "Roe", None)], CARD_USER.schema)
+    cards = spark.createDataFrame([("c1", "ES1", "4", "1", "1", "1/1/20")], CREDIT_CARD.schema)
+    found = [tuple(r) for r in views.technical_report(sales, users, cards, companies).collect()]
+    assert len(found) == 8 and found[0] == ("9", "Ada", "Roe", "ES1", "Abroad")
+    assert "7" not in {r[0] for r in found} and found == sorted(found, key=lambda r: r[0], reverse=True)
