@@ -142,6 +142,45 @@ CARD_BATCH = TableContract(
 
 COMPANY_BATCH = TableContract(name="company_batch", schema=COMPANY.schema, key="id", required=("id",))
 
+USER_BATCH = TableContract(name="user_batch", schema=CARD_USER.schema, key="id", required=("id",))
+
+CARD_LOG = TableContract(
+    name="card_log",
+    schema=T.StructType(
+        [
+            T.StructField("card_id", T.StringType(), True),
+            T.StructField("iban", T.StringType(), True),
+            T.StructField("changed_at", T.TimestampNTZType(), True),
+        ]
+    ),
+    required=("card_id",),
+)
+
+PAYMENT_FEED = TableContract(
+    name="payment_feed",
+    schema=T.StructType(
+        [
+            *PAYMENT_SCHEMA.fields,
+            T.StructField("merchant_category", T.StringType(), True),
+            T.StructField("card_present", T.BooleanType(), True),
+            T.StructField("received_at", T.TimestampNTZType(), True),
+            T.StructField("delivery", T.IntegerType(), True),
+        ]
+    ),
+    required=("id", "received_at", "delivery"),
+)
+
+CARD_NOTICE = TableContract(
+    name="card_notice",
+    schema=T.StructType(
+        [
+            T.StructField("card_id", T.StringType(), True),
+            T.StructField("registered_at", T.TimestampNTZType(), True),
+        ]
+    ),
+    required=("card_id", "registered_at"),
+)
+
 # The user table after the schema upgrade: renamed, integer key, renamed email.
 DATA_USER_SCHEMA = T.StructType(
     [
@@ -165,6 +204,10 @@ CONTRACTS: Mapping[str, TableContract] = MappingProxyType(
             PAYMENT_BATCH,
             CARD_BATCH,
             COMPANY_BATCH,
+            USER_BATCH,
+            CARD_LOG,
+            PAYMENT_FEED,
+            CARD_NOTICE,
         )
     }
 )

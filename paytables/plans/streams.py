@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paytables.contracts import PAYMENT_SCHEMA
 from paytables.session import checkpoint_dir, store_root
-from paytables.sources import stream_table
-from paytables.streaming import feeds
+from paytables.sources import read_table, stream_table
+from paytables.streaming import feeds, waiting
 from paytables.streaming.feeds import StreamRun
 
 
@@ -57,6 +57,17 @@ def run_payment_ingest_restart(spark: SparkSession, root: str) -> DataFrame:
     return feeds.read_ingested(spark, run, PAYMENT_SCHEMA)
 
 
+def run_payment_card_wait(spark: SparkSession, root: str) -> DataFrame:
+    """Holds payments for their cards, stopped and restarted once."""
+    run = new_run(spark, "card_wait")
+    for _ in range(2):
+        waiting.hold_for_cards(
+            stream_table(spark, root, "payment_feed"), stream_table(spark, root, "card_notice"),
+            read_table(spark, root, "credit_card"), run,
+        ).awaitTermination()
+    return waiting.read_releases(spark, run)
+
+
 # ---- SQL stating each result (DuckDB, tables registered as views by name) -------------
 
 DAILY_SALES_STREAM_SQL = """
@@ -81,3 +92,17 @@ GROUP BY 1, 2, 3 HAVING count(*) >= 5
 """
 
 PAYMENT_INGEST_RESTART_SQL = "SELECT DISTINCT * FROM payment"
+
+PAYMENT_CARD_WAIT_SQL = """
+WITH p AS (SELECT id, credit_card_id, min(received_at) AS received_at FROM payment_feed GROUP BY id, credit_card_id),
+n AS (SELECT card_id, min(registered_at) AS at FROM card_notice GROUP BY card_id),
+r AS (
+  SELECT p.*, CASE
+    WHEN credit_card_id IS NULL OR credit_card_id IN (SELECT id FROM credit_card) THEN received_at
+    WHEN greatest(received_at, n.at) <= received_at + INTERVAL 14 DAY AND n.at IS NOT NULL
+      THEN greatest(received_at, n.at) END AS released_at
+  FROM p LEFT JOIN n ON n.card_id = p.credit_card_id
+)
+SELECT id, credit_card_id, received_at, released_at,
+  CASE WHEN released_at IS NULL THEN 'expired' ELSE 'released' END AS status FROM r
+"""

@@ -15,7 +15,10 @@ import pytest
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import duck_connect, sf_dir
 
-MODULES = ["reports", "analytics", "checks", "loads", "maintenance", "profile", "views", "streams", "travel", "upkeep", "daily"]
+MODULES = [
+    "reports", "analytics", "checks", "loads", "maintenance", "profile", "views", "streams", "travel", "upkeep", "daily",
+    "history", "marketing_upkeep",
+]
 
 
 def _pairs():
