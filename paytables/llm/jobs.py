@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytables.llm import embedding_dedup, merge_dropout, nearest, packing, perplexity, simhash
+from paytables.llm import embedding_dedup, lexical, merge_dropout, mixing, nearest, packing, perplexity, simhash
 from paytables.llm import sharding, substring_dedup, token_counts, token_files
 from paytables.session import checkpoint_dir
 
@@ -126,3 +126,13 @@ def run_nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest neighbours of every twentieth embedding."""
     embeddings = _table(spark, folder, "embeddings")
     return nearest.nearest(embeddings, embeddings.where("vec_id % 20 = 0"), wanted=20)
+
+
+def run_lexical_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 best documents for each benchmark item."""
+    return lexical.search_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), wanted=50)
+
+
+def run_source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of all sources takes from each document."""
+    return mixing.words_taken(mixing.mix_documents(_table(spark, folder, "documents"), weights=(5, 2, 1)))
