@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paytables.llm.components import stored
+
 SLICES = 4096
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -84,7 +86,8 @@ def mix_documents(
     sizes = documents.select(
         "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")
     ).withColumn("draw", F.xxhash64("doc_id", F.lit(seed)))
-    sizes = sizes.withColumn("slice", F.pmod("draw", F.lit(SLICES)).cast("int"))
+    # Read several times from here on, the texts only once.
+    sizes = stored(sizes.withColumn("slice", F.pmod("draw", F.lit(SLICES)).cast("int")))
     targets = source_targets(sizes, weights, repeats).withColumnRenamed("source", "of")
     order = ["draw", "size"]
     queued = _sums_before(sizes, ["source"], "slice", "size", order, "before")
