@@ -5,7 +5,7 @@ The squared distances of a block of words to another come from one matrix
 product, and only the few pairs within two are compared letter by letter.
 
 Blocks hold words of one length, further divided by how many of their letters
-fall into each of three classes.  An edit changes one of these numbers by one,
+fall into each of four classes.  An edit changes one of these numbers by one,
 or two of them by one in opposite directions, so a block has to be compared only
 with itself and a few neighbours.  Large blocks are cut into parts.
 """
@@ -22,15 +22,15 @@ from pyspark.sql import functions as F
 
 from paytables.llm.components import stored
 
-CLASSES = 3
+CLASSES = 4
 PART_WORDS = 2_000
 MOST_COUNTED = 300_000  # distinct words that a task holds before it passes them on
 
 # Latin-1 text by byte: letters in lower case (only A-Z have one), the rest blank.
-_LETTERS = bytes(
+WORD_BYTES = bytes(
     c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 192 else 32 for c in range(256)
 )
-_ALPHABET = [chr(c) for c in range(256) if _LETTERS[c] == c != 32]
+_ALPHABET = [chr(c) for c in range(256) if WORD_BYTES[c] == c != 32]
 
 
 def count_words(documents: DataFrame, min_length: int) -> DataFrame:
@@ -54,7 +54,7 @@ def count_words(documents: DataFrame, min_length: int) -> DataFrame:
         for batch in batches:
             for text in batch.column(0):
                 if text.is_valid:
-                    counts.update(text.as_py().encode("latin-1", "replace").translate(_LETTERS).split())
+                    counts.update(text.as_py().encode("latin-1", "replace").translate(WORD_BYTES).split())
                 if len(counts) > MOST_COUNTED:
                     yield passed_on()
         yield passed_on()
@@ -95,11 +95,10 @@ def _near(left: pa.Table, right: pa.Table) -> pa.Table:
     lengths = [(x > 0).sum(axis=1) for x in letters]
     counts = []
     for x in letters:
-        table = np.zeros((len(x), 33))
-        rows = np.repeat(np.arange(len(x)), width)
         # A letter's number modulo 32; what falls together only brings words closer.
-        np.add.at(table, (rows, np.where(x > 0, x & 31, 32).ravel()), 1)
-        counts.append(table[:, :32])
+        cells = np.where(x > 0, x & 31, 32) + 33 * np.arange(len(x))[:, None]
+        table = np.bincount(cells.ravel(), minlength=33 * len(x)).reshape(len(x), 33)
+        counts.append(table[:, :32].astype(float))
     squares = [(x**2).sum(axis=1) for x in counts]
     near = squares[0][:, None] + squares[1] - 2 * counts[0] @ counts[1].T <= 2
     a, b = np.nonzero(near)
