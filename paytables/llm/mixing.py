@@ -113,7 +113,9 @@ def mix_documents(
         )
     )
     # The sources advance in step, so slices of the finish time are about equally full.
-    packets = packets.withColumn("slice", F.least(F.floor(F.col("finish") * SLICES), F.lit(2 * SLICES)).cast("int"))
+    # Beyond 1, where the targets are met, they get wider.
+    beyond = F.when(F.col("finish") > 1, 2 - 1 / F.col("finish")).otherwise(F.col("finish"))
+    packets = packets.withColumn("slice", F.floor(beyond * SLICES).cast("int"))
     packets = _sums_before(packets, [], "slice", "words", ["finish", "row", "copy", "words"], "position")
     budget = sizes.agg(F.sum("size").alias("budget"))
     taken = F.least("words", F.greatest(F.lit(0), F.col("budget") - F.col("position")))
