@@ -49,8 +49,8 @@ def declare_payment_links(store: TableStore) -> DataFrame:
     for link in PAYMENT_LINKS:
         added = _add_parents(store, link) if link.parent in ADDED_PARENTS else 0
         orphans = store.overwrite(f"payment_links_{link.column}", store.broken_rows(link))
-        if not orphans and link not in store.links:
-            store.links.append(link)
+        if not orphans:
+            store.declare(link)
         found.append((link.column, link.parent, added, orphans, not orphans))
     schema = (
         "column_name string, referenced_table string, parents_added bigint, "

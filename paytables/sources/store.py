@@ -11,13 +11,19 @@ refused or failed write never damages the previous state.
 The store keeps which segments make up each table, refuses changes that break
 a declared link between tables, and registers the views defined over its
 tables again whenever one of them changes.
+
+A named store also lists its tables in Spark's catalog, each as a view over its
+segments, so they can be queried by name, and a later session (any session of the
+cluster, where the catalog is a metastore) goes on from the state it finds there.
 """
 
 from __future__ import annotations
 
+import json
+import re
 import uuid
 from dataclasses import dataclass, field
-from typing import Callable
+from typing import Callable, Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +69,7 @@ class TableStore:
     views: dict[str, _View] = field(default_factory=dict)
     links: list[Link] = field(default_factory=list)
     made: dict[str, list[str]] = field(default_factory=dict)
+    database: str | None = None
 
     @classmethod
     def for_session(cls, spark: SparkSession, run_name: str | None = None) -> "TableStore":
@@ -70,6 +77,49 @@ class TableStore:
         run = run_name or f"run-{uuid.uuid4().hex[:12]}"
         return cls(spark, f"{store_root(spark)}/{run}")
 
+    @classmethod
+    def named(cls, spark: SparkSession, database: str, links: Iterable[Link] = ()) -> "TableStore":
+        """The store of that name, with the tables and declared links it was left with.
+
+        links are the links that may have been declared; a name alone can't say
+        what a link compares.
+        """
+        store = cls(spark, f"{store_root(spark)}/{database}", database=database)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{store.root}'")
+        for table in spark.sql(f"SHOW VIEWS IN `{database}`").where("NOT isTemporary").collect():
+            name = f"`{database}`.`{table.viewName}`"
+            kept = {r.key: json.loads(r.value) for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+            store.segments[table.viewName] = kept["segments"]
+            store.schemas[table.viewName] = T.StructType.fromJson(kept["schema"])
+            store.links += [k for k in links if k.table == table.viewName and [k.column, k.parent] in kept["links"]]
+        return store
+
+    def _list_table(self, name: str) -> None:
+        """Replace the table's entry in the catalog, in one step."""
+        schema = self.schemas[name]
+        columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields)
+        # The store's own folders for the table stand side by side, so one path pattern names them all.
+        own = [path.rsplit("/", 1)[1] for path in self.segments[name] if path.startswith(f"{self.root}/{name}/v-")]
+        paths = [path for path in self.segments[name] if not path.startswith(f"{self.root}/{name}/v-")]
+        paths += [f"{self.root}/{name}/{{{','.join(own)}}}"] if own else []
+        parts = [f"SELECT {columns} FROM parquet.`{path}`" for path in paths]
+        kept = {
+            "segments": self.segments[name], "schema": schema.jsonValue(),
+            "links": [[k.column, k.parent] for k in self.links if k.table == name],
+        }
+        quoted = lambda text: "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        properties = ", ".join(f"{quoted(key)} = {quoted(json.dumps(value))}" for key, value in kept.items())
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW `{self.database}`.`{name}` TBLPROPERTIES ({properties}) AS " + " UNION ALL ".join(parts)
+        )
+
+    def declare(self, link: Link) -> None:
+        """Refuse from now on what would break the link."""
+        if link not in self.links:
+            self.links.append(link)
+            if self.database:
+                self._list_table(link.table)
+
     def _new_folder(self, name: str) -> str:
         path = f"{self.root}/{name}/v-{uuid.uuid4().hex[:12]}"
         self.made.setdefault(name, []).append(path)
@@ -93,6 +143,8 @@ class TableStore:
                     self.segments[name], self.schemas[name] = old, old_schema
                 self.purge(name, added)
                 raise WriteRefused(name, f"{link.table}.{link.column} would lack rows in {link.parent}")
+        if self.database:
+            self._list_table(name)
         for view in self.views.values():
             if name in view.tables and all(self.has(t) for t in view.tables):
                 self._register(view)
@@ -187,11 +239,12 @@ class TableStore:
         name for each segment with a match reaches the driver.
         """
         # The folder's name, or nothing in an adopted segment, of which there is one at most.
-        folder = F.regexp_extract("_metadata.file_path", r"/(v-[0-9a-f]{12})/[^/]*$", 1)
+        pattern = r"/(v-[0-9a-f]{12})/[^/]*$"
+        folder = F.regexp_extract("_metadata.file_path", pattern, 1)
         found = choose(self.read(name).withColumn("__folder", folder)).select("__folder").distinct()
         names = {row[0] for row in found.collect()}
-        made = self.made.get(name, [])
-        return [s for s in self.segments[name] if (s.rsplit("/", 1)[1] if s in made else "") in names]
+        named = {path: re.search(pattern, f"{path}/") for path in self.segments[name]}
+        return [path for path, match in named.items() if (match[1] if match else "") in names]
 
     def rewrite_segments(
         self, name: str, touched: list[str], change: Callable[[DataFrame], DataFrame]

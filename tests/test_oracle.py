@@ -17,7 +17,7 @@ from tests.conftest import duck_connect, sf_dir
 
 MODULES = [
     "reports", "analytics", "checks", "loads", "maintenance", "profile", "views", "streams", "travel", "upkeep", "daily",
-    "history", "marketing_upkeep", "campaigns",
+    "history", "marketing_upkeep", "campaigns", "replay", "layout",
 ]
 
 
