@@ -81,7 +81,7 @@ def split_large_groups(rows: DataFrame, keys: list[str], row_id: str, limit: int
     parts = F.coalesce("parts", F.lit(1))
     other = F.explode(F.sequence(F.lit(0), parts - 1)).alias("other")
     return (
-        rows.join(F.broadcast(large), keys, "left")
+        rows.join(large, keys, "left")
         .withColumn("part", F.pmod(F.xxhash64(row_id), parts).cast("int"))
         .select(*rows.columns, "part", other)
         .withColumn("low", F.least("part", "other"))

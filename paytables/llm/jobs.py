@@ -95,7 +95,7 @@ def run_merge_dropout(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without passages repeated from earlier ones."""
-    documents = _table(spark, folder, "documents").select("doc_id", "text", "n_chars")
+    documents = _table(spark, folder, "documents").select("doc_id", "text", F.length("text").alias("n_chars"))
     cleaned = substring_dedup.remove_repeats(documents)
     return cleaned.select(
         "doc_id", "text", (F.col("n_chars") - F.length("text")).alias("removed_chars")

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytables.session import checkpoint_dir
+from paytables.llm.texts import text_version
 
 ORDER = 5
 SHARED = 2  # lower orders up to this one are one dense table
@@ -265,11 +266,6 @@ def _scored_by_table(documents: DataFrame, frequent: _Frequent) -> DataFrame:
     )
 
 
-def text_version() -> F.Column:
-    """Tells apart different texts under one doc_id."""
-    return F.coalesce(F.crc32("text"), F.lit(-1))
-
-
 def perplexities(documents: DataFrame, model: Model) -> DataFrame:
     """doc_id, lang, version and perplexity of every row; null without text."""
     # Numbers its rows, so it must not be computed twice.

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytables.llm.components import connected_components, split_large_groups
+from paytables.llm.texts import text_version
 from paytables.session import checkpoint_dir
 
 HASH_SEED = 42
@@ -71,18 +72,19 @@ def fingerprint(text: str | None, shingle: int) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle: int) -> DataFrame:
-    """doc_id and the fingerprint, as a signed long with the same bits."""
+    """doc_id, the text's version and the fingerprint, as a signed long with the same bits."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(text.as_py(), shingle) for text in batch.column("text")]
             signed = np.array(found, dtype=np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(signed)], names=["doc_id", "fingerprint"]
+                [batch.column("doc_id"), batch.column("version"), pa.array(signed)],
+                names=["doc_id", "version", "fingerprint"],
             )
 
-    return documents.select("doc_id", "text").mapInArrow(
-        compute, "doc_id bigint, fingerprint bigint"
+    return documents.select("doc_id", text_version().alias("version"), "text").mapInArrow(
+        compute, "doc_id bigint, version bigint, fingerprint bigint"
     )
 
 
@@ -160,7 +162,7 @@ def _links(entries: DataFrame, max_bits: int) -> DataFrame:
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 4, max_bits: int = MAX_BITS) -> DataFrame:
-    """doc_id, fingerprint (long) and component_id of every row.
+    """doc_id, version, fingerprint (long), component_id and kept of every row.
 
     documents has doc_id and text; other columns are ignored.  A-Z are
     lower-cased; words are parted by ASCII white space; a text of fewer words
@@ -169,17 +171,45 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, max_bits: int = MAX_
     doc_id reachable over links of at most max_bits (4 or less) differing
     bits.  A row with a null doc_id gets its group's component_id, or null if
     no member has an id.  Repeated rows are kept; an empty table gives no rows.
+
+    Texts are linked, not ids: different texts under one doc_id may be in
+    different groups, and ``version`` tells them apart.  ``kept`` marks the one
+    document that stands for the group, that with the smallest doc_id (of its
+    texts, that with the smallest version); equal rows are marked alike.
     """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must lie between 0 and {MAX_BITS}")
     checkpoint_dir(documents.sparkSession)
     # Read twice below; computing it is the costly part.
     marked = fingerprints(documents, shingle).checkpoint()
-    entries = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).checkpoint()
-    components = connected_components(_links(entries.where("node IS NOT NULL"), max_bits))
-    named = (
-        entries.join(components, "node", "left")
-        .select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-        .checkpoint()
+    identity = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "version")
+    entries = marked.groupBy("fingerprint").agg(F.min(identity).alias("first")).withColumn("node", F.col("fingerprint")).checkpoint()
+    components = connected_components(_links(entries, max_bits))
+    groups = entries.join(components, "node", "left").select(
+        "fingerprint", "first", F.coalesce("component", "node").alias("group")
+    ).checkpoint()
+    firsts = groups.groupBy("group").agg(F.min("first").alias("first"))
+    named = groups.select("fingerprint", "group").join(firsts, "group").select("fingerprint", "first").checkpoint()
+    return marked.join(named, "fingerprint").select(
+        "doc_id", "version", "fingerprint", F.col("first.doc_id").alias("component_id"),
+        identity.eqNullSafe(F.col("first")).alias("kept"),
     )
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def drop_near_duplicates(documents: DataFrame, shingle: int = 4, max_bits: int = MAX_BITS) -> DataFrame:
+    """documents with one document of each group; their columns stay as they are.
+
+    Every text, also null or empty ones, belongs to a group.  Of rows equal in
+    doc_id and text one stays.
+    """
+    found = near_duplicates(documents, shingle, max_bits).groupBy("doc_id", "version").agg(
+        F.bool_and("kept").alias("kept"), F.count(F.lit(1)).alias("rows")
+    ).where("NOT kept OR rows > 1").checkpoint()
+
+    def same(others: DataFrame):
+        return documents["doc_id"].eqNullSafe(others["other_id"]) & (text_version() == others["other_version"])
+
+    others = found.toDF("other_id", "other_version", "kept", "rows")
+    once = documents.join(others, same(others), "left_anti")
+    repeated = documents.join(others.where("kept"), same(others), "left_semi").withColumn("__version", text_version())
+    return once.unionByName(repeated.dropDuplicates(["doc_id", "__version"]).drop("__version"))
