@@ -4,6 +4,10 @@ Each stage takes (spark, docs, folder of tables) and returns a DataFrame; all
 but the last return the columns they were given.  run() applies them to the
 folder's documents and cuts lineage between stages with a written table in the
 session's shared folder.
+
+A document is a text under a doc_id, which may be null or shared: what happens to
+one text never affects another one under its id.  An empty table passes through
+all stages.
 """
 
 from __future__ import annotations
@@ -18,7 +22,11 @@ from paytables.session import checkpoint_dir
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that read unlike trusted text of their language."""
+    """Drop documents that read unlike trusted text of their language.
+
+    Null and empty texts cannot be judged and stay, and so do repeated rows of a
+    text that is kept.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     rejected = (
         perplexity.classify(docs, labels).where(~F.col("kept"))
@@ -32,20 +40,27 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest doc_id, of each SimHash group."""
-    groups = simhash.near_duplicates(docs, shingle=4, max_bits=4)
-    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    """Keep one document, that with the smallest doc_id, of each SimHash group.
+
+    Of repeated rows one stays, and one of all null, empty and blank texts.
+    """
+    return simhash.drop_near_duplicates(docs, shingle=4, max_bits=4)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove passages that an earlier document already has."""
+    """Remove passages that an earlier document already has.
+
+    All rows stay; null and empty texts are left as they are.
+    """
     cleaned = substring_dedup.remove_repeats(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the remaining text into training sequences."""
+    """Pack the remaining text into training sequences.
+
+    A null or empty text is a piece that holds its end id only.
+    """
     return jobs.pack_table(docs)
 
 
