@@ -172,24 +172,24 @@ def near_duplicates(embeddings: DataFrame, cosine: float = 0.93) -> DataFrame:
     embeddings has vec_id, embedding (array<float>) and label; other columns
     are ignored.  Rows are linked if their labels are equal and the cosine of
     their vectors is at least the given one.  Rows with a null vec_id or
-    label, and vectors that are null, zero or hold null or infinite parts, are
-    linked with nothing.  Repeated vectors are linked with each other;
+    label, and vectors that are null, zero, hold null or infinite parts or have
+    another length than most, are linked with nothing.  Repeated vectors are linked with each other;
     component_id is the smallest vec_id reachable, and kept marks that row.
     """
     checkpoint_dir(embeddings.sparkSession)
     rows = embeddings.select("vec_id", "label", "embedding")
     usable = rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & is_usable())
+    axes = usable.agg(F.mode(F.size("embedding"), True)).first()[0]
     distinct = (
-        usable.groupBy("label", "embedding")
+        usable.where(F.size("embedding") == axes).groupBy("label", "embedding")
         .agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("weight"))
         .select("node", "label", "weight", "embedding")
         .checkpoint()
     )
-    first = distinct.select(F.size("embedding").alias("axes")).first()
     nothing = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    if first is None:
+    if axes is None:
         return nothing.withColumn("kept", F.col("vec_id").isNotNull())
-    blocks = Blocks(*_principal_axes(distinct, first.axes), cosine)
+    blocks = Blocks(*_principal_axes(distinct, axes), cosine)
     links = _strip_links(distinct, blocks).checkpoint()
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     groups = connected_components(links.select(F.col("node").alias("a"), F.col("other").alias("b")))

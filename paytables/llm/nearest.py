@@ -11,8 +11,11 @@ given equal length by one more component.  Slot widths, the neighbours'
 distance and the target are fitted on a bounded sample; every row is indexed.
 
 Buckets are put together, or split by a hash of vec_id, into shelves of about
-equal size.  A query travels once to each shelf it visits, and a shelf returns
-no more than the asked number of neighbours per query.
+equal size.  A query travels once to each shelf it visits, the most promising
+shelves first.  It goes in rounds, each of four times as many shelves, and from
+the second on a shelf returns only what beats the query's weakest neighbour so
+far.  So each round adds about as many rows as the one before, and what is found
+grows with the number of queries, not with that of the shelves.
 """
 
 from __future__ import annotations
@@ -25,12 +28,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paytables.llm.components import stored
 from paytables.llm.vectors import is_usable, to_matrix
 from paytables.session import checkpoint_dir
 
 TABLES, DIRECTIONS, SLOTS = 4, 6, 4
 BUCKETS = SLOTS**DIRECTIONS
 SHELF_ROWS = 6_000
+FIRST_SHELVES = 2  # in a query's first round; later rounds go to four times as many
 SAMPLE_ROWS = 8_000
 SAMPLE_QUERIES = 200
 WANTED_RECALL = 0.97
@@ -91,9 +96,10 @@ class Hashing:
         return chance
 
     def visits(self, queries: np.ndarray, rows: np.ndarray, least: int, target: float) -> np.ndarray:
-        """Which buckets each query visits; rows has the number in each bucket.
+        """The chances of the buckets that each query visits, 0 for the others.
 
-        It goes on until the chances reach the target and least rows are seen.
+        rows has the number in each bucket.  A query goes on until the chances reach
+        the target and least rows are seen.
         """
         chance = self.chances(queries)
         order = np.argsort(-chance, axis=2, kind="stable")
@@ -103,7 +109,7 @@ class Hashing:
         seen = np.cumsum(held, axis=2) - held
         visited = np.zeros(chance.shape, dtype=bool)
         np.put_along_axis(visited, order, (before < target) | (seen < least), axis=2)
-        return visited & (rows > 0)
+        return np.where(visited & (rows > 0), np.maximum(chance, 1e-300), 0)
 
     def _fit_target(self, queries: np.ndarray, sample: np.ndarray, near: np.ndarray) -> float:
         """The smallest target that finds enough of the sample's neighbours."""
@@ -111,7 +117,7 @@ class Hashing:
         rows = np.array([np.bincount(b, minlength=BUCKETS) for b in buckets.T])
         for target in np.arange(0.05, 1, 0.05):
             found = np.zeros(near.shape, dtype=bool)
-            visited = self.visits(queries, rows, 0, target)
+            visited = self.visits(queries, rows, 0, target) > 0
             for table in range(TABLES):
                 found |= np.take_along_axis(visited[:, table], buckets[near, table], axis=1)
             if found.mean() >= WANTED_RECALL:
@@ -161,19 +167,21 @@ def nearest(embeddings: DataFrame, queries: DataFrame, wanted: int = 20) -> Data
     ignored.  Nearest are the largest inner products, in double precision; ties
     go to the smaller vec_id.  A query never finds rows of its own vec_id; repeated
     rows are found once.  Rows with a null vec_id, and vectors that are null, zero
-    or hold null or infinite parts, take no part.  If there are fewer rows than
-    wanted, all are returned.
+    or hold null or infinite parts, take no part, and neither do vectors of another
+    length than most.  If there are fewer rows than wanted, all are returned.
     """
     checkpoint_dir(embeddings.sparkSession)
-    columns = "query_id bigint, vec_id bigint, score double"
     usable = F.col("vec_id").isNotNull() & is_usable()
     rows, asked = (x.select("vec_id", "embedding").where(usable) for x in (embeddings, queries))
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x))
-    size = rows.agg(F.count(F.lit(1)).alias("n"), F.max(length).alias("longest")).first()
+    size = rows.agg(
+        F.count(F.lit(1)).alias("n"), F.max(length).alias("longest"), F.mode(F.size("embedding"), True).alias("axes")
+    ).first()
     if not size.n:
         return embeddings.sparkSession.createDataFrame(
             [], "query_id bigint, rank int, vec_id bigint, score double"
         )
+    rows, asked = (x.where(F.size("embedding") == size.axes) for x in (rows, asked))
     share = min(1.0, 1.2 * SAMPLE_ROWS / size.n)
     sample = rows.select("embedding").sample(share, seed=1).limit(SAMPLE_ROWS).toArrow()
     if not sample.num_rows:
@@ -208,21 +216,26 @@ def nearest(embeddings: DataFrame, queries: DataFrame, wanted: int = 20) -> Data
                 visited = hashing.visits(
                     to_matrix(some.column("embedding")), held, wanted + 1, hashing.target
                 )
-                query, code = np.nonzero(visited.reshape(len(visited), -1))
+                visited = visited.reshape(len(visited), -1)
+                query, code = np.nonzero(visited)
                 times = parts[code]
-                query, code = np.repeat(query, times), np.repeat(code, times)
+                query, code, chance = (np.repeat(x, times) for x in (query, code, visited[query, code]))
                 part = np.arange(len(code)) - np.repeat(np.cumsum(times) - times, times)
                 shelf = first[code] + part
                 order = np.lexsort((code, shelf, query))
-                query, code, shelf = query[order], code[order], shelf[order]
+                query, code, shelf, chance = query[order], code[order], shelf[order], chance[order]
                 new = np.flatnonzero(np.diff(query, prepend=-1) | np.diff(shelf, prepend=-1))
                 each = some.take(pa.array(query[new]))
+                best_first = np.lexsort((-np.maximum.reduceat(chance, new), query[new])) if len(new) else new
+                place = np.empty(len(new), dtype=np.int64)
+                place[best_first] = np.arange(len(new)) - np.searchsorted(query[new], query[new])
+                turn = np.ceil(np.log2((place + 1) / FIRST_SHELVES) / 2).clip(0).astype(np.int32)
                 codes = pa.ListArray.from_arrays(
                     pa.array(np.append(new, len(code)), pa.int32()), pa.array(code)
                 )
                 yield pa.RecordBatch.from_arrays(
-                    [*each.columns, codes, pa.array(shelf[new])],
-                    names=["vec_id", "embedding", "codes", "shelf"],
+                    [*each.columns, codes, pa.array(shelf[new]), pa.array(turn)],
+                    names=["vec_id", "embedding", "codes", "shelf", "turn"],
                 )
 
     def search(shelf: pa.Table, visitors: pa.Table) -> pa.Table:
@@ -250,25 +263,35 @@ def nearest(embeddings: DataFrame, queries: DataFrame, wanted: int = 20) -> Data
             visited[owner[here], at[here]] = True
             allowed = np.logical_or.reduceat(visited[:, code], once, axis=1)
             allowed &= query_id[:, None] != vec_id
-            scores = np.where(allowed, queries @ vectors.T, -np.inf)
+            scores = queries @ vectors.T
+            least = some.column("least").to_numpy()[:, None]  # what matrix products round off is not decisive
+            scores = np.where(allowed & (scores >= least - 1e-9 * np.abs(least) - 1e-300), scores, -np.inf)
             query, vector, score = _best(scores, queries, vectors, wanted)
             found.append(
                 pa.table({"query_id": query_id[query], "vec_id": vec_id[vector], "score": score})
             )
         return pa.concat_tables(found)
 
-    shelves = rows.mapInArrow(
+    shelves = stored(rows.mapInArrow(
         shelved, "vec_id bigint, embedding array<float>, code bigint, shelf bigint"
-    )
-    visitors = asked.mapInArrow(
-        visiting, "vec_id bigint, embedding array<float>, codes array<bigint>, shelf bigint"
-    )
-    found = (
-        shelves.groupBy("shelf").cogroup(visitors.groupBy("shelf")).applyInArrow(search, columns)
-    )
+    ))
+    visitors = stored(asked.mapInArrow(
+        visiting, "vec_id bigint, embedding array<float>, codes array<bigint>, shelf bigint, turn int"
+    ))
     # A vector found by several tables has one rank.
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        found.withColumn("rank", F.dense_rank().over(best)).where(F.col("rank") <= wanted)
-        .select("query_id", "rank", "vec_id", "score").distinct()
-    )
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    best = None
+    for turn in range((visitors.agg(F.max("turn")).first()[0] or 0) + 1):
+        now = visitors.where(F.col("turn") == turn).drop("turn")
+        if best is None:
+            now = now.withColumn("least", F.lit(float("-inf")))
+        else:
+            weakest = best.where(F.col("rank") == wanted).select(F.col("query_id").alias("vec_id"), F.col("score").alias("least"))
+            now = now.join(weakest, "vec_id", "left").fillna(float("-inf"), "least")
+        found = shelves.groupBy("shelf").cogroup(now.groupBy("shelf")).applyInArrow(
+            search, "query_id bigint, vec_id bigint, score double"
+        )
+        if best is not None:
+            found = found.unionByName(best.drop("rank"))
+        best = stored(found.withColumn("rank", rank).where(F.col("rank") <= wanted).distinct())
+    return best.select("query_id", "rank", "vec_id", "score")

@@ -108,11 +108,12 @@ def vectors(spark):
     points = np.vstack([points, points[:60] + 0.05 * source.standard_normal((60, 16)), points[:20], points[:1].repeat(30, 0)])
     rows = [(i, [float(np.float32(x)) for x in p], i % 2 if i < 300 else (i - 300) % 60 % 2) for i, p in enumerate(points)]
     rows += [(900, None, 1), (901, [0.0] * 16, 1), (902, [float("nan")] * 16, 1), (903, [None] * 16, 1), (904, rows[0][1], None)]
+    rows += [(905, [1.0] * 3, 1), (906, [1.0] * 3, 1), (907, [], 1)]  # of another length
     return spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int")
 
 
 def usable(vectors):
-    return [r for r in vectors.collect() if r.embedding and all(x is not None and np.isfinite(x) for x in r.embedding) and any(r.embedding)]
+    return [r for r in vectors.collect() if r.embedding and len(r.embedding) == 16 and all(x is not None and np.isfinite(x) for x in r.embedding) and any(r.embedding)]
 
 
 def test_embedding_links(vectors, monkeypatch):
@@ -131,7 +132,8 @@ def test_embedding_links(vectors, monkeypatch):
         assert (r.n_links, r.component_id, r.kept) == (count[i], want[i], want[i] == i)
 
 
-def test_nearest_recall_and_ties(vectors):
+def test_nearest_recall_and_ties(vectors, monkeypatch):
+    monkeypatch.setattr(nearest, "SHELF_ROWS", 100)  # so that there are several rounds
     queries = vectors.where("vec_id % 20 = 0")
     rows = nearest.nearest(vectors, queries, wanted=10).collect()
     points = {r.vec_id: np.array(r.embedding, dtype=float) for r in usable(vectors)}
