@@ -110,7 +110,8 @@ def run_quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_sharding(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in one of 24 shards of near-equal bytes."""
-    placed = sharding.assign_shards(_table(spark, folder, "documents"), shards=24)
+    pieces = token_counts.piece_vocabulary(piece_model())
+    placed = sharding.assign_shards(_table(spark, folder, "documents"), 24, *pieces)
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paytables.llm.token_counts import count_tokens
 from paytables.session import checkpoint_dir
 
 CELL_ROWS = 20_000
@@ -69,23 +70,27 @@ def _place_large(rows: DataFrame, total: np.ndarray, cells: int, shards: int) ->
     return rows.sparkSession.createDataFrame(pa.table({"group": groups, "places": places}))
 
 
-def assign_shards(documents: DataFrame, shards: int) -> DataFrame:
+def assign_shards(
+    documents: DataFrame, shards: int, initial: list[str], continuation: list[str]
+) -> DataFrame:
     """doc_id, size, text_crc32, shard and slot of every row.
 
-    documents has doc_id and text; other columns are ignored.  size is the
+    documents has doc_id and text; other columns are ignored.  Tokens are word
+    pieces of the vocabulary given (see token_counts).  size is the
     text's UTF-8 bytes and a row's overhead; a null text has no bytes, no
     checksum and forms a group with other null texts.  Slots count a shard's
     rows from 0 without gaps.  Repeated rows are placed each; an empty table
     gives no rows.
     """
     checkpoint_dir(documents.sparkSession)
-    rows = documents.select(
-        "doc_id",
+    measured = documents.select(
+        "doc_id", "text",
         (F.coalesce(F.octet_length("text"), F.lit(0)) + OVERHEAD).cast("long").alias("size"),
-        F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long").alias("tokens"),
         F.crc32("text").alias("text_crc32"),
         F.xxhash64("text").alias("group"),
-    ).checkpoint()
+    )
+    kept = ["doc_id", "size", "text_crc32", "group"]
+    rows = count_tokens(measured, initial, continuation, kept).withColumnRenamed("n_tokens", "tokens").checkpoint()
     sums = rows.agg(F.sum("size"), F.sum("tokens"), F.count(F.lit(1))).first()
     total = np.array([n or 0 for n in sums], dtype=float)
     cells = -(-int(total[2]) // CELL_ROWS) or 1

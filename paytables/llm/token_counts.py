@@ -21,6 +21,7 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 CACHE_SIZE = 1_000_000  # distinct words whose lengths a worker keeps
 
@@ -130,10 +131,12 @@ def piece_vocabulary(model: bytes) -> tuple[list[str], list[str]]:
     return initial, continuation
 
 
-def count_tokens(documents: DataFrame, initial: list[str], continuation: list[str]) -> DataFrame:
-    """doc_id and n_tokens of every row.
+def count_tokens(
+    documents: DataFrame, initial: list[str], continuation: list[str], keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """The kept columns and n_tokens of every row.
 
-    documents has doc_id and text; other columns are ignored.  Null, empty
+    documents has text and the columns to keep; others are ignored.  Null, empty
     and blank texts have no tokens; repeated rows are counted each; an empty
     table gives no rows.
     """
@@ -141,10 +144,11 @@ def count_tokens(documents: DataFrame, initial: list[str], continuation: list[st
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PieceCounter(initial, continuation)
         for batch in batches:
-            lengths = [counter.text(t.as_py()) for t in batch.column("text")]
+            lengths = [counter.text(t.as_py()) for t in batch.column(len(keep))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(lengths, pa.int64())],
-                names=["doc_id", "n_tokens"],
+                [*batch.columns[: len(keep)], pa.array(lengths, pa.int64())], names=[*keep, "n_tokens"]
             )
 
-    return documents.select("doc_id", "text").mapInArrow(count, "doc_id bigint, n_tokens bigint")
+    rows = documents.select(*keep, "text")
+    schema = T.StructType([*rows.schema.fields[: len(keep)], T.StructField("n_tokens", T.LongType())])
+    return rows.mapInArrow(count, schema)

@@ -8,8 +8,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from paytables.llm import embedding_dedup, nearest, perplexity, sharding, simhash, substring_dedup
+from paytables.llm import embedding_dedup, nearest, perplexity, sharding, simhash, substring_dedup, token_counts
 from paytables.llm.components import connected_components
 
 
@@ -149,31 +150,43 @@ def test_nearest_recall_and_ties(vectors, monkeypatch):
     assert few.count() == 3
 
 
-def test_shards_are_equal_and_keep_copies_together(spark, documents):
+@pytest.fixture(scope="module")
+def pieces(piece_model):
+    return token_counts.piece_vocabulary(piece_model)
+
+
+def test_shards_are_equal_and_keep_copies_together(spark, documents, pieces):
     source = random.Random(8)
     rows = [(i, made_up_words(source.randrange(1, 60), source)) for i in range(3_000)]
     rows += [(5_000 + i, "a very frequent text") for i in range(1_500)] + [(7_000 + i, rows[i][1]) for i in range(300)]
+    # Without spaces: few bytes and words, many tokens.
+    rows += [(9_000 + i, "".join(source.choices("中文字母表", k=source.randrange(1, 90)))) for i in range(600)]
     table = documents.select("doc_id", "text").where("doc_id != 7").unionByName(
         spark.createDataFrame(rows, "doc_id bigint, text string")
     )
-    found = sharding.assign_shards(table, 6).toPandas()
+    found = sharding.assign_shards(table, 6, *pieces).toPandas()
     assert len(found) == table.count()
-    sizes = found.groupby("shard")["size"].sum()
-    assert len(sizes) == 6 and sizes.max() / sizes.min() < 1.02
+    measured = token_counts.count_tokens(table.withColumn("text_crc32", F.crc32("text")), *pieces, keep=["text_crc32"])
+    tokens = {r.text_crc32: r.n_tokens for r in measured.dropna(subset=["text_crc32"]).collect()}
+    found["tokens"] = found["text_crc32"].map(tokens).fillna(0)
+    shares = found.assign(rows=1).groupby("shard")[["size", "tokens", "rows"]].sum()
+    assert len(shares) == 6
+    spread = (shares.max() / shares.min()).to_dict()
+    assert spread["size"] < 1.02 and spread["tokens"] < 1.05 and spread["rows"] < 1.05, spread
     for _, shard in found.groupby("shard"):
         assert sorted(shard["slot"]) == list(range(len(shard)))
     shards = found.groupby("text_crc32")["shard"].nunique()
     assert (shards > 1).sum() == 1
 
 
-def test_copies_that_fit_a_shard_are_not_split(spark, monkeypatch):
+def test_copies_that_fit_a_shard_are_not_split(spark, monkeypatch, pieces):
     source = random.Random(10)
     texts = [made_up_words(source.randrange(20, 60), source) for _ in range(4_000)]
     few = [(i, texts[i % 190]) for i in range(200)]
     many = list(enumerate(texts + [t for t in texts[:5] for _ in range(300)]))
     for rows, cell_rows in ((few, 20_000), (many, 500)):
         monkeypatch.setattr(sharding, "CELL_ROWS", cell_rows)
-        found = sharding.assign_shards(spark.createDataFrame(rows, "doc_id bigint, text string"), 8).toPandas()
+        found = sharding.assign_shards(spark.createDataFrame(rows, "doc_id bigint, text string"), 8, *pieces).toPandas()
         assert len(found) == len(rows)
         assert (found.groupby("text_crc32")["shard"].nunique() == 1).all()
         sizes = found.groupby("shard")["size"].sum()
@@ -234,6 +247,6 @@ def test_perplexity_is_the_same_without_the_table(spark, table_folder, monkeypat
 def test_no_rows(spark, no_documents, vectors):
     assert simhash.near_duplicates(no_documents).count() == 0
     assert substring_dedup.remove_repeats(no_documents).count() == 0
-    assert sharding.assign_shards(no_documents, 3).count() == 0
+    assert sharding.assign_shards(no_documents, 3, [], []).count() == 0
     assert embedding_dedup.near_duplicates(vectors.where("false")).count() == 0
     assert nearest.nearest(vectors.where("false"), vectors).count() == 0
