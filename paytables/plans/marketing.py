@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -125,37 +126,75 @@ def company_segments(payment: DataFrame, company: DataFrame, k: int = 5) -> Data
     )
 
 
+def _common_course(totals: dict[int, int], start: int) -> tuple[float, list[float]]:
+    """All companies' growth over a year, and the season of the next three months.
+
+    totals has the payments by months of age; those from age start on are known.
+    Both are 1 unless the counts clearly show something else.
+    """
+    years = np.array([[totals.get(start + 12 * year + i, 0) for i in range(12)] for year in range(3)], dtype=float)
+    late, early, first = years.sum(axis=1)
+    growth = 1.0
+    if late and early:  # only what is more than chance
+        change, chance = late / early - 1, 2 * (1 / late + 1 / early) ** 0.5
+        growth += float(np.sign(change)) * max(abs(change) - chance, 0)
+    if not years.all():
+        return growth, [1.0] * 3
+    # By months of age within each year, without the growth during the year.
+    level = years * (late / first) ** (np.arange(12) / 24)
+    season, noise = (level / level.mean(axis=1, keepdims=True)).mean(axis=0), 1 / years.sum(axis=0)
+    real = max(season.var() - 2 * noise.mean(), 0)  # clearly more than chance
+    season = 1 + real / (real + noise) * (season - 1)
+    return growth, [float(season[12 - ahead]) for ahead in (1, 2, 3)]
+
+
 def company_volume_forecast(payment: DataFrame) -> DataFrame:
     """Payments expected per company in the latest three months and the next three.
 
-    The forecast is the company's mean monthly count over the twelve months
-    before the first month forecast; the latest three months come with their
-    actual counts, as a test.  One aggregation per company; a payment without
-    a time or company is left out.
+    A company's level is its mean monthly count over the twelve months before.  It
+    is carried on by the company's own growth over the year before that, as far as
+    companies differ in growth by more than chance, and otherwise by that of all
+    companies, and by the season that all share.  The latest three months come with their
+    actual counts, as a test of a forecast made before them.  One aggregation per
+    company; a payment without a time or company is left out.
     """
+    checkpoint_dir(payment.sparkSession)
     dated = payment.where(F.col("timestamp").isNotNull() & F.col("company_id").isNotNull())
-    latest = dated.agg(F.max("timestamp").alias("latest")).first().latest
-    last = 0 if latest is None else latest.year * 12 + latest.month - 1
-    age = F.lit(last) - (F.year("timestamp") * 12 + F.month("timestamp") - 1)  # months before the latest
+    months = dated.groupBy((F.year("timestamp") * 12 + F.month("timestamp") - 1).alias("month")).count()
+    totals = {r.month: r["count"] for r in months.collect()}  # calendar months
+    last = max(totals, default=0)
+    ages = {last - month: n for month, n in totals.items()}
+    age = F.lit(last) - (F.year("timestamp") * 12 + F.month("timestamp") - 1)
+    years = {"test_late": 3, "test_early": 15, "next_late": 0, "next_early": 12}
     counts = dated.groupBy("company_id").agg(
         *[F.count_if(age == i).alias(f"ago_{i}") for i in range(3)],
-        (F.count_if(age.between(3, 14)) / 12).alias("before_test"),
-        (F.count_if(age.between(0, 11)) / 12).alias("before_next"),
-    )
+        *[F.count_if(age.between(low, low + 11)).alias(name) for name, low in years.items()],
+    ).checkpoint()
+
+    def expected(name: str, start: int) -> list[F.Column]:
+        growth, season = _common_course(ages, start)
+        late, early = F.col(f"{name}_late"), F.col(f"{name}_early")
+        # How far companies' growth differs beyond the noise of their counts, if it clearly does.
+        noise = late + growth**2 * early
+        beyond = F.sum((late - growth * early) ** 2 - noise) - 2 * F.sqrt(2 * F.sum(noise**2))
+        spread = max(counts.agg(beyond / F.nullif(F.sum(early**2), F.lit(0))).first()[0] or 0.0, 0.0)
+        trust = spread * early**2 / F.nullif(spread * early**2 + noise, F.lit(0.0))
+        own = F.lit(growth) + F.coalesce(trust * (late / F.nullif(early, F.lit(0)) - growth), F.lit(0.0))
+        own = F.greatest(F.lit(0.25), F.least(F.lit(4.0), own))
+        # From the middle of the twelve months to the middle of the month forecast.
+        return [late / 12 * F.pow(own, F.lit((5.5 + i) / 12)) * season[i - 1] for i in (1, 2, 3)]
 
     def month(ahead: int) -> F.Column:
         at = last + ahead
         return F.make_date(F.lit(at // 12), F.lit(at % 12 + 1), F.lit(1)).alias("month")
 
     test = [
-        F.struct(month(-i), F.col("before_test").alias("expected_tx"), F.col(f"ago_{i}").alias("actual_tx"))
-        for i in range(3)
+        F.struct(month(-i), forecast.alias("expected_tx"), F.col(f"ago_{i}").alias("actual_tx"))
+        for i, forecast in zip((2, 1, 0), expected("test", 3))
     ]
     future = [
-        F.struct(
-            month(i), F.col("before_next").alias("expected_tx"), F.lit(None).cast("bigint").alias("actual_tx")
-        )
-        for i in range(1, 4)
+        F.struct(month(i), forecast.alias("expected_tx"), F.lit(None).cast("bigint").alias("actual_tx"))
+        for i, forecast in zip((1, 2, 3), expected("next", 0))
     ]
     return counts.select("company_id", F.inline(F.array(*test, *future)))
 

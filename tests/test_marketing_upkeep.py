@@ -86,7 +86,7 @@ def test_segments_are_near_their_centres(spark, sf):
 
 
 def test_forecast(spark):
-    times = [(2020, 2)] * 4 + [(2019, 11)] * 24 + [(2018, 11)] * 7 + [(2019, 12)]
+    times = [(2020, 2)] * 4 + [(2019, 11)] * 24 + [(2017, 11)] * 7 + [(2019, 12)]
     payment = _payments(spark, [("a", 1, 0.0, dt.datetime(y, m, 3), 1) for y, m in times] + [("b", 1, 0.0, None, 1)])
     got = sorted(tuple(r) for r in marketing.company_volume_forecast(payment).collect())
     assert got == [
@@ -98,6 +98,30 @@ def test_forecast(spark):
     assert marketing.company_volume_forecast(payment.limit(0)).isEmpty()
 
 
+def test_forecast_follows_growth_and_season(spark):
+    """Some companies double in half a year, the others don't; all sell twice as much each December."""
+    rows = []
+    for month in range(60):  # the last is December 2024
+        at = dt.datetime(2020 + month // 12, month % 12 + 1, 5)
+        busy = 2 if at.month == 12 else 1
+        rows += [(at, f"flat{i}", 20 * busy) for i in range(8)]
+        rows += [(at, f"up{i}", round(busy * 4 * 2 ** (max(month - 36, 0) / 6))) for i in range(8)]
+    table = spark.createDataFrame(rows, "timestamp timestamp_ntz, company_id string, n int")
+    payment = table.selectExpr("timestamp", "company_id", "explode(sequence(1, n))")
+    found = {(r.company_id, r.month): r for r in marketing.company_volume_forecast(payment).collect()}
+    counts = {(c, t.date().replace(day=1)): n for t, c, n in rows}
+    error = plain = 0
+    for (company, month), row in found.items():
+        if row.actual_tx is not None:
+            assert row.actual_tx == counts[company, month]
+            before = [n for (c, m), n in counts.items() if c == company and dt.date(2023, 10, 1) <= m < dt.date(2024, 10, 1)]
+            error += (row.expected_tx - row.actual_tx) ** 2
+            plain += (sum(before) / 12 - row.actual_tx) ** 2
+    assert error < plain / 3
+    december, march = (found["flat1", month].expected_tx for month in (dt.date(2024, 12, 1), dt.date(2025, 3, 1)))
+    assert december > 1.5 * march and found["up1", dt.date(2025, 3, 1)].expected_tx > 60
+
+
 def test_company_cleanup(spark, small):
     store = TableStore.for_session(spark)
     for name, rows in zip(("payment", "company"), small):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from paytables.contracts import PAYMENT_SCHEMA
 from paytables.plans import analytics
 from paytables.sources import stream_table
-from paytables.streaming import feeds
+from paytables.streaming import changelog, feeds
 from paytables.streaming.feeds import StreamRun
 
 
@@ -112,3 +112,19 @@ def test_change_log_replay_overwrites_its_batch_and_latest_batch_wins(spark, tmp
     assert sorted(tuple(r) for r in log.read(spark).collect()) == [("a", 2), ("b", 1)]
     log.write_batch(rows([("b", 5)]), 10)
     assert sorted(tuple(r) for r in log.read(spark).collect()) == [("a", 2), ("b", 5)]
+
+
+def test_folded_log_reads_only_what_came_after(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changelog, "FOLD_EVERY", 3)
+    log = changelog.KeyedChangeLog.create(str(tmp_path / "log"), ["k"], ["k", "v"])
+    current = {}
+    for batch in range(8):
+        rows = [(k, batch * 10 + k) for k in range(batch % 4, 6, 2)]
+        current.update(rows)
+        for _ in range(2):  # a batch may be replayed
+            log.write_batch(spark.createDataFrame(rows, "k int, v int"), batch)
+        assert {r.k: r.v for r in log.read(spark).collect()} == current
+    for batch in range(6):  # already folded, so their rows are not looked at again
+        path = str(tmp_path / "log" / f"log_batch={batch:012d}")
+        spark.createDataFrame([(99, -1)], "k int, v int").write.mode("overwrite").parquet(path)
+    assert {r.k: r.v for r in log.read(spark).collect()} == current
