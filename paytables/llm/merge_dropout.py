@@ -21,6 +21,7 @@ import re
 from bisect import bisect
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -46,18 +47,19 @@ class MergeDropout:
         processor = SentencePieceProcessor(model_proto=model)
         self._dropout, self._limit, self._seed = dropout, int(dropout * 2**64), seed
         self._costs: dict[str, float] = {}  # a merge's turn, the least first
-        self._ids: dict[str, int] = {}
-        self._bytes: list[int] = [0] * 256
-        self._texts: list[bytes] = []
+        self._ids: dict[str, bytes] = {}  # as they are written
+        self._bytes: list[bytes] = [bytes(4)] * 256
+        texts: list[bytes] = []
         for i in range(processor.get_piece_size()):
             piece, content = processor.id_to_piece(i), b""
             if processor.is_byte(i):
                 content = bytes([int(piece[3:5], 16)])
-                self._bytes[content[0]] = i
+                self._bytes[content[0]] = i.to_bytes(4, "little")
             elif not (processor.is_control(i) or processor.is_unknown(i)):
                 content = piece.replace(SPACE, " ").encode()
-                self._costs[piece], self._ids[piece] = -processor.get_score(i), i
-            self._texts.append(content)
+                self._costs[piece], self._ids[piece] = -processor.get_score(i), i.to_bytes(4, "little")
+            texts.append(content)
+        self._texts = pa.array(texts, pa.large_binary())
         # By word: the least draw that skips no merge, and the ids; then the
         # ranges of other draws, in order, and theirs.
         self._whole: dict[str, tuple[float, bytes]] = {}
@@ -77,24 +79,17 @@ class MergeDropout:
         place = (key ^ (left << 40 | right << 20 | stop)) * _MIX & _WORD
         return (place ^ place >> 32) * _MIX & _WORD < self._limit
 
-    def _merge(self, chunk: str, draw: float) -> tuple[list[str], float, float]:
-        """Segment one chunk by an agenda of merges, best score first.
-
-        Also gives the range of draws with this result, empty if unknown.
-        """
-        if len(chunk) <= WORD_LENGTH:
-            return self._merge_word(chunk, draw)
-        return self._merge_long(chunk, int(draw * 2**53)), draw, draw
-
     def _merge_word(self, chunk: str, draw: float) -> tuple[list[str], float, float]:
-        """The agenda as a plain list, which is faster for few characters.
+        """Segment a short chunk by an agenda of merges, best score first.
 
-        Each merge divides the range of draws: the lower part skips it.
+        The agenda is a plain list, which is faster for few characters.  Each merge
+        divides the range of draws: the lower part skips it.  Also gives the range of
+        draws with this result, empty if unknown.
         """
         cost, never, dropout = self._costs.get, float("inf"), self._dropout
         low, high, known = 0.0, 1.0, True
         starts = list(range(len(chunk) + 1))
-        agenda = [cost(chunk[i : i + 2], never) for i in range(len(chunk) - 1)]
+        agenda = [cost(pair, never) for pair in map(add, chunk, chunk[1:])]
         while agenda and (best := min(agenda)) < never:
             i = agenda.index(best)
             if dropout:
@@ -175,14 +170,16 @@ class MergeDropout:
         # A space mark that the text itself holds is written as bytes, else it
         # would decode to a space.
         known = {} if chunk == SPACE else self._ids
-        merged, low, high = self._merge(chunk.replace(" ", SPACE), draw)
-        ids: list[int] = []
-        for piece in merged:
-            if piece in known:
-                ids.append(known[piece])
-            else:
-                ids.extend(self._bytes[b] for b in piece.encode())
-        return b"".join([i.to_bytes(4, "little") for i in ids]), low, high
+        chunk = chunk.replace(" ", SPACE)
+        if len(chunk) <= WORD_LENGTH:
+            merged, low, high = self._merge_word(chunk, draw)
+        else:
+            merged, low, high = self._merge_long(chunk, int(draw * 2**53)), draw, draw
+        try:
+            return b"".join([known[piece] for piece in merged]), low, high
+        except KeyError:  # characters without a piece are written as bytes
+            spelled = self._bytes
+            return b"".join([known.get(p) or b"".join([spelled[b] for b in p.encode()]) for p in merged]), low, high
 
     def encode_words(self, words: list[str], document: int | None = 0) -> list[bytes]:
         """The ids of each word of a document."""
@@ -205,8 +202,8 @@ class MergeDropout:
 
     def decode(self, ids: bytes) -> str:
         """The text that was encoded."""
-        texts = self._texts
-        return b"".join([texts[i] for i in np.frombuffer(ids, ID_TYPE).tolist()])[1:].decode()
+        pieces = self._texts.take(pa.array(np.frombuffer(ids, ID_TYPE)))  # lie one behind the other
+        return pieces.buffers()[2].to_pybytes()[1:].decode() if len(pieces) else ""
 
 
 @lru_cache(maxsize=2)

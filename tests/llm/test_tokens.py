@@ -156,7 +156,7 @@ def test_kept_segmentations_follow_the_dropout_rate(piece_model):
     found = Counter(ids for i in range(20) for ids in dropped.encode_words(["model"] * 1_000, i))
     source = random.Random(2)
     wanted = Counter(
-        b"".join(dropped._ids[piece].to_bytes(4, "little") for piece in dropped._merge_long("▁model", source.getrandbits(64)))
+        b"".join(dropped._ids[piece] for piece in dropped._merge_long("▁model", source.getrandbits(64)))
         for _ in range(20_000)
     )
     assert len(found) > 5
