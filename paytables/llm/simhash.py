@@ -211,5 +211,7 @@ def drop_near_duplicates(documents: DataFrame, shingle: int = 4, max_bits: int =
 
     others = found.toDF("other_id", "other_version", "kept", "rows")
     once = documents.join(others, same(others), "left_anti")
+    if found.where("kept").isEmpty():  # no row that stays is repeated
+        return once
     repeated = documents.join(others.where("kept"), same(others), "left_semi").withColumn("__version", text_version())
     return once.unionByName(repeated.dropDuplicates(["doc_id", "__version"]).drop("__version"))
