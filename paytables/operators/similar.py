@@ -2,36 +2,43 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from itertools import combinations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytables.session import checkpoint_dir
 
-GROUP = 3  # letters to a group
+ENDINGS = (0, 6, 12, 18, 24)  # lengths tried for an ending that many texts share
+SLICE = 500  # texts taken at once; each gives some hundred signs
 
 
-def _letter_groups(text: str) -> list[tuple[str, int]]:
-    """Overlapping letter groups with their place; a group's second occurrence is another one."""
-    seen: Counter[str] = Counter()
-    found = []
-    for place in range(len(text) - GROUP + 1):
-        group = text[place : place + GROUP]
-        seen[group] += 1
-        found.append((f"{group}{seen[group]}", place))
+def _cut(length: int, ending: int) -> int:
+    """Where a text is cut in two: in the middle of what comes before a usual ending."""
+    return max((length - ending) // 2, length // 4)
+
+
+def _shortened(part: str, gone: int) -> set[str]:
+    """The part with ``gone`` letters left out, in every way."""
+    found = {part}
+    for _ in range(gone):
+        found = {text[:i] + text[i + 1 :] for text in found for i in range(len(text))} or found
     return found
 
 
-def _shortened(text: str, slips: int) -> list[tuple[str, int]]:
-    """The text with up to ``slips`` letters missing, in every way."""
-    return [
-        ("".join(c for i, c in enumerate(text) if i not in gone), 0)
-        for n in range(min(slips, len(text)) + 1) for gone in combinations(range(len(text)), n)
-    ]
+def _usual_ending(texts: DataFrame) -> int:
+    """The ending for which the fewest pairs of texts have one of their two parts in common."""
+    length = F.length("text")
+    parts = []
+    for ending in ENDINGS:
+        cut = F.greatest(F.floor((length - ending) / 2), F.floor(length / 4)).cast("int")
+        for side, part in enumerate((F.substring("text", F.lit(1), cut), F.substring("text", cut + 1, length))):
+            parts.append(F.struct(F.lit(ending).alias("ending"), F.xxhash64(F.lit(side), length, part).alias("part")))
+    shared = texts.select(F.explode(F.array(*parts)).alias("p")).groupBy("p").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    pairs = shared.groupBy("p.ending").agg(F.sum(F.col("n") * F.col("n")).alias("pairs"))
+    best = pairs.orderBy("pairs", "ending").first()  # a row per ending tried
+    return best.ending if best else 0
 
 
 def similar_texts(texts: DataFrame, slips: int) -> DataFrame:
@@ -40,41 +47,41 @@ def similar_texts(texts: DataFrame, slips: int) -> DataFrame:
     texts has a column text, whose distinct values are compared; a is the smaller.
     An edit inserts, deletes or replaces one character.
 
-    An edit touches at most three letter groups, so two such texts share one of
-    their rarest 3 * slips + 1.  Only these are joined, which keeps frequent
-    groups, such as an e-mail address's ending, out of the join.  Texts too short
-    for that meet in a text that both become by leaving out letters.
+    The shorter text of a pair is cut in two, so one of its parts has at most half
+    of the edits.  That part and as many letters at the same end of the other text
+    become equal by leaving out that number of letters from each.  Texts that meet
+    so have about half their letters in common, and an ending that many texts
+    share, such as an e-mail address's, doesn't count as half a text.
     """
-    kept = GROUP * slips + 1
-    short = kept + GROUP - 2  # up to this length two texts may share no group at all
+    checkpoint_dir(texts.sparkSession)
+    distinct = texts.select("text").where("text IS NOT NULL").distinct()
+    distinct = distinct.select(F.monotonically_increasing_id().alias("id"), "text").checkpoint()
+    ending, gone = _usual_ending(distinct), slips // 2
 
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = (pa.string(), pa.int32(), pa.bool_(), pa.string(), pa.int32())
+    def signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text in batch.column(0).to_pylist():
-                rows += [(text, len(text), False, key, place) for key, place in _letter_groups(text)]
-                if len(text) <= short:
-                    rows += [(text, len(text), True, key, place) for key, place in _shortened(text, slips)]
-            columns = zip(*rows) if rows else [()] * len(types)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
-
-    names = ["text", "length", "short", "key", "place"]
-    schema = "text string, length int, short boolean, key string, place int"
-    distinct = texts.select("text").where("text IS NOT NULL").distinct()
-    checkpoint_dir(texts.sparkSession)
-    found = distinct.mapInArrow(keys, schema).checkpoint()
-    groups = found.where("NOT short")
-    rarity = groups.groupBy("key").agg(F.count(F.lit(1)).alias("texts"))
-    rank = F.row_number().over(Window.partitionBy("text").orderBy("texts", "key"))
-    rarest = groups.join(rarity, "key").withColumn("rank", rank).where(F.col("rank") <= kept).select(*names)
-    signs = rarest.unionByName(found.where("short")).checkpoint()
-    one, other = (signs.toDF(name, f"{name}_length", "short", "key", f"{name}_place") for name in "ab")
-    pairs = (
-        one.join(other, ["short", "key"])
-        .where(F.col("a") < F.col("b"))
-        .where(F.abs(F.col("a_length") - F.col("b_length")) <= slips)
-        .where(F.abs(F.col("a_place") - F.col("b_place")) <= slips)
-        .select("a", "b").distinct()
+            for start in range(0, batch.num_rows, SLICE):
+                rows = []
+                for id, text in zip(*(column.to_pylist() for column in batch.slice(start, SLICE).columns)):
+                    for longer in range(min(slips, len(text)) + 1):  # than the text it is compared with
+                        length = len(text) - longer
+                        cut = _cut(length, ending)
+                        rows += [(id, longer, length, True, sign) for sign in _shortened(text[:cut], gone)]
+                        rows += [(id, longer, length, False, sign) for sign in _shortened(text[len(text) - length + cut :], gone)]
+                types = (pa.int64(), pa.int32(), pa.int32(), pa.bool_(), pa.string())
+                columns = zip(*rows) if rows else [()] * len(types)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+
+    names = ["id", "longer", "length", "start", "sign"]
+    found = distinct.mapInArrow(signs, "id long, longer int, length int, start boolean, sign string").select(
+        "id", "longer", F.xxhash64("length", "start", "sign").alias("sign")
     )
-    return pairs.withColumn("edits", F.levenshtein("a", "b", slips)).where("edits >= 0")
+    # Spark takes the signs for as small as the texts they come from, so the kind of join is named.
+    one = found.where("longer = 0").select(F.col("id").alias("one"), "sign").hint("merge")
+    other = found.select(F.col("id").alias("other"), "longer", "sign")
+    met = one.join(other, "sign").where((F.col("longer") > 0) | (F.col("one") < F.col("other"))).select("one", "other").distinct()
+    # Different signs with one hash only add pairs, which the comparison drops.
+    first, second = distinct.toDF("one", "x"), distinct.toDF("other", "y")
+    pairs = met.join(first.hint("merge"), "one").join(second.hint("merge"), "other")
+    edits = F.levenshtein("x", "y", slips)
+    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), edits.alias("edits")).where("edits >= 0")

@@ -148,6 +148,12 @@ def test_similar_texts_equal_a_comparison_of_all(spark):
         assert {tuple(r) for r in found} == want and len(found) == len(want)
 
 
+def test_similar_texts_broadcast_no_signs(spark):
+    # A text gives some hundred signs, which Spark takes for as small as the text.
+    texts = spark.createDataFrame([("Anna Bell",), ("Anna Ball",)], "text string")
+    assert "Broadcast" not in similar_texts(texts, 3)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_double_entries_ignore_case_spaces_and_encoding(spark):
     rows = [
         ("9", "José", "Roe", "j@mail.example"), ("10", " JOSÉ", "Roe ", "J@mail.example"), ("11", "Jose", "Row", "j@mail.example"),
