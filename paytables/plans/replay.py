@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from paytables.operators import changes
 from paytables.plans.maintenance import card_correction_diff, latest_corrections
+from paytables.session import checkpoint_dir
 from paytables.sources import TableStore, adopt_tables, read_tables
 
 RUNS = "daily_runs"
@@ -32,15 +33,18 @@ def run_day(store: TableStore, day: dt.date) -> None:
     def asked(table: str, key: str) -> DataFrame:
         return store.read(table).where((F.to_date("requested_at") == F.lit(day)) & F.col(key).isNotNull())
 
-    fixes, cancels = asked("card_fix", "card_id"), asked("payment_cancel", "transaction_id")
-    latest = latest_corrections(fixes)
+    checkpoint_dir(store.spark)
+    fixes = asked("card_fix", "card_id")
+    latest = latest_corrections(fixes).checkpoint()
     changed = card_correction_diff(store.read("credit_card"), fixes).count()
     cards = latest.select(F.col("card_id").alias("id"))
-    ids = cancels.select(F.col("transaction_id").alias("id")).distinct()
-    unmatched = [
-        keys.join(store.read(table), "id", "left_anti").select(F.lit(day).alias("day"), F.lit(table).alias("table_name"), "id")
-        for table, keys in (("credit_card", cards), ("payment", ids))
-    ]
+    ids = asked("payment_cancel", "transaction_id").select(F.col("transaction_id").alias("id")).distinct().checkpoint()
+    unmatched = []
+    for table, keys in (("credit_card", cards), ("payment", ids)):
+        held = store.read(table).select("id").join(keys, "id", "left_semi")  # the table itself is not shuffled
+        unmatched.append(
+            keys.join(held, "id", "left_anti").select(F.lit(day).alias("day"), F.lit(table).alias("table_name"), "id")
+        )
     store.append("unmatched_requests", unmatched[0].union(unmatched[1]))
     if changed:
         store.rewrite_segments(
@@ -59,14 +63,20 @@ def daily_runs_replay(spark: SparkSession, database: str, last_day: dt.date | No
 
     Each run starts in a session of its own and finds the tables payment,
     credit_card, card_fix and payment_cancel by name as the day before left them.
+    Where several days wait, the rows they ask for are stored apart first, so the
+    rest of the tables is rewritten once and not every day.
     """
     store = TableStore.named(spark, database)
     dates = [store.read(name).select(F.to_date("requested_at").alias("day")) for name in ("card_fix", "payment_cancel")]
     days = {row.day for row in dates[0].union(dates[1]).distinct().collect()}  # calendar days
     done = {row.day for row in store.read(RUNS).collect()} if store.has(RUNS) else set()
-    for day in sorted(days - done - {None}):
-        if last_day is None or day <= last_day:
-            run_day(TableStore.named(_new_session(spark), database), day)
+    waiting = [day for day in sorted(days - done - {None}) if last_day is None or day <= last_day]
+    if len(waiting) > 1:
+        for table, requests, key in (("credit_card", "card_fix", "card_id"), ("payment", "payment_cancel", "transaction_id")):
+            asked = store.read(requests).where(F.to_date("requested_at").isin(waiting))
+            store.set_apart(table, "id", asked.select(F.col(key).alias("id")))
+    for day in waiting:
+        run_day(TableStore.named(_new_session(spark), database), day)
     return spark.table(f"`{database}`.`{RUNS}`")
 
 

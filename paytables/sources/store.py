@@ -270,6 +270,24 @@ class TableStore:
         self._publish(name, [*kept, path], self.schemas[name])
         return int(read_seen.get["rows"]), int(written_seen.get["rows"])
 
+    def set_apart(self, name: str, key: str, keys: DataFrame) -> None:
+        """Give the rows of table name whose key is in keys a segment of their own.
+
+        Later changes of these rows then rewrite that segment only.  The rows of
+        the table stay the same.
+        """
+        wanted = keys.select(key).where(F.col(key).isNotNull()).distinct()
+        touched = self.segments_holding(name, key, wanted)
+        if not touched:
+            return
+        rows = self.spark.read.schema(self.schemas[name]).parquet(*touched)
+        columns, parts = [f.name for f in self.schemas[name].fields], []
+        for which in ("left_anti", "left_semi"):
+            parts.append(self._new_folder(name))
+            rows.join(wanted, key, which).select(*columns).write.mode("errorifexists").parquet(parts[-1])
+        kept = [s for s in self.segments[name] if s not in touched]
+        self._publish(name, [*kept, *parts], self.schemas[name])
+
     def append(self, name: str, df: DataFrame) -> int:
         """Add rows to table name as a new segment; returns rows written."""
         if name not in self.segments:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -74,3 +75,16 @@ def test_replay_stopped_and_continued(spark):
         assert sorted(unmatched) == [("credit_card", "c9"), ("payment", "T4"), ("payment", "t1")]
         assert {r.id: r.iban for r in spark.table(f"{name}.credit_card").collect()} == {"c1": "B", "c2": "iban's c2"}
     assert results[0] == results[1] == sorted([(1, 2, 3), (0, 0, 3), (0, 2, 1), (0, 0, 1), (0, 0, 1)])
+
+
+def test_replay_rewrites_the_unrequested_rows_once(spark):
+    name = new_name()
+    store = TableStore.named(spark, name)
+    store.overwrite("payment", payments(spark, *[f"t{i}" for i in range(50)]))
+    store.overwrite("credit_card", cards(spark, "c1", "c2"))
+    store.overwrite("card_fix", spark.createDataFrame([("c1", "A", T0), ("c1", "B", T0 + dt.timedelta(days=1))], CARD_FIX.schema))
+    cancels = [(f"t{i}", T0 + dt.timedelta(days=i)) for i in range(4)]
+    store.overwrite("payment_cancel", spark.createDataFrame(cancels, PAYMENT_CANCEL.schema))
+    assert [r.payments_left for r in replay.daily_runs_replay(spark, name).orderBy("day").collect()] == [49, 48, 47, 46]
+    versions = [spark.read.parquet(str(path)) for path in Path(store.root.removeprefix("file:"), "payment").iterdir()]
+    assert sum(rows.where("id = 't40'").count() for rows in versions) == 2  # as stored first, and once set apart
