@@ -13,7 +13,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +23,14 @@ from paytables.sources import read_table
 
 WHOLE_NUMBERS = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 RULE_SCHEMA = "table_name string, column_set string, determines string"
+# One in so many groups of equal values is looked at before all of them are.
+PARTS = 64
+# Up to so many values shared by rows are sent to every executor.
+MOST_SHARED = 1_000_000
+# Sets of columns whose digests are shuffled together, and examples kept of each.
+TOGETHER_BITS = 3
+TOGETHER = 1 << TOGETHER_BITS
+EXAMPLES = 2_000
 
 
 def link_discovery(tables: dict[str, DataFrame], max_orphans: float = 0.05) -> DataFrame:
@@ -100,48 +108,121 @@ class _Sample:
         return self._grouped(columns).max() < self._grouped(columns | {determined}).max()
 
 
-def _broken(table: DataFrame, checks: dict[Columns, list[str]]) -> set[tuple[Columns, str]]:
-    """Which (columns, determined column) do not hold; one job for all checks."""
+def _hashed(table: DataFrame, columns: Iterable[str]) -> Column:
+    """A digest of some columns, equal for equal values (0.0 and -0.0 are)."""
+    doubles = {f.name for f in table.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
+    return F.xxhash64(*[F.col(c) + 0.0 if c in doubles else F.col(c) for c in sorted(columns)])
+
+
+def _broken(
+    checks: dict[Columns, list[str]], rows: dict[Columns, DataFrame]
+) -> tuple[set[tuple[Columns, str]], dict[Columns, tuple[int, int]]]:
+    """Which (columns, determined column) do not hold on the rows given for the columns.
+
+    Also how many rows there are for each set of columns, and how many of them
+    agree on the set with another one.  One job for all checks.
+    """
     results = []
     for number, (columns, determined) in enumerate(checks.items()):
         differs = [
             (~F.min(F.struct(c)).eqNullSafe(F.max(F.struct(c)))).alias(f"d{i}") for i, c in enumerate(determined)
         ]
-        per_group = table.groupBy(*sorted(columns)).agg(*differs)
+        per_group = rows[columns].groupBy(*sorted(columns)).agg(*differs, F.count(F.lit(1)).alias("n"))
         flags = F.array(*[F.coalesce(F.bool_or(f"d{i}"), F.lit(False)) for i in range(len(determined))])
-        results.append(per_group.agg(flags.alias("broken")).select(F.lit(number).alias("number"), "broken"))
+        several = F.sum(F.when(F.col("n") > 1, F.col("n")))
+        results.append(per_group.agg(
+            F.lit(number).alias("number"), flags.alias("broken"), F.sum("n").alias("n"), several.alias("several")
+        ))
     sets = list(checks)
     found = reduce(DataFrame.union, results).collect()  # a row per set of columns
-    return {(sets[r.number], c) for r in found for c, b in zip(checks[sets[r.number]], r.broken) if b}
+    broken = {(sets[r.number], c) for r in found for c, b in zip(checks[sets[r.number]], r.broken) if b}
+    return broken, {sets[r.number]: (r.n or 0, r.several or 0) for r in found}
+
+
+def _sharing(table: DataFrame, sets: list[Columns]) -> tuple[dict[Columns, DataFrame], list[DataFrame]]:
+    """For each set of columns, the rows that agree on it with a different row.
+
+    Only digests are shuffled: one of the set's values and one of the row.  Sets on
+    which too many rows agree are left out.  The second result holds examples.
+    """
+    found, examples = {}, []
+    for start in range(0, len(sets), TOGETHER):
+        some = sets[start:start + TOGETHER]
+        # The lowest bits tell which set a digest is of.
+        digests = F.explode(F.array(*[
+            F.shiftleft(_hashed(table, s), TOGETHER_BITS).bitwiseOR(F.lit(i).cast("long")) for i, s in enumerate(some)
+        ]))
+        which = F.col("digest").bitwiseAND(F.lit(TOGETHER - 1).cast("long"))
+        shared = (
+            table.select(_hashed(table, table.columns).alias("row"), digests.alias("digest"))
+            .repartition("digest").groupBy("digest").agg(F.min("row").alias("low"), F.max("row").alias("high"))
+            .where("low != high").select("digest").checkpoint()
+        )
+        counts = {r[0]: r[1] for r in shared.groupBy(which).count().collect()}
+        few = [i for i in range(len(some)) if counts.get(i, 0) <= MOST_SHARED]
+        rows = (
+            table.select("*", digests.alias("digest"))
+            .join(F.broadcast(shared.where(which.isin(few))), "digest", "left_semi").distinct().checkpoint()
+        )
+        for i in few:
+            of_set = rows.where(which == i)
+            found[some[i]] = of_set.drop("digest")
+            examples.append(of_set.orderBy("digest").limit(EXAMPLES).drop("digest"))
+    return found, examples
 
 
 def column_rules(table: DataFrame, name: str, sample_rows: int = 20_000) -> DataFrame:
     """The smallest sets of columns that determine a column, and the smallest keys.
 
     Goes from small sets to large ones and leaves out sets whose part has already
-    been found to do.  A bounded sample of rows refutes most candidates; the others
-    are tested on the whole table, all of one size together.  NULLs are equal, and
-    repeated rows change nothing.  A key determines all other columns, so keys
-    follow from the rules without looking at the rows again.  '' stands for no
-    column at all (which determines a constant one), '*' for a key.
+    been found to do.  NULLs are equal, and repeated rows change nothing.  A key
+    determines all other columns, so keys follow from the rules without looking at
+    the rows again.  '' stands for no column at all (which determines a constant
+    one), '*' for a key.
+
+    A bounded sample of rows refutes many candidates, and a part of the groups of
+    each set, taken whole, most others.  Where few rows agree on a set, these are
+    stored: only they can break a rule of this set or of a larger one, so the table
+    isn't shuffled again for any set that contains it.
     """
     spark, columns = table.sparkSession, table.columns
+    checkpoint_dir(spark)
     # As text, so that the sample tells apart only what the table does.
     as_text = [(F.col(f.name) + 0.0 if isinstance(f.dataType, T.DoubleType) else F.col(f.name)).cast("string").alias(f.name)
                for f in table.schema.fields]
-    sample = _Sample(table.limit(sample_rows).select(*as_text).toPandas())
+    seen = table.limit(sample_rows).select(*as_text).toPandas()
+    sample = _Sample(seen)
     rules: dict[str, list[Columns]] = {c: [] for c in columns}
+    sharing: dict[Columns, DataFrame] = {}
+
+    def unrefuted(candidates: dict[Columns, list[str]], broken: set[tuple[Columns, str]]) -> dict[Columns, list[str]]:
+        left = {
+            s: [c for c in found if (s, c) not in broken and not sample.refutes(s, c)] for s, found in candidates.items()
+        }
+        return {s: found for s, found in left.items() if found}
+
     for size in range(len(columns)):
-        checks: dict[Columns, list[str]] = {}
-        for chosen in map(frozenset, combinations(columns, size)):
-            open_columns = [
-                c for c in columns
-                if c not in chosen and not any(r <= chosen for r in rules[c]) and not sample.refutes(chosen, c)
+        checks = unrefuted({
+            chosen: [c for c in columns if c not in chosen and not any(r <= chosen for r in rules[c])]
+            for chosen in map(frozenset, combinations(columns, size))
+        }, set())
+        unknown = {s: found for s, found in checks.items() if s and not any(k <= s for k in sharing)}
+        if unknown:
+            part = {s: table.where(F.pmod(_hashed(table, s), F.lit(PARTS)) == 0) for s in unknown}
+            broken, counts = _broken(unknown, part)
+            # Sets that nearly tell all rows apart.
+            nearly = [
+                s for s, (n, several) in counts.items() if 4 * several <= n and n and PARTS * several <= 2 * MOST_SHARED
             ]
-            if open_columns:
-                checks[chosen] = open_columns
+            found, examples = _sharing(table, nearly)
+            sharing |= found
+            if examples:
+                seen = pd.concat([seen, reduce(DataFrame.union, examples).select(*as_text).toPandas()], ignore_index=True)
+                sample = _Sample(seen)
+            checks = unrefuted(checks, broken)
         if checks:
-            broken = _broken(table, checks)
+            rows = {s: next((sharing[k] for k in sharing if k <= s), table) for s in checks}
+            broken, _ = _broken(checks, rows)
             for chosen, determined in checks.items():
                 for c in determined:
                     if (chosen, c) not in broken:

@@ -115,6 +115,22 @@ def test_column_rules_equal_a_search_of_all_sets(spark):
             assert set(found) == want and len(found) == len(want)
 
 
+def test_column_rules_test_larger_sets_only_on_rows_that_agree(spark, monkeypatch):
+    rows = [(i, i % 7, i % 5, i % 3) for i in range(3000)]
+    rows += [(5, 5, 0, 0), (6, 6, 2, 0), (7, 0, 2, 1)]  # 5 comes with another d and 6 with another c; 7 is repeated as it is
+    read, broken = [], discovery._broken
+
+    def watched(checks, frames):
+        read.extend((s, frames[s].count()) for s in checks if len(s) > 1 and "a" in s)
+        return broken(checks, frames)
+
+    monkeypatch.setattr(discovery, "_broken", watched)
+    frame = spark.createDataFrame(rows, "a int, b int, c int, d int")
+    found = {(r.column_set, r.determines) for r in discovery.column_rules(frame, "t", 0).collect()}
+    assert found == {("a", "b"), ("a,c,d", "*")}
+    assert all(n <= 4 for _, n in read)
+
+
 def test_links_are_found_with_their_orphans(spark):
     parent = spark.createDataFrame([(i, f"p{i}", "same") for i in range(40)], "number int, code string, label string")
     child = spark.createDataFrame([(f"p{i % 41}", i % 40, None) for i in range(410)], "code string, number bigint, empty string")
