@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 
 from paytables.contracts import CARD_USER, COMPANY, PAYMENT_SCHEMA
+from paytables.operators import walks
 from paytables.operators.similar import similar_texts
 from paytables.plans import campaigns, discovery, people
 
@@ -88,6 +89,16 @@ def test_closeness_equals_a_dense_solution(spark):
     assert alone and all(r.closeness == 0 for r in alone)
 
 
+def test_shares_are_the_same_however_values_reach_the_links(spark, monkeypatch):
+    links = spark.createDataFrame([(f"b{i % 7}", i % 11) for i in range(0, 60, 2)], "company string, user bigint")
+    adaptive = spark.conf.get(walks.ADAPTIVE)
+    sent = dict(walks.walk_shares(links, "company", "user", "b0", 0.15).collect())
+    monkeypatch.setattr(walks, "MOST_SENT", 0)
+    joined = dict(walks.walk_shares(links, "company", "user", "b0", 0.15).collect())
+    assert len(sent) == 7 and joined == pytest.approx(sent)
+    assert spark.conf.get(walks.ADAPTIVE) == adaptive
+
+
 def test_column_rules_equal_a_search_of_all_sets(spark):
     source = random.Random(7)
     columns = ["a", "b", "c", "d"]
