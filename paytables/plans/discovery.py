@@ -191,7 +191,7 @@ def column_rules(table: DataFrame, name: str, sample_rows: int = 20_000) -> Data
     as_text = [(F.col(f.name) + 0.0 if isinstance(f.dataType, T.DoubleType) else F.col(f.name)).cast("string").alias(f.name)
                for f in table.schema.fields]
     seen = table.limit(sample_rows).select(*as_text).toPandas()
-    sample = _Sample(seen)
+    sample, sampled = _Sample(seen), len(seen) >= sample_rows  # else these are all rows
     rules: dict[str, list[Columns]] = {c: [] for c in columns}
     sharing: dict[Columns, DataFrame] = {}
 
@@ -207,7 +207,7 @@ def column_rules(table: DataFrame, name: str, sample_rows: int = 20_000) -> Data
             for chosen in map(frozenset, combinations(columns, size))
         }, set())
         unknown = {s: found for s, found in checks.items() if s and not any(k <= s for k in sharing)}
-        if unknown:
+        if unknown and sampled:
             part = {s: table.where(F.pmod(_hashed(table, s), F.lit(PARTS)) == 0) for s in unknown}
             broken, counts = _broken(unknown, part)
             # Sets that nearly tell all rows apart.
