@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paytables.contracts import TOTAL
@@ -39,49 +39,51 @@ def company_best_run(payment: DataFrame) -> DataFrame:
     is over all days from the company's first to its last payment.  Of equal runs
     the one that starts first wins, then the one that ends first.
 
-    Payments are reduced to daily sums, and days without sales between two of them
-    to one row, so a company has at most two rows per day of sales.  Amounts are
-    compared as whole numbers: a day's excess in cents, times the number of days.
+    Payments are reduced to daily sums.  The days without sales between two of them
+    belong to a run together or not at all, so each day of sales also stands for
+    those around it.  Amounts are compared as whole numbers: a day's excess in cents,
+    times the number of days.  One sort by company and day serves every step.
     """
-    days = (
+    sales = (
         payment.where(F.col("company_id").isNotNull() & F.col("timestamp").isNotNull())
-        .groupBy("company_id", F.to_date("timestamp").alias("first_day"))
+        .groupBy("company_id", F.to_date("timestamp").alias("day"))
         .agg(F.coalesce(F.sum("amount"), F.lit(0)).cast(TOTAL).alias("sales"))
     )
-    company = Window.partitionBy("company_id")
-    in_order = company.orderBy("first_day")
+    in_order = Window.partitionBy("company_id").orderBy("day")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    span = F.datediff(F.max("first_day").over(company), F.min("first_day").over(company)) + 1
-    days = days.select(
-        "*", F.col("first_day").alias("last_day"), span.alias("days"), F.sum("sales").over(company).cast(TOTAL).alias("total"),
-        F.lead("first_day").over(in_order).alias("next_day"),
+    always = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    days = sales.select(
+        "company_id", "day", "sales", F.sum("sales").over(so_far).cast(TOTAL).alias("sold"),
+        F.sum("sales").over(always).cast(TOTAL).alias("total"), F.min("day").over(always).alias("opened"),
+        (F.datediff(F.max("day").over(always), F.min("day").over(always)) + 1).alias("days"),
+        F.lag("day").over(in_order).alias("day_before"), F.lead("day").over(in_order).alias("next_day"),
     )
-    gap = F.struct(
-        F.date_add("first_day", 1).alias("first_day"), F.date_sub("next_day", 1).alias("last_day"), F.lit(0).cast(TOTAL).alias("sales")
-    )
-    day = F.struct("first_day", "last_day", "sales")
-    spans = days.select("company_id", "days", "total", F.explode(
-        F.when(F.datediff("next_day", "first_day") > 1, F.array(day, gap)).otherwise(F.array(day))
-    ).alias("span")).select("company_id", "days", "total", "span.*")
-
-    def whole(column: str):
-        return (F.col(column) * 100).cast("decimal(38,0)")
-
-    length = F.datediff("last_day", "first_day") + 1
-    spans = spans.withColumn("above", (whole("sales") * F.col("days") - whole("total") * length).cast("decimal(38,0)"))
-    spans = spans.withColumn("until", F.sum("above").over(so_far)).withColumn("sold", F.sum("sales").over(so_far).cast(TOTAL))
-    # The best run that ends here starts after the lowest sum before it, the earliest of these.
-    before = F.struct(
-        (F.col("until") - F.col("above")).alias("until"), "first_day", (F.col("sold") - F.col("sales")).alias("sold")
-    )
-    runs = spans.withColumn("start", F.min(before).over(so_far)).select(
-        "company_id", "days", F.struct(
-            (F.col("start.until") - F.col("until")).alias("less"), F.col("start.first_day").alias("first_day"), "last_day",
-            (F.col("sold") - F.col("start.sold")).cast(TOTAL).alias("run_sales"),
-        ).alias("run"),
-    )
-    best = runs.groupBy("company_id", "days").agg(F.min("run").alias("run"))
-    excess = (-F.col("run.less")).cast("double") / (100 * F.col("days"))
+
+    def whole(amount: Column) -> Column:
+        return (amount * 100).cast("decimal(38,0)")
+
+    def morning(day: Column, sold: Column) -> Column:
+        """The excess of all days before this one, the day, and what was sold before it."""
+        above = whole(sold) * F.col("days") - whole(F.col("total")) * F.datediff(day, "opened")
+        return F.struct(above.cast("decimal(38,0)").alias("above"), day.alias("day"), sold.cast(TOTAL).alias("sold"))
+
+    def run(start: Column, end: Column) -> Column:
+        return F.struct(
+            (start["above"] - end["above"]).alias("less"), start["day"].alias("first_day"),
+            F.date_sub(end["day"], 1).alias("last_day"), (end["sold"] - start["sold"]).cast(TOTAL).alias("run_sales"), "days",
+        )
+
+    sold_before = F.col("sold") - F.col("sales")
+    opening, closing = morning(F.col("day"), sold_before), morning(F.date_add("day", 1), F.col("sold"))
+    after_last = F.when(F.col("day_before").isNotNull(), morning(F.date_add("day_before", 1), sold_before))
+    # The best run that ends here starts where the excess before it is least, the earliest of these.
+    start = F.min(F.least(opening, after_last)).over(so_far)
+    ends = days.select("company_id", "day", "days", start.alias("start"), closing.alias("closing"), F.when(
+        F.datediff("next_day", "day") > 1, morning(F.col("next_day"), F.col("sold"))
+    ).alias("idle_until"))
+    idle = F.when(F.col("idle_until").isNotNull(), run(F.least("start", "closing"), F.col("idle_until")))
+    best = ends.groupBy("company_id").agg(F.min(F.least(run(F.col("start"), F.col("closing")), idle)).alias("run"))
+    excess = (-F.col("run.less")).cast("double") / (100 * F.col("run.days"))
     return best.select("company_id", "run.first_day", "run.last_day", "run.run_sales", excess.alias("excess"))
 
 

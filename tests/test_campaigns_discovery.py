@@ -62,6 +62,12 @@ def test_best_run_equals_a_scan_of_all_runs(spark):
         assert tuple(row)[1:4] == (first, last, sold) and row.excess == pytest.approx(excess), row
 
 
+def test_best_run_sorts_the_days_once(spark):
+    found = campaigns.company_best_run(payments(spark, [("c1", 1, 0, 5), ("c1", 1, 4, 1)]))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(" Sort [") == 1 and "Generate" not in plan
+
+
 def test_closeness_equals_a_dense_solution(spark):
     source = random.Random(3)
     rows = [(f"b{source.randrange(12)}", source.randrange(25), 0, 1) for _ in range(70)]
