@@ -15,6 +15,17 @@ from pyspark.sql import functions as F
 
 from paytables.session import checkpoint_dir
 
+FEW_KEYS = 1_000_000  # about 150 MB on each machine
+
+
+def sent_if_few(keys: DataFrame) -> DataFrame:
+    """The same keys, to be sent whole to every task if there are few of them.
+
+    A large table joined to them is then read in place instead of shuffled.  The
+    keys are counted here, so they should be stored ones.
+    """
+    return F.broadcast(keys) if keys.count() <= FEW_KEYS else keys
+
 
 def key_agreement(df: DataFrame, key: str) -> DataFrame:
     """Per key: whether all its rows are equal in every column, and one of them.
@@ -49,16 +60,16 @@ def split_conflicts(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     results does not search the table again.
     """
     checkpoint_dir(df.sparkSession)
-    repeated = repeated_keys(df, key)
+    repeated = sent_if_few(repeated_keys(df, key).checkpoint())
     agreement = key_agreement(df.join(repeated, key, "left_semi"), key).checkpoint()
     agreeing = agreement.where("agrees").select("row.*")
-    clean = df.join(agreement.select(key), key, "left_anti").unionByName(agreeing)
+    clean = df.join(sent_if_few(agreement.select(key)), key, "left_anti").unionByName(agreeing)
     return clean, agreement.where(~F.col("agrees")).select(key)
 
 
 def rows_of_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Every row of df whose key is in keys, repeats kept."""
-    return df.join(keys.select(key), key, "left_semi")
+    return df.join(sent_if_few(keys.select(key)), key, "left_semi")
 
 
 def latest_by_key(
@@ -135,7 +146,7 @@ def upsert(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
     Both sides must have one row per key.  The batch wins whole rows.
     """
-    kept = table.join(batch.select(key), key, "left_anti")
+    kept = table.join(sent_if_few(batch.select(key)), key, "left_anti")
     return batch.select(*table.columns).unionByName(kept)
 
 

@@ -57,9 +57,10 @@ def daily_change_run(store: TableStore) -> ChangeResult:
     base, base_conflicts = changes.split_conflicts(stored, "id")
     new, new_conflicts = changes.split_conflicts(batch, "id")
     unknown_card = integrity.foreign_key_violations(new, "credit_card_id", cards, "id").select("id")
-    accepted = new.join(unknown_card, "id", "left_anti")
+    accepted = new.join(unknown_card, "id", "left_anti").checkpoint()
     merged = changes.upsert(base, accepted, "id").checkpoint()
     remaining = changes.delete_by_keys(merged, "id", cancel, "transaction_id")
+    deleted = changes.rows_of_keys(merged.select("id"), cancel.select(F.col("transaction_id").alias("id")), "id")
     refused = new_conflicts.withColumn("reason", F.lit("id has differing rows")).unionByName(
         unknown_card.distinct().withColumn("reason", F.lit("unknown card"))
     )
@@ -67,7 +68,7 @@ def daily_change_run(store: TableStore) -> ChangeResult:
         "set_aside": changes.rows_of_keys(stored, base_conflicts, "id"),
         "refused": batch.join(refused, "id"),
         "unmatched_deletions": cancel.join(
-            merged.select(F.col("id").alias("transaction_id")), "transaction_id", "left_anti"
+            deleted.select(F.col("id").alias("transaction_id")), "transaction_id", "left_anti"
         ),
     })
 

@@ -38,6 +38,29 @@ def test_split_conflicts_collapses_repeats_and_sets_aside_conflicts(spark):
     assert [r.id for r in conflicting.collect()] == ["b"]
 
 
+def test_a_table_is_not_shuffled_to_meet_few_keys(spark, monkeypatch):
+    t = _table(spark, [("a", 1, None), ("a", 1, None), ("b", 1, "x"), ("b", 2, "x"), ("c", 3, None), (None, 4, "y"), (None, 5, "y")])
+    batch = _table(spark, [("c", 9, "new"), ("d", 9, "new")])
+
+    def merged():
+        clean, conflicting = changes.split_conflicts(t, "id")
+        return changes.upsert(clean, batch, "id"), changes.rows_of_keys(t, conflicting, "id")
+
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, -1)  # as for tables whose size says that both sides are large
+    try:
+        few = merged()
+        assert all("SortMergeJoin" not in df._jdf.queryExecution().executedPlan().toString() for df in few)
+        monkeypatch.setattr(changes, "FEW_KEYS", 0)
+        many = merged()
+        assert all("SortMergeJoin" in df._jdf.queryExecution().executedPlan().toString() for df in many)
+        rows = [[sorted(map(str, df.collect())) for df in found] for found in (few, many)]
+    finally:
+        spark.conf.set(limit, before)
+    assert rows[0] == rows[1] and [len(r) for r in rows[0]] == [5, 2]
+
+
 def test_latest_by_key_takes_latest_time_then_greatest_value(spark):
     fixes = spark.createDataFrame(
         [("k", "A", 1), ("k", "C", 2), ("k", "B", 2), ("m", "Z", 5)], "card_id string, iban string, t int"
