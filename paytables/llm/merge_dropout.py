@@ -9,35 +9,43 @@ document is encoded again.  Without dropout the ids are those of the
 SentencePiece library.
 
 Pieces never span a space after other characters, nor a line end, so a text is
-segmented chunk by chunk.  Each segmentation of a word belongs to a range of
-draws.  A worker keeps those it has met with their ranges, and so finds what it
-would compute.
+segmented chunk by chunk, those of many documents together (see ``word_merges``).
+A word that skips no merge has the same ids for every draw from some least one on,
+so these are found once for a word that is repeated.
 """
 
 from __future__ import annotations
 
 import heapq
 import re
-from bisect import bisect
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from operator import add
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
 from paytables.llm.tokens import ID_TYPE
+from paytables.llm.word_merges import WordMerges
 
 SPACE = "▁"
-CACHE_SIZE = 500_000  # segmentations that a worker keeps
+FEW = 200  # words that are merged sooner one by one than together
+TOGETHER = 1_000_000  # characters of text that are encoded together
 WORD_LENGTH = 64
 FINEST = 2.0**-30  # a narrower range of draws is not divided further
 _MIX, _WORD = 0x9E3779B97F4A7C15, 2**64 - 1  # multiplicative hashing, 64 bits
 _CHUNKS = re.compile(rf" *[^ {SPACE}\n]+| +|{SPACE}|\n")
 
 
+def _cut(ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    """The ids up to each end, as bytes."""
+    content, ends = ids.tobytes(), (ends * ids.itemsize).tolist()
+    return [content[start:end] for start, end in zip([0, *ends], ends)]
+
+
 class MergeDropout:
     """Encodes and decodes texts with one SentencePiece merge model."""
 
@@ -60,34 +68,32 @@ class MergeDropout:
                 self._costs[piece], self._ids[piece] = -processor.get_score(i), i.to_bytes(4, "little")
             texts.append(content)
         self._texts = pa.array(texts, pa.large_binary())
-        # By word: the least draw that skips no merge, and the ids; then the
-        # ranges of other draws, in order, and theirs.
-        self._whole: dict[str, tuple[float, bytes]] = {}
-        self._varied: dict[str, list[tuple[float, float, bytes]]] = {}
-        self._kept = 0
 
-    def _draws(self, document: int | None, count: int) -> list[float]:
+    @cached_property
+    def _merges(self) -> WordMerges:
+        return WordMerges(self._costs, self._ids, self._bytes, self._dropout, FINEST)
+
+    def _draws(self, document: int | None, count: int) -> np.ndarray:
         """A number from 0 to below 1 for each place in a document (SplitMix64)."""
         key = np.uint64(xxhash.xxh64_intdigest(f"{self._seed},{document}"))
         mixed = np.arange(1, count + 1, dtype=np.uint64) * np.uint64(_MIX) + key
         mixed = (mixed ^ mixed >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
         mixed = (mixed ^ mixed >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
-        return (((mixed ^ mixed >> np.uint64(31)) >> np.uint64(11)) * 2.0**-53).tolist()
+        return ((mixed ^ mixed >> np.uint64(31)) >> np.uint64(11)) * 2.0**-53
 
     def _skips(self, key: int, left: int, right: int, stop: int) -> bool:
         """Whether dropout skips the merge of chunk[left:right] and chunk[right:stop]."""
         place = (key ^ (left << 40 | right << 20 | stop)) * _MIX & _WORD
         return (place ^ place >> 32) * _MIX & _WORD < self._limit
 
-    def _merge_word(self, chunk: str, draw: float) -> tuple[list[str], float, float]:
+    def _merge_word(self, chunk: str, draw: float) -> list[str]:
         """Segment a short chunk by an agenda of merges, best score first.
 
         The agenda is a plain list, which is faster for few characters.  Each merge
-        divides the range of draws: the lower part skips it.  Also gives the range of
-        draws with this result, empty if unknown.
+        divides the range of draws: the lower part skips it.
         """
         cost, never, dropout = self._costs.get, float("inf"), self._dropout
-        low, high, known = 0.0, 1.0, True
+        low, high = 0.0, 1.0
         starts = list(range(len(chunk) + 1))
         agenda = [cost(pair, never) for pair in map(add, chunk, chunk[1:])]
         while agenda and (best := min(agenda)) < never:
@@ -95,7 +101,7 @@ class MergeDropout:
             if dropout:
                 if high - low < FINEST:  # used up, so a new one is drawn from it
                     draw = xxhash.xxh64_intdigest(draw.hex()) * 2.0**-64
-                    low, high, known = 0.0, 1.0, False
+                    low, high = 0.0, 1.0
                 middle = low + (high - low) * dropout
                 if draw < middle:
                     high, agenda[i] = middle, never
@@ -107,8 +113,7 @@ class MergeDropout:
                 agenda[i - 1] = cost(chunk[starts[i - 1] : stop], never)
             if i < len(agenda):
                 agenda[i] = cost(chunk[left : starts[i + 2]], never)
-        pieces = [chunk[start:end] for start, end in zip(starts, starts[1:])]
-        return (pieces, low, high) if known else (pieces, draw, draw)
+        return [chunk[start:end] for start, end in zip(starts, starts[1:])]
 
     def _merge_long(self, chunk: str, key: int) -> list[str]:
         """The agenda as a heap, for text without spaces."""
@@ -142,63 +147,90 @@ class MergeDropout:
                     heapq.heappush(agenda, (found, previous, left, stop))
         return [piece for piece in pieces if piece]
 
-    def _encode_word(self, word: str, draw: float) -> bytes:
-        """A word after a space, or a line end and the word behind it."""
-        varied = self._varied.get(word, ())
-        at = bisect(varied, (draw, 2.0)) - 1
-        if at >= 0 and draw < varied[at][1]:
-            return varied[at][2]
-        if word.startswith("\n"):
-            ids, low, high = self._encode_chunk(word[1:], draw)
-            ids = self._encode_chunk("\n", draw)[0] + ids
-        else:
-            ids, low, high = self._encode_chunk(" " + word, draw)
-        if low < high:
-            if self._kept >= CACHE_SIZE:
-                self._whole.clear()
-                self._varied.clear()
-                self._kept = 0
-            self._kept += 1
-            if high == 1:
-                self._whole[word] = low, ids
-            else:
-                self._varied.setdefault(word, []).insert(at + 1, (low, high, ids))
-        return ids
-
-    def _encode_chunk(self, chunk: str, draw: float) -> tuple[bytes, float, float]:
-        """The chunk's ids, and the range of draws that give them."""
+    def _encode_chunk(self, chunk: str, draw: float) -> bytes:
+        if chunk[0] == "\n" and len(chunk) > 1:
+            return self._encode_chunk("\n", draw) + self._encode_chunk(chunk[1:], draw)
         # A space mark that the text itself holds is written as bytes, else it
         # would decode to a space.
         known = {} if chunk == SPACE else self._ids
         chunk = chunk.replace(" ", SPACE)
-        if len(chunk) <= WORD_LENGTH:
-            merged, low, high = self._merge_word(chunk, draw)
-        else:
-            merged, low, high = self._merge_long(chunk, int(draw * 2**53)), draw, draw
+        short = len(chunk) <= WORD_LENGTH
+        merged = self._merge_word(chunk, draw) if short else self._merge_long(chunk, int(draw * 2**53))
         try:
-            return b"".join([known[piece] for piece in merged]), low, high
+            return b"".join([known[piece] for piece in merged])
         except KeyError:  # characters without a piece are written as bytes
             spelled = self._bytes
-            return b"".join([known.get(p) or b"".join([spelled[b] for b in p.encode()]) for p in merged]), low, high
+            return b"".join([known.get(p) or b"".join([spelled[b] for b in p.encode()]) for p in merged])
+
+    def _encode_drawn(self, words: list[str], draws: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words with their draws, and how many each has.
+
+        A word follows a space, or a line end that it begins with.  One that begins
+        with a space is a chunk of text that follows neither.
+        """
+        distinct: dict[str, int] = {}
+        which = np.array([distinct.setdefault(word, len(distinct)) for word in words], np.int64)
+        chunks = [
+            word[1:] if word[:1] == " " else word if word[:1] == "\n" else " " + word for word in distinct
+        ]
+        starts, sizes = np.zeros(len(words), np.int64), np.full(len(words), -1)
+        found, end = [], 0
+        if len(words) >= FEW:
+            together = np.array([len(chunk) - (chunk[0] == "\n") <= WORD_LENGTH and chunk != SPACE for chunk in chunks])
+            marked = [chunk.replace(" ", SPACE) if fits else "" for chunk, fits in zip(chunks, together)]
+            repeated = np.flatnonzero(together & (np.bincount(which) > 1))
+            least = np.full(len(chunks), 2.0)
+            start, size = np.zeros(len(chunks), np.int64), np.zeros(len(chunks), np.int64)
+            for merged in self._merges.segment(marked, repeated, np.ones(len(repeated))):
+                word = repeated[merged.items]
+                least[word], size[word] = merged.least, merged.sizes
+                start[word] = end + np.cumsum(merged.sizes) - merged.sizes
+                found.append(merged.ids)
+                end += len(merged.ids)
+            whole = draws >= least[which]
+            starts[whole], sizes[whole] = start[which[whole]], size[which[whole]]
+            others = np.flatnonzero(~whole & together[which])
+            for merged in self._merges.segment(marked, which[others], draws[others]):
+                place = others[merged.items]
+                starts[place], sizes[place] = end + np.cumsum(merged.sizes) - merged.sizes, merged.sizes
+                found.append(merged.ids)
+                end += len(merged.ids)
+        for place in np.flatnonzero(sizes < 0).tolist():
+            ids = np.frombuffer(self._encode_chunk(chunks[which[place]], draws[place].item()), ID_TYPE)
+            starts[place], sizes[place] = end, len(ids)
+            found.append(ids)
+            end += len(ids)
+        if not found:
+            return np.zeros(0, ID_TYPE), sizes
+        before = np.cumsum(sizes) - sizes
+        return np.concatenate(found)[np.repeat(starts - before, sizes) + np.arange(sizes.sum())], sizes
 
     def encode_words(self, words: list[str], document: int | None = 0) -> list[bytes]:
         """The ids of each word of a document."""
-        whole, other, never = self._whole.get, self._encode_word, (2.0, b"")
-        return [
-            ids if draw >= least else other(word, draw)
-            for word, draw in zip(words, self._draws(document, len(words)))
-            for least, ids in (whole(word, never),)
-        ]
+        ids, sizes = self._encode_drawn(words, self._draws(document, len(words)))
+        return _cut(ids, np.cumsum(sizes))
+
+    def encode_all(self, texts: list[str | None], documents: list[int | None]) -> list[bytes]:
+        """Little-endian unsigned 32-bit ids of each text; a null or empty text has none."""
+        words: list[str] = []
+        draws, ends = [np.zeros(0)], [0]
+        for text, document in zip(texts, documents):
+            if not text:
+                pass
+            elif text[0] in " \n" or text[-1] == " " or any(x in text for x in (SPACE, "  ", " \n")):
+                for chunk in _CHUNKS.findall(" " + text):
+                    plain = chunk[0] == " " and chunk[1:2] not in ("", " ")
+                    words.append(chunk[1:] if plain else " " + chunk)
+            else:
+                words += text.replace("\n", " \n").split(" ")
+            draws.append(self._draws(document, len(words) - ends[-1]))
+            ends.append(len(words))
+        ids, sizes = self._encode_drawn(words, np.concatenate(draws))
+        return _cut(ids, np.concatenate([[0], np.cumsum(sizes)])[ends[1:]])
 
     def encode(self, text: str | None, document: int | None = 0) -> bytes:
-        """Little-endian unsigned 32-bit ids; a null or empty text has none."""
-        if not text:
-            return b""
-        if text[0] in " \n" or text[-1] == " " or any(x in text for x in (SPACE, "  ", " \n")):
-            chunks = _CHUNKS.findall(" " + text)
-            draws = self._draws(document, len(chunks))
-            return b"".join([self._encode_chunk(*pair)[0] for pair in zip(chunks, draws)])
-        return b"".join(self.encode_words(text.replace("\n", " \n").split(" "), document))
+        """The ids of one text."""
+        return self.encode_all([text], [document])[0]
 
     def decode(self, ids: bytes) -> str:
         """The text that was encoded."""
@@ -212,6 +244,16 @@ def _codec(model: bytes, dropout: float, seed: int) -> MergeDropout:
     return MergeDropout(model, dropout, seed)
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, with about as much text in each part as is encoded together."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes, dtype=np.int64) // TOGETHER
+        starts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+        for start, end in zip(starts, starts[1:]):
+            yield batch.slice(start, end - start)
+
+
 def encode_documents(
     documents: DataFrame, model: bytes, dropout: float = 0.1, seed: int = 0
 ) -> DataFrame:
@@ -224,15 +266,10 @@ def encode_documents(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model, dropout, seed)
-        for batch in batches:
-            doc_ids = batch.column("doc_id").to_pylist()
-            ids = [
-                codec.encode(text.as_py(), doc_id)
-                for doc_id, text in zip(doc_ids, batch.column("text"))
-            ]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"]
-            )
+        for rows in _parts(batches):
+            doc_ids = rows.column("doc_id")
+            ids = codec.encode_all(rows.column("text").to_pylist(), doc_ids.to_pylist())
+            yield pa.RecordBatch.from_arrays([doc_ids, pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     return documents.select("doc_id", "text").mapInArrow(encode, "doc_id bigint, ids binary")
 

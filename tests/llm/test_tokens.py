@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -165,6 +166,27 @@ def test_kept_segmentations_follow_the_dropout_rate(piece_model):
     assert fresh.encode("the model " * 50 + "end", 19) == dropped.encode("the model " * 50 + "end", 19)
 
 
+@pytest.mark.parametrize("dropout", [0.0, 0.1, 0.6])
+def test_words_merged_together_are_as_one_by_one(piece_model, dropout, monkeypatch):
+    codec = merge_dropout.MergeDropout(piece_model, dropout)
+    texts = [*random_texts(300, 200), None, "", "a\n\nb\n", "the model\nof the model " * 300, "x" * 64 + "\n" + "y" * 64]
+    together = codec.encode_all(texts, list(range(len(texts))))
+    monkeypatch.setattr(merge_dropout, "FEW", 10**9)
+    assert together == [codec.encode(text, i) for i, text in enumerate(texts)]
+    assert [codec.decode(ids) for ids in together] == [text or "" for text in texts]
+
+
+def test_encoding_keeps_no_memory_for_the_words_met(piece_model):
+    codec, source = merge_dropout.MergeDropout(piece_model, 0.1), random.Random(4)
+    codec.encode("the model " * 200)
+    tracemalloc.start()
+    for i in range(4):
+        codec.encode(" ".join("".join(source.choices("etaoinshrdlu", k=7)) for _ in range(10_000)), i)
+    kept, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kept < 1_000_000
+
+
 def test_empty_tables(tokenizer, piece_model, no_documents, tmp_path):
     assert packing.pack_documents(no_documents, tokenizer, 1).count() == 0
     assert token_counts.count_tokens(no_documents, ["a"], ["a"]).count() == 0
