@@ -7,9 +7,11 @@ whose commits make each row appear exactly once across stops and restarts.
 Reading it takes the earliest arrival of each payment and the earliest release
 of that, so the result does not depend on the order in which rows came.
 
-Waiting payments live in keyed state.  A timer removes them when no
-registration in time can still come: ``wait`` after their arrival, and
-``lateness`` more for rows that are processed out of order.
+Waiting payments live in keyed state.  Each key holds many cards, since calling
+Python for a key and reaching its state take longer than the few payments of a
+card.  A timer removes payments when no registration in time can still come:
+``wait`` after their arrival, and ``lateness`` more for rows that are processed
+out of order.
 """
 
 from __future__ import annotations
@@ -35,6 +37,9 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 HOUR = 3_600_000
 # A card's waiting payments are dealt over this many keys, so a busy card is no single task.
 PARTS = 8
+KEYS = 256
+# The registered cards and their times, then the card, id and time of each waiting payment.
+STATE = "cards array<string>, registered array<bigint>, used array<string>, ids array<string>, received array<bigint>"
 
 
 def _micros(times: pd.Series) -> np.ndarray:
@@ -42,9 +47,9 @@ def _micros(times: pd.Series) -> np.ndarray:
 
 
 class CardWait(StatefulProcessor):
-    """The waiting payments of one card (or a part of them) and its registration.
+    """The waiting payments and the registrations of the cards dealt to one key.
 
-    Times are microseconds.  The registration is kept for good, so a payment that
+    Times are microseconds.  A registration is kept for good, so a payment that
     arrives later is released at once.
     """
 
@@ -53,54 +58,58 @@ class CardWait(StatefulProcessor):
 
     def init(self, handle) -> None:
         self.handle = handle
-        self.registered = handle.getValueState("registered", "at bigint")
-        self.waiting = handle.getMapState("waiting", "id string", "received bigint")
+        self.state = handle.getValueState("cards", STATE)
+
+    def _load(self) -> tuple[dict[str, int], dict[tuple[str, str], int]]:
+        """When each card was registered, and when each payment (card and id) arrived."""
+        cards, registered, used, ids, received = self.state.get() or ([],) * 5
+        return dict(zip(cards, registered)), dict(zip(zip(used, ids), received))
+
+    def _store(self, registered: dict[str, int], waiting: dict[tuple[str, str], int], now: int) -> None:
+        """Keep what can still matter at this time, and look again when the next payment is over."""
+        waiting = {payment: time for payment, time in waiting.items() if self._gone_at(time) > now}
+        if not registered and not waiting:
+            self.state.clear()
+            return
+        used, ids = [card for card, _ in waiting], [payment for _, payment in waiting]
+        self.state.update((list(registered), list(registered.values()), used, ids, list(waiting.values())))
+        if waiting:
+            self.handle.registerTimer(self._gone_at(min(waiting.values())))
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        known = self.registered.get()
-        registered = known[0] if known else None
-        arrived: dict[str, int] = {}
+        registered, waiting = self._load()
+        renewed: set[str] = set()
+        changed: dict[tuple[str, str], int] = {}
         for batch in rows:
-            at = _micros(batch["at"])
-            notice = batch["notice"].to_numpy(bool)
-            if notice.any():
-                registered = min(at[notice].min().item(), registered if registered is not None else at.max().item())
-            for payment, time in zip(batch["id"][~notice], at[~notice].tolist()):
-                arrived[payment] = min(time, arrived.get(payment, time))
-        changed = {}
-        for payment, time in arrived.items():
-            before = self.waiting.getValue((payment,))
-            if before is None or time < before[0]:
-                self.waiting.updateValue((payment,), (time,))
-                changed[payment] = time
-                self.handle.registerTimer(self._gone_at(time))
-        if registered is not None and (not known or registered < known[0]):
-            self.registered.update((registered,))
-            changed = {row[0]: value[0] for row, value in self.waiting.iterator()}
+            columns = batch["card"].tolist(), batch["id"].tolist(), _micros(batch["at"]).tolist(), batch["notice"].tolist()
+            for card, payment, time, notice in zip(*columns):
+                if notice:
+                    if time < registered.get(card, time + 1):
+                        registered[card] = time
+                        renewed.add(card)
+                elif time < waiting.get((card, payment), time + 1):
+                    waiting[card, payment] = changed[card, payment] = time
+        if renewed:
+            changed |= {payment: time for payment, time in waiting.items() if payment[0] in renewed}
         released = [
-            (payment, time, max(time, registered)) for payment, time in changed.items()
-            if registered is not None and registered <= time + self.wait
+            (payment, card, time, max(time, registered[card])) for (card, payment), time in changed.items()
+            if card in registered and registered[card] <= time + self.wait
         ]
-        yield self._rows(key[0], released)
+        self._store(registered, waiting, timerValues.getCurrentWatermarkInMs())
+        yield self._rows(released)
 
     def _gone_at(self, received: int) -> int:
         """The full hour, in milliseconds, after which the payment waits no more."""
         return -(-(received + self.wait) // (1000 * HOUR)) * HOUR
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        over = [
-            row for row, value in self.waiting.iterator()
-            if self._gone_at(value[0]) <= expiredTimerInfo.getExpiryTimeInMs()
-        ]
-        for row in over:
-            self.waiting.removeKey(row)
-        yield self._rows(key[0], [])
+        self._store(*self._load(), timerValues.getCurrentWatermarkInMs())
+        yield self._rows([])
 
-    def _rows(self, card: str, released: list[tuple]) -> pd.DataFrame:
-        found = pd.DataFrame(released, columns=["id", "received_at", "released_at"])
+    def _rows(self, released: list[tuple]) -> pd.DataFrame:
+        found = pd.DataFrame(released, columns=["id", "credit_card_id", "received_at", "released_at"])
         for column in ("received_at", "released_at"):
             found[column] = found[column].to_numpy("int64").astype("datetime64[us]")
-        found.insert(1, "credit_card_id", card)
         return found
 
     def close(self) -> None:
@@ -151,7 +160,8 @@ def hold_for_cards(
         # Without the clock column no row counts as too late to be looked at.
         .drop("clock")
     )
-    released = events.groupBy("card", "part").transformWithStateInPandas(CardWait(wait), LOG, "Append", "EventTime")
+    dealt = events.withColumn("key", F.pmod(F.xxhash64("card", "part"), F.lit(KEYS)))
+    released = dealt.groupBy("key").transformWithStateInPandas(CardWait(wait), LOG, "Append", "EventTime")
     writer = (
         arrivals.unionByName(released).writeStream.queryName("card_wait").outputMode("append").format("parquet")
         .option("checkpointLocation", run.checkpoint).option("path", run.output)

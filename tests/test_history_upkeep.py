@@ -130,3 +130,30 @@ def test_a_late_card_releases_its_payments_once(spark, tmp_path):
         ).awaitTermination()
     log = spark.read.schema(waiting.LOG).parquet(run.output)
     assert sorted(r.id for r in log.where(F.col("released_at").isNotNull()).collect()) == ["p1", "p2"]
+
+
+def test_waiting_payments_share_few_keys_and_leave_them(spark, tmp_path):
+    """The payments are made up for the test."""
+    run = StreamRun(str(tmp_path / "progress"), str(tmp_path / "log"))
+    cards = spark.createDataFrame([], CREDIT_CARD.schema)
+    day = lambda d: T0 + dt.timedelta(days=d)
+    steps = [
+        [(f"p{i}", f"c{i}", T0) for i in range(2_000)],
+        [("new", "other", day(200))],
+        [("late", "known", day(1))],  # comes when its time is long over, but its card was registered
+    ]
+    kept = []
+    spark.createDataFrame([("known", T0)], CARD_NOTICE.schema).write.parquet(str(tmp_path / "notices"))
+    for paid in steps:
+        rows = [(i, card, *[None] * 9, at, 1) for i, card, at in paid]
+        spark.createDataFrame(rows, PAYMENT_FEED.schema).write.mode("append").parquet(str(tmp_path / "feed"))
+        query = waiting.hold_for_cards(
+            spark.readStream.schema(PAYMENT_FEED.schema).parquet(str(tmp_path / "feed")),
+            spark.readStream.schema(CARD_NOTICE.schema).parquet(str(tmp_path / "notices")), cards, run,
+        )
+        query.awaitTermination()
+        kept.append(query.lastProgress["stateOperators"][0]["numRowsTotal"])
+    assert kept[0] <= 3 * waiting.KEYS  # the payments of a key, and its timer by key and by time
+    assert kept[2] <= waiting.PARTS + 3
+    found = {r.id: r.released_at for r in waiting.read_releases(spark, run).collect()}
+    assert found == {"new": None, "late": day(1)} | {f"p{i}": None for i in range(2_000)}
